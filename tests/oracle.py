@@ -1,0 +1,66 @@
+"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pandas as pd
+
+TABLES = ("trips", "trips_archive", "zones")
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits=9):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _norm(v.item(), digits)
+        except Exception:
+            return v
+    return v
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same_rows(df, sql: str, data_dir: str, digits: int = 9) -> int:
+    """Multiset equality of rows, matching columns by name, doubles to ``digits`` digits."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sql, data_dir)
+    assert sorted(s_cols) == sorted(d_cols), (s_cols, d_cols)
+    order = [d_cols.index(c) for c in s_cols]
+    s = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
+    d = Counter(tuple(_norm(r[i], digits) for i in order) for r in d_rows)
+    missing = d - s
+    extra = s - d
+    assert not missing and not extra, (
+        f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows; "
+        f"only in duckdb: {list(missing.items())[:5]}; only in spark: {list(extra.items())[:5]}"
+    )
+    return len(s_rows)
