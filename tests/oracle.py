@@ -49,18 +49,40 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, sql: str, data_dir: str, digits: int = 9) -> int:
-    """Multiset equality of rows, matching columns by name, doubles to ``digits`` digits."""
+def _split(row):
+    """Exact part (everything but floats) and float part of a normalized row."""
+    exact = tuple("<f>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b, rel):
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def assert_same_rows(df, sql: str, data_dir: str, rel: float = 1e-9) -> int:
+    """Multiset equality of rows, matching columns by name, doubles within ``rel``."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, data_dir)
     assert sorted(s_cols) == sorted(d_cols), (s_cols, d_cols)
     order = [d_cols.index(c) for c in s_cols]
-    s = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    d = Counter(tuple(_norm(r[i], digits) for i in order) for r in d_rows)
-    missing = d - s
-    extra = s - d
-    assert not missing and not extra, (
-        f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows; "
-        f"only in duckdb: {list(missing.items())[:5]}; only in spark: {list(extra.items())[:5]}"
+    spark_groups: dict = {}
+    duck_groups: dict = {}
+    for r in s_rows:
+        exact, floats = _split(tuple(_norm(v, 17) for v in r))
+        spark_groups.setdefault(exact, []).append(floats)
+    for r in d_rows:
+        exact, floats = _split(tuple(_norm(r[i], 17) for i in order))
+        duck_groups.setdefault(exact, []).append(floats)
+    assert len(s_rows) == len(d_rows), f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows"
+    only_duck = [k for k in duck_groups if k not in spark_groups]
+    only_spark = [k for k in spark_groups if k not in duck_groups]
+    assert not only_duck and not only_spark, (
+        f"only in duckdb: {only_duck[:5]}; only in spark: {only_spark[:5]}"
     )
+    for key, d_floats in duck_groups.items():
+        s_floats = spark_groups[key]
+        assert len(s_floats) == len(d_floats), key
+        for a, b in zip(sorted(s_floats), sorted(d_floats)):
+            assert _close(a, b, rel), (key, a, b)
     return len(s_rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans import reports
+from tripledger.plans import reports, summaries
 from tripledger.sources.tables import read_trips, read_zones, table_path
 
 
@@ -55,3 +55,68 @@ def revenue_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_tip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.max_tip_per_day(trips_table(spark, data_dir))
+
+
+# --- summaries ---------------------------------------------------------------
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.borough_flows(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def zone_pair_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.zone_pair_trip_counts(trips_table(spark, data_dir))
+
+
+def daily_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.daily_revenue_by_borough(
+        trips_table(spark, data_dir), zones_table(spark, data_dir)
+    )
+
+
+def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.daily_trip_summary(trips_table(spark, data_dir))
+
+
+def monthly_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_trip_summary(
+        trips_table(spark, data_dir), archive_table(spark, data_dir)
+    )
+
+
+def long_trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.long_trips_by_pickup_zone(
+        trips_table(spark, data_dir), zones_table(spark, data_dir)
+    )
+
+
+def avg_duration_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.avg_duration_by_pickup_zone(
+        trips_table(spark, data_dir), zones_table(spark, data_dir)
+    )
+
+
+def largest_tip_trip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.largest_tip_trip_per_day(trips_table(spark, data_dir))
+
+
+def top_pickup_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_pickup_zones_per_day(trips_table(spark, data_dir))
+
+
+def hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.hourly_pickups(trips_table(spark, data_dir))
+
+
+def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.trip_durations(trips_table(spark, data_dir))
+
+
+def trips_with_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.trips_with_zone(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def trips_with_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.trips_with_zone(
+        trips_table(spark, data_dir), zones_table(spark, data_dir), role="dropoff"
+    )
