@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans import reports, summaries
+from tripledger.plans import quality, reports, summaries
+from tripledger.sources import tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
 
 
@@ -120,3 +121,39 @@ def trips_with_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.trips_with_zone(
         trips_table(spark, data_dir), zones_table(spark, data_dir), role="dropoff"
     )
+
+
+# --- loading and audits ------------------------------------------------------
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landing_audit(trips_table(spark, data_dir))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_changes(trips_table(spark, data_dir))
+
+
+def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_zone_trips(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def zone_lookup_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.zone_lookup_problems(zones_table(spark, data_dir))
+
+
+def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_zone_lookup(zones_table(spark, data_dir))
+
+
+def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_trip_files(
+        spark, [table_path(data_dir, "trips"), table_path(data_dir, "trips_archive")]
+    )
+
+
+def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.check_trip_schema(
+        spark,
+        {"trips": trips_table(spark, data_dir), "trips_archive": archive_table(spark, data_dir)},
+    )

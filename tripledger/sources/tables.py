@@ -250,3 +250,18 @@ def check_trip_schema(
     for name, df in tables.items():
         rows.extend(schema_check_rows(df.schema, requested, name))
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
+
+
+# Both generations in the trips layout, as plain SQL over ``trips`` and ``trips_archive``.
+LOAD_TRIP_FILES_SQL = """
+SELECT * FROM trips
+UNION ALL
+SELECT trip_id, CAST(VendorID AS INT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS BIGINT) AS RatecodeID, store_and_fwd_flag,
+       CAST(PULocationID AS INT) AS PULocationID, CAST(DOLocationID AS INT) AS DOLocationID,
+       payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+       total_amount, congestion_surcharge, Airport_fee AS airport_fee,
+       CAST(NULL AS DOUBLE) AS cbd_congestion_fee, source_file, loaded_at
+FROM trips_archive
+"""
