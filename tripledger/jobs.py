@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans import quality, reports, summaries
-from tripledger.sources import tables
+from tripledger.plans import approx, publish, quality, reports, summaries
+from tripledger.session import work_dir
+from tripledger.sources import files, landing, tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
 
 
@@ -157,3 +158,64 @@ def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {"trips": trips_table(spark, data_dir), "trips_archive": archive_table(spark, data_dir)},
     )
+
+
+# --- approximate statistics ----------------------------------------------------
+
+
+def approx_median_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_fare_by_zone(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def approx_duration_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles_by_borough(
+        trips_table(spark, data_dir), zones_table(spark, data_dir)
+    )
+
+
+def approx_distinct_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_trips_per_day(trips_table(spark, data_dir))
+
+
+# --- publishing, export and loading jobs that write files --------------------
+
+
+def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.report_run(
+        trips_table(spark, data_dir), zones_table(spark, data_dir), work_dir(spark, "reports")
+    )
+
+
+def report_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = tables.conform_trips(archive_table(spark, data_dir))
+    return publish.report_all_months(
+        trips_table(spark, data_dir), archive, zones_table(spark, data_dir),
+        work_dir(spark, "reports-all-months"),
+    )
+
+
+def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = work_dir(spark, "reports")
+    publish.report_run(trips_table(spark, data_dir), zones_table(spark, data_dir), source)
+    return publish.export_results(spark, source, work_dir(spark, "export"))
+
+
+def publish_dual_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "publish")
+    result = reports.revenue_by_borough(trips_table(spark, data_dir), zones_table(spark, data_dir))
+    files.publish_dual_format(result, root, "q3_revenue_by_borough")
+    return publish.published_rows(spark, root, "q3_revenue_by_borough", result.schema)
+
+
+def csv_lossless_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "trips-csv")
+    files.sink_csv_overwrite(trips_table(spark, data_dir), path)
+    return files.read_csv_table(spark, path, tables.TRIP_SCHEMA)
+
+
+def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = work_dir(spark, "trip-table")
+    landed = trips_table(spark, data_dir)
+    landing.ingest_landing_files(spark, landed, table)
+    landing.ingest_landing_files(spark, landed, table)  # a repeated load changes nothing
+    return landing.read_trip_table(spark, table)

@@ -265,3 +265,6 @@ SELECT trip_id, CAST(VendorID AS INT) AS VendorID, tpep_pickup_datetime, tpep_dr
        CAST(NULL AS DOUBLE) AS cbd_congestion_fee, source_file, loaded_at
 FROM trips_archive
 """
+
+# The trip table exactly as stored; a lossless copy must give back these rows.
+TRIPS_AS_STORED_SQL = "SELECT * FROM trips"
