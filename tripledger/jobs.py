@@ -14,6 +14,8 @@ from tripledger.plans import approx, publish, quality, reports, summaries
 from tripledger.session import work_dir
 from tripledger.sources import files, landing, tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
+from tripledger.streaming import jobs as stream_jobs
+from tripledger.streaming import merge
 
 
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +221,54 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.ingest_landing_files(spark, landed, table)
     landing.ingest_landing_files(spark, landed, table)  # a repeated load changes nothing
     return landing.read_trip_table(spark, table)
+
+
+# --- streaming ----------------------------------------------------------------
+# The trip table's folder is read as a landing folder; only files named
+# trips.parquet are taken.
+
+
+def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.trip_stream(spark, data_dir, "trips.parquet")
+
+
+def stream_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-long-trips")
+    stream_jobs.stream_long_trips(_trip_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-revenue")
+    stream_jobs.stream_revenue_by_borough(
+        _trip_stream(spark, data_dir), zones_table(spark, data_dir), f"{root}/result", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_max_tip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-max-tip")
+    stream_jobs.stream_max_tip_per_day(_trip_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-hourly")
+    stream_jobs.stream_hourly_pickups_watermarked(
+        _trip_stream(spark, data_dir), f"{root}/result", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/result")
+
+
+def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-ingest")
+    stream_jobs.stream_ingest_landing(
+        spark, _trip_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint"
+    )
+    return landing.read_trip_table(spark, f"{root}/table")
+
+
+def merge_daily_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "daily-tips")
+    merge.merge_daily_tips_stream(spark, _trip_stream(spark, data_dir), f"{root}/state", f"{root}/checkpoint")
+    return merge.read_daily(spark, f"{root}/state")

@@ -26,4 +26,5 @@ def current_rows(trips: DataFrame) -> DataFrame:
     delivery list once its real size is known to be small, and otherwise
     keeps a sort-merge join with skew splitting of large files.
     """
-    return trips.join(latest_deliveries(trips), ["source_file", "loaded_at"], "left_semi")
+    latest = latest_deliveries(trips)
+    return trips.join(latest, ["source_file", "loaded_at"], "left_semi").select(*trips.columns)
