@@ -19,12 +19,15 @@ def latest_deliveries(trips: DataFrame) -> DataFrame:
     return trips.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def current_rows(trips: DataFrame) -> DataFrame:
+def current_rows(trips: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Rows of the latest delivery of each landed file, all columns unchanged.
 
-    The semi-join is planned by Spark: adaptive execution broadcasts the
-    delivery list once its real size is known to be small, and otherwise
-    keeps a sort-merge join with skew splitting of large files.
+    ``latest`` may pass a precomputed (and possibly broadcast) delivery list
+    to share between several reports.  Otherwise the semi-join is planned by
+    Spark: adaptive execution broadcasts the delivery list once its real size
+    is known to be small, and otherwise keeps a sort-merge join with skew
+    splitting of large files.
     """
-    latest = latest_deliveries(trips)
+    if latest is None:
+        latest = latest_deliveries(trips)
     return trips.join(latest, ["source_file", "loaded_at"], "left_semi").select(*trips.columns)

@@ -17,12 +17,14 @@ the rerun's outputs.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators.deliveries import current_rows
+from tripledger.operators.deliveries import current_rows, latest_deliveries
+from tripledger.operators.lookup import bounded_broadcast
 from tripledger.plans import reports
 from tripledger.sources.files import publish_dual_format, read_published
 
@@ -62,9 +64,26 @@ def publish_reports(trips: DataFrame, zones: DataFrame, root: str) -> DataFrame:
     return published_counts(spark, root, schemas)
 
 
+@contextmanager
+def shared_deliveries(*tables: DataFrame):
+    """The latest-delivery list of each table, computed once and cached.
+
+    Four reports read the current rows; without this each would scan the
+    delivery columns again.  The list has one row per landed file; it is
+    broadcast when its measured size allows, else joined with a shuffle.
+    """
+    cached = [latest_deliveries(t).persist() for t in tables]
+    try:
+        yield [bounded_broadcast(c) for c in cached]
+    finally:
+        for c in cached:
+            c.unpersist()
+
+
 def report_run(trips: DataFrame, zones: DataFrame, root: str) -> DataFrame:
     """The scheduled job: reports on the current delivery of each landed file."""
-    return publish_reports(current_rows(trips), zones, root)
+    with shared_deliveries(trips) as (latest,):
+        return publish_reports(current_rows(trips, latest), zones, root)
 
 
 def report_all_months(
@@ -75,8 +94,9 @@ def report_all_months(
     ``archive`` must already be in the trips layout (see
     ``sources.tables.conform_trips``).
     """
-    both = current_rows(trips).unionByName(current_rows(archive))
-    return publish_reports(both, zones, root)
+    with shared_deliveries(trips, archive) as (latest, latest_archive):
+        both = current_rows(trips, latest).unionByName(current_rows(archive, latest_archive))
+        return publish_reports(both, zones, root)
 
 
 def _overlaps(a: str, b: str) -> bool:
