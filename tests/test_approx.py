@@ -3,7 +3,7 @@
 import bisect
 import math
 
-from tests.oracle import duckdb_rows
+from tests.sql_check import duckdb_rows
 from tripledger import jobs
 from tripledger.plans.reports import DURATION_SQL, ZONES_KEYED_SQL
 

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from tripledger import jobs
+from tripledger.plans import reports
 from tripledger.operators.deliveries import current_rows
 from tripledger.operators.lookup import lookup_fits_broadcast
 
@@ -24,13 +25,13 @@ def _trip_scan(plan: str) -> str:
 
 
 def test_long_trip_filters_reach_the_scan(spark, small_dir):
-    scan = _trip_scan(_plan(jobs.long_trips(spark, small_dir)))
+    scan = _trip_scan(_plan(reports.long_trips(jobs.trips_table(spark, small_dir))))
     assert "GreaterThan(passenger_count,2)" in scan
     assert "GreaterThan(trip_distance,5.0)" in scan
 
 
 def test_grouped_reports_read_two_columns_and_aggregate_before_joining(spark, small_dir):
-    plan = _plan(jobs.revenue_by_borough(spark, small_dir))
+    plan = _plan(reports.revenue_by_borough(jobs.trips_table(spark, small_dir), jobs.zones_table(spark, small_dir)))
     scan = _trip_scan(plan)
     assert "ReadSchema: struct<DOLocationID:int,total_amount:double>" in scan
     tree = plan.split("\n\n")[0]
@@ -58,6 +59,6 @@ def test_current_rows_do_not_shuffle_trips_by_file(spark, small_dir):
 
 
 def test_no_python_udfs_in_reports(spark, small_dir):
-    for job in (jobs.long_trips, jobs.avg_fare_by_zone, jobs.landing_audit, jobs.hourly_pickups):
+    for job in (jobs.avg_fare_by_dropoff_zone, jobs.zone_pair_trip_counts, jobs.landing_audit, jobs.hourly_pickups):
         plan = _plan(job(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import publish
 from tripledger.sources import files, landing, tables

@@ -1,9 +1,9 @@
-"""Audits and loaders against reference SQL, plus schema checks."""
+"""Audits and loaders against their SQL statements, plus schema checks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import quality as q
 from tripledger.sources import tables

@@ -1,8 +1,8 @@
-"""The four reports and their lookup-role variants against reference SQL."""
+"""The four reports and their lookup-role variants against their SQL statements."""
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import reports
 

@@ -1,8 +1,8 @@
-"""Summary queries against reference SQL, on regular and odd rows."""
+"""Summary queries against their SQL statements, on regular and odd rows."""
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import summaries as s
 

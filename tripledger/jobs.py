@@ -31,14 +31,26 @@ def zones_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- the four reports and their variants ------------------------------------
+# The four standard reports publish both formats, as a scheduled run does;
+# their lookup-role variants only return the result.
+
+
+def published_report(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Publish a report as ``<name>_parquet`` and ``<name>_csv`` in a fresh folder
+    and return the Parquet copy read back."""
+    root = work_dir(spark, name)
+    files.publish_dual_format(result, root, name)
+    return files.read_published(spark, root, name, "parquet", result.schema)
 
 
 def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.long_trips(trips_table(spark, data_dir))
+    result = reports.long_trips(trips_table(spark, data_dir))
+    return published_report(spark, "q1_long_trips", result)
 
 
 def avg_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_fare_by_zone(trips_table(spark, data_dir), zones_table(spark, data_dir))
+    result = reports.avg_fare_by_zone(trips_table(spark, data_dir), zones_table(spark, data_dir))
+    return published_report(spark, "q2_avg_fare_by_zone", result)
 
 
 def avg_fare_by_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,8 @@ def avg_fare_by_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_borough(trips_table(spark, data_dir), zones_table(spark, data_dir))
+    result = reports.revenue_by_borough(trips_table(spark, data_dir), zones_table(spark, data_dir))
+    return published_report(spark, "q3_revenue_by_borough", result)
 
 
 def revenue_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +71,8 @@ def revenue_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_tip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.max_tip_per_day(trips_table(spark, data_dir))
+    result = reports.max_tip_per_day(trips_table(spark, data_dir))
+    return published_report(spark, "q4_max_tip_per_day", result)
 
 
 # --- summaries ---------------------------------------------------------------
