@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.money import exact_mean, money_sum, to_double
+from tripledger.functions.money import exact_mean, money_partials, money_total
 from tripledger.functions.time import calendar_date, duration_minutes
 from tripledger.operators.filters import long_trip_condition
 from tripledger.operators.lookup import aggregate_by_zone
@@ -63,10 +63,10 @@ def avg_fare_by_zone(trips: DataFrame, zones: DataFrame, role: str = "pickup") -
         trips,
         zones,
         role,
-        partials={"fare_total": money_sum("fare_amount"), "fare_count": F.count("fare_amount")},
+        partials={**money_partials("fare_amount", "fare"), "fare_count": F.count("fare_amount")},
         group_by=["Zone", "Borough"],
         finals=lambda: {
-            "average_fare": exact_mean(F.sum("fare_total"), F.sum("fare_count")),
+            "average_fare": exact_mean(money_total("fare"), F.sum("fare_count")),
         },
     )
     return result.select("Zone", "Borough", "average_fare").orderBy(
@@ -95,10 +95,10 @@ def revenue_by_borough(trips: DataFrame, zones: DataFrame, role: str = "dropoff"
         trips,
         zones,
         role,
-        partials={"revenue": money_sum("total_amount"), "trips": F.count(F.lit(1))},
+        partials={**money_partials("total_amount", "revenue"), "trips": F.count(F.lit(1))},
         group_by=["Borough"],
         finals=lambda: {
-            "total_revenue": to_double(F.sum("revenue")),
+            "total_revenue": money_total("revenue"),
             "trip_count": F.sum("trips"),
         },
     )

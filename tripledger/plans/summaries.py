@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.money import exact_mean, exact_sum, money_sum, to_double
+from tripledger.functions.money import exact_mean, exact_sum, money_partials, money_total
 from tripledger.functions.time import (
     calendar_date,
     duration_minutes,
@@ -36,7 +36,10 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     pairs = trips.groupBy(
         F.col("PULocationID").cast("bigint").alias("_pu"),
         F.col("DOLocationID").cast("bigint").alias("_do"),
-    ).agg(money_sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips"))
+    ).agg(
+        *[e.alias(n) for n, e in money_partials("total_amount", "revenue").items()],
+        F.count(F.lit(1)).alias("trips"),
+    )
     pickup = zone_key(zones, ["Borough"]).select(
         F.col("location_id").alias("_pu"), F.col("Borough").alias("pickup_borough")
     )
@@ -49,7 +52,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("pickup_borough", "dropoff_borough")
         .agg(
             F.sum("trips").alias("trip_count"),
-            to_double(F.sum("revenue")).alias("total_revenue"),
+            money_total("revenue").alias("total_revenue"),
         )
     )
 
@@ -70,7 +73,7 @@ def zone_pair_trip_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trip_count"),
         exact_sum("total_amount").alias("total_revenue"),
-        exact_mean(money_sum("fare_amount"), F.count("fare_amount")).alias("average_fare"),
+        exact_mean(exact_sum("fare_amount"), F.count("fare_amount")).alias("average_fare"),
     )
 
 
@@ -88,11 +91,11 @@ def daily_revenue_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
         trips,
         zones,
         "dropoff",
-        partials={"revenue": money_sum("total_amount"), "trips": F.count(F.lit(1))},
+        partials={**money_partials("total_amount", "revenue"), "trips": F.count(F.lit(1))},
         group_by=["Borough"],
         finals=lambda: {
             "trip_count": F.sum("trips"),
-            "total_revenue": to_double(F.sum("revenue")),
+            "total_revenue": money_total("revenue"),
         },
         extra_keys=[calendar_date().alias("date")],
     )
@@ -143,7 +146,7 @@ def monthly_trip_summary(trips: DataFrame, archive: DataFrame) -> DataFrame:
     return both.groupBy(month_start().alias("month")).agg(
         F.count(F.lit(1)).alias("trip_count"),
         exact_sum("total_amount").alias("total_revenue"),
-        exact_mean(money_sum("fare_amount"), F.count("fare_amount")).alias("average_fare"),
+        exact_mean(exact_sum("fare_amount"), F.count("fare_amount")).alias("average_fare"),
     )
 
 

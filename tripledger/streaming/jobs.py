@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.money import money_sum, to_double
+from tripledger.functions.money import exact_sum, money_partials, money_total
 from tripledger.functions.time import calendar_date, duration_minutes, epoch_seconds, hour_start
 from tripledger.operators.filters import long_trip_condition
 from tripledger.operators.lookup import zone_key
@@ -85,7 +85,8 @@ def stream_revenue_by_borough(
     the per-borough result.
     """
     per_id = trips.groupBy(F.col("DOLocationID").cast("bigint").alias("location_id")).agg(
-        money_sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips")
+        *[e.alias(n) for n, e in money_partials("total_amount", "revenue").items()],
+        F.count(F.lit(1)).alias("trips"),
     )
     lookup = zone_key(zones, ["Borough"])
 
@@ -93,7 +94,7 @@ def stream_revenue_by_borough(
         return (
             state.join(lookup, "location_id")
             .groupBy("Borough")
-            .agg(to_double(F.sum("revenue")).alias("total_revenue"), F.sum("trips").alias("trip_count"))
+            .agg(money_total("revenue").alias("total_revenue"), F.sum("trips").alias("trip_count"))
         )
 
     writer = (
@@ -136,11 +137,9 @@ def stream_hourly_pickups_watermarked(
         .withWatermark("event_hour", lateness)
     )
     hourly = events.groupBy("event_hour", "hour_start", "PULocationID").agg(
-        F.count(F.lit(1)).alias("trip_count"), money_sum("total_amount").alias("revenue")
-    )
-    out = hourly.select(
-        "hour_start", "PULocationID", "trip_count", to_double(F.col("revenue")).alias("total_revenue")
+        F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("total_revenue")
     )
+    out = hourly.select("hour_start", "PULocationID", "trip_count", "total_revenue")
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
