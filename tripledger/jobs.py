@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans import approx, publish, quality, reports, summaries
+from tripledger.plans import approx, operations, publish, quality, reports, summaries
 from tripledger.session import work_dir
 from tripledger.sources import files, landing, tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
@@ -286,3 +286,64 @@ def merge_daily_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "daily-tips")
     merge.merge_daily_tips_stream(spark, _trip_stream(spark, data_dir), f"{root}/state", f"{root}/checkpoint")
     return merge.read_daily(spark, f"{root}/state")
+
+
+# --- single operations ----------------------------------------------------------
+
+
+def passengers_above(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.passengers_above(trips_table(spark, data_dir))
+
+
+def long_multi_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.long_multi_passenger(trips_table(spark, data_dir))
+
+
+def with_duration_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.with_duration_column(trips_table(spark, data_dir))
+
+
+def zone_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.zone_key_matches(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def avg_fare_per_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.avg_fare_per_zone_pair(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def revenue_per_dropoff_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.revenue_per_dropoff_id(trips_table(spark, data_dir))
+
+
+def trips_per_dropoff_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trips_per_dropoff_id(trips_table(spark, data_dir))
+
+
+def dropoff_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.dropoff_id_summary(trips_table(spark, data_dir))
+
+
+def max_tip_per_pickup_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.max_tip_per_pickup_hour_of_day(trips_table(spark, data_dir))
+
+
+def trips_by_distance_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trips_by_distance_descending(trips_table(spark, data_dir))
+
+
+def trips_by_pickup_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trips_by_pickup_ascending(trips_table(spark, data_dir))
+
+
+def trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trip_times(trips_table(spark, data_dir))
+
+
+def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "parquet-overwrite")
+    return operations.overwrite_then_read(spark, trips_table(spark, data_dir), path, "parquet")
+
+
+def csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = work_dir(spark, "csv-overwrite")
+    return operations.overwrite_then_read(spark, trips_table(spark, data_dir), path, "csv")
