@@ -126,3 +126,60 @@ def test_export_replaces_whole_folders_and_refuses_overlap(spark, small_dir, scr
     assert os.path.exists(dest + "/unrelated_parquet/keep.txt")
     with pytest.raises(ValueError):
         publish.export_results(spark, source, source + "/inner")
+
+
+def _write_file(spark, df, path, mtime):
+    """Write ``df`` as one Parquet file at ``path`` with the given modification time."""
+    import glob
+    import shutil
+    import tempfile
+
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df.coalesce(1).write.mode("overwrite").parquet(tmp + "/d")
+    part = glob.glob(tmp + "/d/part-*.parquet")[0]
+    shutil.copy(part, path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_ingest_raw_landing_folder_with_file_metadata(spark, scratch):
+    landing_dir, table = scratch + "/landing", scratch + "/table"
+    os.makedirs(landing_dir)
+    ids = lambda *v: spark.createDataFrame([(i,) for i in v], "trip_id bigint")
+    _write_file(spark, ids(1, 2), landing_dir + "/a.parquet", 1_700_000_000)
+    _write_file(spark, ids(3), landing_dir + "/b.parquet", 1_700_000_000)
+
+    def load():
+        rows, delivered = landing.read_landing_folder(spark, landing_dir)
+        landing.ingest_landing_files(spark, tables.conform_trips(rows), table, delivered=delivered)
+        return sorted(r.trip_id for r in landing.read_trip_table(spark, table).collect())
+
+    assert load() == [1, 2, 3]
+    _write_file(spark, ids(30), landing_dir + "/b.parquet", 1_700_000_100)
+    _write_file(spark, ids(4), landing_dir + "/c.parquet", 1_700_000_100)
+    assert load() == [1, 2, 4, 30]
+    assert load() == [1, 2, 4, 30]  # loading the same landing again changes nothing
+    _write_file(spark, ids(9).where("false"), landing_dir + "/b.parquet", 1_700_000_200)
+    assert load() == [1, 2, 4]  # a re-delivery without rows empties its file
+
+
+def test_report_all_months_contents(spark, medium_dir, scratch):
+    from tripledger.plans import reports
+
+    trips = jobs.trips_table(spark, medium_dir)
+    archive = tables.conform_trips(jobs.archive_table(spark, medium_dir))
+    zones = jobs.zones_table(spark, medium_dir)
+    root = scratch + "/all"
+    publish.report_all_months(trips, archive, zones, root).collect()
+    current = publish.CURRENT_ALL_MONTHS_SQL.replace(
+        "SELECT passenger_count, trip_distance, PULocationID, DOLocationID, tpep_pickup_datetime",
+        "SELECT PULocationID, DOLocationID, fare_amount, total_amount, tip_amount, tpep_pickup_datetime",
+    )
+    for name, sql in (
+        ("q2_avg_fare_by_zone", reports.AVG_FARE_BY_ZONE_SQL),
+        ("q3_revenue_by_borough", reports.REVENUE_BY_BOROUGH_SQL),
+        ("q4_max_tip_per_day", reports.MAX_TIP_PER_DAY_SQL),
+    ):
+        both = sql.replace("FROM trips", f"FROM ({current}) AS all_current")
+        for fmt in ("parquet", "csv"):
+            schema = spark.read.parquet(f"{root}/{name}_parquet").schema
+            assert_same_rows(files.read_published(spark, root, name, fmt, schema), both, medium_dir)

@@ -69,8 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export":
         publish.export_results(spark, args.source, args.dest).show(truncate=False)
     elif args.command == "ingest":
-        landed = tables.load_trip_files(spark, [args.landing])
-        landing.ingest_landing_files(spark, landed, args.table)
+        rows, delivered = landing.read_landing_folder(spark, args.landing)
+        landed = tables.conform_trips(rows)
+        landing.ingest_landing_files(spark, landed, args.table, delivered=delivered)
     elif args.command == "stream-ingest":
         stream = stream_jobs.trip_stream(spark, args.landing)
         query = stream_jobs.stream_ingest_landing(

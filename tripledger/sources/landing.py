@@ -27,6 +27,35 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}={escaped}"
 
 
+def read_landing_folder(
+    spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet"
+) -> tuple[DataFrame, DataFrame]:
+    """Rows and deliveries of a landing folder of Parquet trip files.
+
+    Files that do not carry ``source_file`` and ``loaded_at`` get them from
+    their metadata: the file name and its modification time.  The delivery
+    list comes from a file listing (``binaryFile`` without reading contents),
+    so it includes files that hold no rows, whose delivery then empties
+    their file in the trip table.
+    """
+    rows = spark.read.option("pathGlobFilter", file_pattern).parquet(landing_dir)
+    names = {c.lower() for c in rows.columns}
+    if "source_file" not in names:
+        rows = rows.withColumn("source_file", F.col("_metadata.file_name"))
+    if "loaded_at" not in names:
+        rows = rows.withColumn("loaded_at", F.col("_metadata.file_modification_time"))
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", file_pattern)
+        .load(landing_dir)
+        .select(
+            F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"),
+            F.col("modificationTime").alias("loaded_at"),
+        )
+    )
+    return rows, listing
+
+
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored trip table in the trips layout (``source_file`` comes from the folders)."""
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path).select(*TRIP_SCHEMA.fieldNames())
