@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tripledger.operators.deliveries import current_rows, latest_deliveries
 from tripledger.operators.lookup import bounded_broadcast
 from tripledger.plans import reports
-from tripledger.sources.files import publish_dual_format, read_published
+from tripledger.sources.files import publish_many, read_published
 
 FORMATS = ("parquet", "csv")
 
@@ -56,12 +56,9 @@ def published_counts(spark: SparkSession, root: str, schemas: dict) -> DataFrame
 def publish_reports(trips: DataFrame, zones: DataFrame, root: str) -> DataFrame:
     """Compute and publish the four reports under ``root``; return the read-back counts."""
     spark = trips.sparkSession
-    schemas = {}
-    for name, build in reports.REPORTS.items():
-        result = build(trips, zones)
-        schemas[name] = result.schema
-        publish_dual_format(result, root, name)
-    return published_counts(spark, root, schemas)
+    results = {name: build(trips, zones) for name, build in reports.REPORTS.items()}
+    publish_many(results, root)
+    return published_counts(spark, root, {name: df.schema for name, df in results.items()})
 
 
 @contextmanager
@@ -115,12 +112,12 @@ def export_results(
     """
     if _overlaps(source_root, destination_root):
         raise ValueError(f"destination {destination_root} overlaps source {source_root}")
-    schemas = {}
-    for name in names:
-        result = spark.read.parquet(f"{source_root.rstrip('/')}/{name}_parquet")
-        schemas[name] = result.schema
-        publish_dual_format(result.orderBy(*REPORT_ORDER[name]()), destination_root, name)
-    return published_counts(spark, destination_root, schemas)
+    results = {
+        name: spark.read.parquet(f"{source_root.rstrip('/')}/{name}_parquet").orderBy(*REPORT_ORDER[name]())
+        for name in names
+    }
+    publish_many(results, destination_root)
+    return published_counts(spark, destination_root, {name: df.schema for name, df in results.items()})
 
 
 def published_rows(spark: SparkSession, root: str, name: str, schema) -> DataFrame:

@@ -7,6 +7,9 @@ empty strings, microsecond timestamps and doubles all read back unchanged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,28 +70,61 @@ def output_path(root: str, name: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/{name}_{fmt}"
 
 
-def publish_dual_format(df: DataFrame, root: str, name: str) -> None:
-    """Write one result to ``<root>/<name>_parquet`` and ``<root>/<name>_csv``.
+@contextmanager
+def adaptive_cached_plans(spark: SparkSession):
+    """Let adaptive execution coalesce the partitions of cached results.
 
-    The result is computed once: it is persisted (memory, spilling to disk)
-    for the two writes and released afterwards.  If ``df`` is sorted, both
-    copies are sorted when their part files are read in name order.
+    Without it a small persisted result keeps one partition per shuffle
+    partition and is written as that many tiny files.
     """
-    spark = df.sparkSession
     previous = spark.conf.get(_CACHE_PARTITIONING_CONF, None)
     spark.conf.set(_CACHE_PARTITIONING_CONF, "true")
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sink_parquet_overwrite(cached, output_path(root, name, "parquet"))
-        sink_csv_overwrite(cached, output_path(root, name, "csv"))
+        yield
     finally:
-        cached.unpersist()
         if previous is None:
             spark.conf.unset(_CACHE_PARTITIONING_CONF)
         else:
             spark.conf.set(_CACHE_PARTITIONING_CONF, previous)
 
 
+def write_both_formats(df: DataFrame, root: str, name: str) -> None:
+    """Persist ``df``, write its Parquet and CSV copies, release it."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sink_parquet_overwrite(cached, output_path(root, name, "parquet"))
+        sink_csv_overwrite(cached, output_path(root, name, "csv"))
+    finally:
+        cached.unpersist()
+
+
+def publish_dual_format(df: DataFrame, root: str, name: str) -> None:
+    """Write one result to ``<root>/<name>_parquet`` and ``<root>/<name>_csv``.
+
+    The result is computed once: it is persisted (memory, spilling to disk)
+    for the two writes and released afterwards.  If ``df`` is sorted, both
+    copies are sorted when their part files are read in name order.
+    """
+    with adaptive_cached_plans(df.sparkSession):
+        write_both_formats(df, root, name)
+
+
+def publish_many(results: dict[str, DataFrame], root: str, parallel: int = 4) -> None:
+    """``publish_dual_format`` for several results, submitted as concurrent Spark jobs.
+
+    Each result's small final stages are short; running the results side by
+    side keeps executors busy while one of them waits on its last tasks.
+    The first failure is raised after the others finish.
+    """
+    if not results:
+        return
+    spark = next(iter(results.values())).sparkSession
+    with adaptive_cached_plans(spark), ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_both_formats, df, root, name) for name, df in results.items()]
+        for future in futures:
+            future.result()
+
+
 def read_published(
     spark: SparkSession, root: str, name: str, fmt: str, schema: T.StructType
 ) -> DataFrame:
