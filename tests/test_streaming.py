@@ -153,3 +153,23 @@ def test_hourly_pickups_close_hours_and_drop_late_rows(spark, scratch):
     assert got[(dt.datetime(2025, 3, 1, 10), 1)] == (2, 15.0)
     assert (dt.datetime(2025, 3, 1, 15), 1) in got
     assert (dt.datetime(2025, 3, 1, 19), 1) not in got  # still open
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_long_trips", "stream_revenue_by_borough", "stream_max_tip_per_day", "stream_ingest_landing", "merge_daily_tips"],
+)
+def test_registered_streams_on_odd_rows(spark, data_root, name):
+    from tests.sql_check import assert_same_rows
+    from tripledger import jobs
+    from tripledger.plans import publish
+
+    sql = {
+        "stream_long_trips": reports.LONG_TRIPS_SQL,
+        "stream_revenue_by_borough": reports.REVENUE_BY_BOROUGH_SQL,
+        "stream_max_tip_per_day": reports.MAX_TIP_PER_DAY_SQL,
+        "stream_ingest_landing": publish.CURRENT_TRIPS_SQL,
+        "merge_daily_tips": merge.MERGE_DAILY_TIPS_SQL,
+    }[name]
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, odd), sql, odd)
