@@ -4,7 +4,6 @@ import os
 import subprocess
 import sys
 
-import pytest
 
 CLI = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tripledger", "cli.py")
 

@@ -6,7 +6,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tripledger.functions.money import exact_sum
 from tripledger.functions.time import duration_minutes, epoch_seconds, hour_start

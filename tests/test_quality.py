@@ -1,7 +1,6 @@
 """Audits and loaders against their SQL statements, plus schema checks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same_rows
 from tripledger import jobs

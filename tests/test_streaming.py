@@ -173,3 +173,29 @@ def test_registered_streams_on_odd_rows(spark, data_root, name):
     }[name]
     odd = f"{data_root}/odd"
     assert_same_rows(getattr(jobs, name)(spark, odd), sql, odd)
+
+
+def test_merge_interrupted_before_daily_write_recovers_on_replay(spark, scratch, landed, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    _, first, later, _ = landed
+    root = scratch + "/state"
+    merge.merge_delivery_batch(spark, first[0].unionByName(first[1]), root, 0)
+    redelivery = later[0].unionByName(later[1])
+
+    real_parquet = DataFrameWriter.parquet
+
+    def failing_parquet(self, path, *args, **kwargs):
+        if path.endswith("/daily"):
+            raise RuntimeError("executor lost")  # made up for the test: a failure mid-merge
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing_parquet)
+    with pytest.raises(RuntimeError):
+        merge.merge_delivery_batch(spark, redelivery, root, 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    merge.merge_delivery_batch(spark, redelivery, root, 1)  # the stream replays batch 1
+
+    every = first[0].unionByName(first[1]).unionByName(redelivery)
+    want = _rows(reports.max_tip_per_day(current_rows(every)), [0])
+    assert _rows(merge.read_daily(spark, root), [0]) == want

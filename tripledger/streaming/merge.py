@@ -6,7 +6,7 @@ State lives in three Parquet tables under one root:
   file currently holds, partitioned by file.  It is the durable record of
   which delivery of every file has been merged.
 * ``daily``: the published (date, max_tip) table, partitioned by month.
-* ``pending``: the months each merge is about to change, written before
+* ``pending``: the months each merge is about to change, appended before
   anything else, so a merge interrupted half way is finished on restart.
 
 A merge takes the newest delivery of each file in the batch, ignores any not
@@ -26,7 +26,6 @@ from pyspark.sql.utils import AnalysisException
 
 from tripledger.functions.time import calendar_date
 from tripledger.operators.deliveries import latest_deliveries
-from tripledger.sources.landing import partition_folder
 
 PER_FILE_SCHEMA = T.StructType(
     [
@@ -58,14 +57,6 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
     """The stored (date, max_tip) table."""
     return _read(spark, f"{root}/daily", DAILY_SCHEMA).select("date", "max_tip")
@@ -96,8 +87,11 @@ def merge_delivery_batch(spark: SparkSession, batch: DataFrame, root: str, batch
         .distinct()
         .select(F.lit(batch_id).cast("long").alias("batch"), "month")
     )
-    if not _exists(spark, f"{pending_path}/batch={batch_id}"):
-        months.write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}")
+    # Appended, never replaced: a replay of an interrupted merge adds the
+    # months it sees now to those recorded by the first attempt (which knew
+    # the rows being replaced), and a batch id reused by a later stream only
+    # widens the set of months recomputed.
+    months.write.mode("append").parquet(f"{pending_path}/batch={batch_id}")
     touched = (
         spark.read.schema(PENDING_SCHEMA)
         .parquet(f"{pending_path}/batch={batch_id}")
