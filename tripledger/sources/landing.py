@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tripledger.operators.deliveries import latest_deliveries
+from tripledger.operators.lookup import bounded_broadcast
 from tripledger.sources.tables import TRIP_SCHEMA
 
 # Characters Spark escapes as %XX in partition folder names.
@@ -61,14 +62,23 @@ def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path).select(*TRIP_SCHEMA.fieldNames())
 
 
-def stored_deliveries(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """(source_file, loaded_at) of the delivery each stored file holds; None if no table yet."""
+def stored_deliveries(
+    spark: SparkSession, table_path: str, files: DataFrame | None = None
+) -> DataFrame | None:
+    """(source_file, loaded_at) of the delivery each stored file holds; None if no table yet.
+
+    With ``files`` (a table with a ``source_file`` column, broadcast when its
+    size allows) only those files' folders are read: the semi-join on the
+    partition column lets Spark prune every other folder of the table.
+    """
     try:
-        table = read_trip_table(spark, table_path)
+        table = read_trip_table(spark, table_path).select("source_file", "loaded_at")
         table.schema  # resolves the path
     except AnalysisException:
         return None
-    return latest_deliveries(table.select("source_file", "loaded_at"))
+    if files is not None:
+        table = table.join(files, "source_file", "left_semi")
+    return latest_deliveries(table)
 
 
 def ingest_landing_files(
@@ -91,7 +101,8 @@ def ingest_landing_files(
             landed.select("source_file", "loaded_at")
         )
     )
-    stored = stored_deliveries(spark, table_path)
+    deliveries = deliveries.persist()
+    stored = stored_deliveries(spark, table_path, bounded_broadcast(deliveries))
     if stored is not None:
         newer = deliveries.alias("n").join(
             stored.alias("s"),
@@ -120,6 +131,7 @@ def ingest_landing_files(
         return newer.select("source_file", "loaded_at")
     finally:
         newer.unpersist()
+        deliveries.unpersist()
 
 
 def _empty_replaced_files(
