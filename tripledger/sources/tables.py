@@ -108,7 +108,6 @@ def keyed_zones(zones: DataFrame) -> DataFrame:
     return zones.withColumn("location_id", zone_id("LocationID"))
 
 
-
 def _lossy(value: Column, source: T.DataType, target: T.DataType) -> Column | None:
     """A condition that is true when converting ``value`` would lose information."""
     if source == target:
