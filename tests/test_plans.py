@@ -62,3 +62,16 @@ def test_no_python_udfs_in_reports(spark, small_dir):
     for job in (jobs.avg_fare_by_dropoff_zone, jobs.zone_pair_trip_counts, jobs.landing_audit, jobs.hourly_pickups):
         plan = _plan(job(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_stored_deliveries_read_only_the_landed_files(spark, small_dir, scratch):
+    from tripledger.operators.deliveries import latest_deliveries
+    from tripledger.operators.lookup import bounded_broadcast
+    from tripledger.sources import landing
+
+    trips = jobs.trips_table(spark, small_dir)
+    table = scratch + "/table"
+    landing.ingest_landing_files(spark, trips, table)
+    landed = bounded_broadcast(latest_deliveries(trips.where("source_file LIKE 'trips_2025-03%'")))
+    plan = _plan(landing.stored_deliveries(spark, table, landed))
+    assert "dynamicpruningexpression" in plan
