@@ -104,3 +104,10 @@ def test_publish_reports_writes_eight_outputs_under_one_root(spark, fixture, scr
     # a rerun replaces every output
     again = {(r.report, r.format): r.row_count for r in publish.publish_reports(trips.where("trip_id < 5"), zones, root).collect()}
     assert again[("q1_long_trips", "parquet")] == 2 and again[("q1_long_trips", "csv")] == 2
+
+
+def test_long_trips_tie_break(spark):
+    same = [(t, T(2025, 1, 1, 8), T(2025, 1, 1, 8, 10), 3, 6.0, 1, 1, 1.0, 0.0, 1.0) for t in (5, 3, 9, 1)]
+    df = spark.createDataFrame(same, TRIP_DDL).repartition(3)
+    got = [r.trip_id for r in reports.long_trips(df, tie_break=("trip_id",)).collect()]
+    assert got == [1, 3, 5, 9]

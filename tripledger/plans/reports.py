@@ -38,12 +38,18 @@ def money_sql(column: str) -> str:
     return f"CAST(sum(CAST({column} AS DECIMAL(28, 10))) AS DOUBLE)"
 
 
-def long_trips(trips: DataFrame, min_passengers=2, min_distance=5) -> DataFrame:
-    """Long multi-passenger trips, every column plus ``duration_minutes``, longest first (NULLs last)."""
+def long_trips(
+    trips: DataFrame, min_passengers=2, min_distance=5, tie_break: tuple[str, ...] = ()
+) -> DataFrame:
+    """Long multi-passenger trips, every column plus ``duration_minutes``, longest first (NULLs last).
+
+    Trips of equal duration come in no fixed order unless ``tie_break``
+    names columns to order them by (for example ``("trip_id",)``).
+    """
     return (
         trips.where(long_trip_condition(min_passengers, min_distance))
         .withColumn("duration_minutes", duration_minutes())
-        .orderBy(F.col("duration_minutes").desc_nulls_last())
+        .orderBy(F.col("duration_minutes").desc_nulls_last(), *tie_break)
     )
 
 
