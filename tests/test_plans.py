@@ -75,3 +75,19 @@ def test_stored_deliveries_read_only_the_landed_files(spark, small_dir, scratch)
     landed = bounded_broadcast(latest_deliveries(trips.where("source_file LIKE 'trips_2025-03%'")))
     plan = _plan(landing.stored_deliveries(spark, table, landed))
     assert "dynamicpruningexpression" in plan
+
+
+def test_lookup_too_large_to_broadcast_joins_by_shuffle_with_same_rows(spark, medium_dir, monkeypatch):
+    from tests.sql_check import assert_same_rows
+    from tripledger.operators import lookup
+    from tripledger.plans import summaries
+
+    monkeypatch.setattr(lookup, "BROADCAST_MAX_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.trips_with_pickup_zone(spark, medium_dir)
+        plan = _plan(df)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert_same_rows(df, summaries.TRIPS_WITH_PICKUP_ZONE_SQL, medium_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

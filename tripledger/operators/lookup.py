@@ -37,13 +37,16 @@ ROLE_COLUMNS = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
 
 
 def lookup_fits_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
 ) -> bool:
     """Measure a lookup's rows and text bytes with one small aggregate.
 
+    Bounds default to ``BROADCAST_MAX_ROWS`` and ``BROADCAST_MAX_BYTES``.
     Reads at most ``max_rows + 1`` rows, so the check stays cheap even when a
     table passed in as a lookup is unexpectedly large.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     sized = df.limit(max_rows + 1).select(
         F.lit(1).alias("one"),
         sum(
