@@ -14,6 +14,7 @@ CASES = {
     "zone_lookup_problems": (jobs.zone_lookup_problems, q.ZONE_LOOKUP_PROBLEMS_SQL),
     "load_zone_lookup": (jobs.load_zone_lookup, q.LOAD_ZONE_LOOKUP_SQL),
     "load_trip_files": (jobs.load_trip_files, tables.LOAD_TRIP_FILES_SQL),
+    "check_trip_schema": (jobs.check_trip_schema, tables.CHECK_TRIP_SCHEMA_SQL),
 }
 
 

@@ -267,3 +267,44 @@ FROM trips_archive
 
 # The trip table exactly as stored; a lossless copy must give back these rows.
 TRIPS_AS_STORED_SQL = "SELECT * FROM trips"
+
+
+def _check_schema_sql() -> str:
+    """SQL comparing the stored schemas of ``trips`` and ``trips_archive`` with the trips layout."""
+    sql_types = {
+        "bigint": "BIGINT", "int": "INT", "double": "DOUBLE", "string": "STRING",
+        "timestamp_ntz": "TIMESTAMP_NTZ", "timestamp": "TIMESTAMP",
+    }
+    requested = ",\n    ".join(f"('{n}', '{sql_types[t]}')" for n, t in TRIP_COLUMNS)
+    stored = "\n  UNION ALL\n  ".join(
+        f"""SELECT '{t}' AS table_name, column_name,
+         CASE column_type WHEN 'INTEGER' THEN 'INT' WHEN 'VARCHAR' THEN 'STRING'
+              WHEN 'TIMESTAMP' THEN 'TIMESTAMP_NTZ' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'TIMESTAMP'
+              ELSE column_type END AS stored_type
+  FROM (DESCRIBE {t})"""
+        for t in ("trips", "trips_archive")
+    )
+    return f"""
+WITH requested(column_name, requested_type) AS (VALUES
+    {requested}
+),
+stored AS (
+  {stored}
+),
+tables(table_name) AS (VALUES ('trips'), ('trips_archive')),
+wanted AS (SELECT table_name, column_name, requested_type FROM tables, requested)
+SELECT coalesce(w.table_name, s.table_name) AS table_name,
+       coalesce(w.column_name, s.column_name) AS column_name,
+       s.stored_type, w.requested_type,
+       CASE WHEN s.column_name IS NULL THEN 'missing'
+            WHEN w.column_name IS NULL THEN 'extra'
+            WHEN s.stored_type <> w.requested_type THEN 'convert'
+            WHEN s.column_name <> w.column_name THEN 'rename'
+            ELSE 'same' END AS status
+FROM wanted w FULL JOIN stored s
+  ON w.table_name = s.table_name AND lower(w.column_name) = lower(s.column_name)
+"""
+
+
+# Stored against requested schema, column by column, for both trip tables.
+CHECK_TRIP_SCHEMA_SQL = _check_schema_sql()
