@@ -56,10 +56,10 @@ def _split(row):
 
 
 def _close(a, b, rel):
-    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(a, b))
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9 if rel else 0.0) for x, y in zip(a, b))
 
 
-def assert_same_rows(df, sql: str, data_dir: str, rel: float = 1e-9) -> int:
+def assert_same_rows(df, sql: str, data_dir: str, rel: float = float(__import__("os").environ.get("SQL_CHECK_REL", "1e-9"))) -> int:
     """Multiset equality of rows, matching columns by name, doubles within ``rel``."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, data_dir)

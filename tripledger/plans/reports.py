@@ -30,12 +30,13 @@ zones_keyed AS (
   SELECT *, TRY_CAST(regexp_extract(LocationID, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS location_id
   FROM zones
 )"""
-DURATION_SQL = "(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60.0"
+ELAPSED_SQL = "CAST(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime)) AS BIGINT)"
+DURATION_SQL = f"{ELAPSED_SQL} / 60.0"
 
 
 def money_sql(column: str) -> str:
-    """Exact decimal sum of a money column, as a double."""
-    return f"CAST(sum(CAST({column} AS DECIMAL(28, 10))) AS DOUBLE)"
+    """Exact sum of a money column (amounts in cents) as a double."""
+    return f"CAST(sum(CAST({column} AS DECIMAL(18, 2))) AS DOUBLE)"
 
 
 def long_trips(

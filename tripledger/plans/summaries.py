@@ -23,7 +23,7 @@ from tripledger.functions.time import (
 from tripledger.operators.filters import long_trip_condition
 from tripledger.operators.lookup import aggregate_by_zone, attach_zone, zone_key
 from tripledger.operators.ranking import max_with_smallest_id, top_n_per_group
-from tripledger.plans.reports import DURATION_SQL, ZONES_KEYED_SQL, money_sql
+from tripledger.plans.reports import DURATION_SQL, ELAPSED_SQL, ZONES_KEYED_SQL, money_sql
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def _duration_by_zone_sql(where: str, count_name: str) -> str:
     return f"""
 WITH {ZONES_KEYED_SQL}
 SELECT Zone, Borough, count(*) AS {count_name},
-       avg({DURATION_SQL}) AS average_duration_minutes
+       CAST(sum({ELAPSED_SQL}) AS DOUBLE) / 60.0 / nullif(count({ELAPSED_SQL}), 0) AS average_duration_minutes
 FROM trips JOIN zones_keyed ON PULocationID = location_id
 {where}
 GROUP BY Zone, Borough
