@@ -183,3 +183,22 @@ def test_report_all_months_contents(spark, medium_dir, scratch):
         for fmt in ("parquet", "csv"):
             schema = spark.read.parquet(f"{root}/{name}_parquet").schema
             assert_same_rows(files.read_published(spark, root, name, fmt, schema), both, medium_dir)
+
+
+def test_ingest_landing_with_two_file_generations(spark, scratch):
+    landing_dir, table = scratch + "/landing", scratch + "/table"
+    os.makedirs(landing_dir)
+    current = spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count bigint")
+    legacy = spark.createDataFrame([(7, 3.0), (8, None)], "trip_id bigint, passenger_count double")
+    _write_file(spark, current, landing_dir + "/trips_2025-01_000.parquet", 1_700_000_000)
+    _write_file(spark, legacy, landing_dir + "/trips_legacy_2023-01_000.parquet", 1_700_000_000)
+    rows, delivered = landing.read_landing_generations(
+        spark, landing_dir, ["trips_2*.parquet", "trips_legacy_*.parquet"]
+    )
+    landing.ingest_landing_files(spark, rows, table, delivered=delivered)
+    got = sorted((r.trip_id, r.passenger_count, r.source_file) for r in landing.read_trip_table(spark, table).collect())
+    assert got == [
+        (1, 2, "trips_2025-01_000.parquet"),
+        (7, 3, "trips_legacy_2023-01_000.parquet"),
+        (8, None, "trips_legacy_2023-01_000.parquet"),
+    ]

@@ -45,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     ing = sub.add_parser("ingest", help="load a landing folder into the trip table")
     ing.add_argument("--landing", required=True)
     ing.add_argument("--table", required=True)
+    ing.add_argument(
+        "--pattern", action="append",
+        help="file-name pattern of one file generation; repeat for each (default: *.parquet)",
+    )
     st = sub.add_parser("stream-ingest", help="keep the trip table current as files land")
     st.add_argument("--landing", required=True)
     st.add_argument("--table", required=True)
@@ -69,8 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export":
         publish.export_results(spark, args.source, args.dest).show(truncate=False)
     elif args.command == "ingest":
-        rows, delivered = landing.read_landing_folder(spark, args.landing)
-        landed = tables.conform_trips(rows)
+        landed, delivered = landing.read_landing_generations(
+            spark, args.landing, args.pattern or ["*.parquet"]
+        )
         landing.ingest_landing_files(spark, landed, args.table, delivered=delivered)
     elif args.command == "stream-ingest":
         stream = stream_jobs.trip_stream(spark, args.landing)

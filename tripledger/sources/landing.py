@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripledger.operators.deliveries import latest_deliveries
 from tripledger.operators.lookup import bounded_broadcast
-from tripledger.sources.tables import TRIP_SCHEMA
+from tripledger.sources.tables import TRIP_SCHEMA, conform_trips
 
 # Characters Spark escapes as %XX in partition folder names.
 _PARTITION_ESCAPES = set('"#%\'*/:=?\\{}[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
@@ -57,6 +57,28 @@ def read_landing_folder(
     return rows, listing
 
 
+def read_landing_generations(
+    spark: SparkSession, landing_dir: str, file_patterns: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Rows (in the trips layout) and deliveries of a landing folder holding
+    several file generations, one file-name pattern per generation.
+
+    Each generation is read with its own stored schema and converted on its
+    own, because one Parquet read cannot combine, say, BIGINT and DOUBLE
+    versions of a column.
+    """
+    rows, listings = [], []
+    for pattern in file_patterns:
+        generation, listing = read_landing_folder(spark, landing_dir, pattern)
+        rows.append(conform_trips(generation))
+        listings.append(listing)
+    combined, delivered = rows[0], listings[0]
+    for more_rows, more_listing in zip(rows[1:], listings[1:]):
+        combined = combined.unionByName(more_rows)
+        delivered = delivered.unionByName(more_listing)
+    return combined, delivered
+
+
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored trip table in the trips layout (``source_file`` comes from the folders)."""
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path).select(*TRIP_SCHEMA.fieldNames())
