@@ -111,3 +111,16 @@ def test_long_trips_tie_break(spark):
     df = spark.createDataFrame(same, TRIP_DDL).repartition(3)
     got = [r.trip_id for r in reports.long_trips(df, tie_break=("trip_id",)).collect()]
     assert got == [1, 3, 5, 9]
+
+
+def test_largest_tip_ties_pick_the_smallest_trip(spark):
+    from tripledger.plans import summaries
+
+    day = T(2025, 1, 1, 8)
+    rows = [
+        (t, day, day, 1, 1.0, 1, 1, 1.0, tip, 1.0)
+        for t, tip in ((9, 5.0), (4, 5.0), (4, 5.0), (2, 1.0), (7, None), (1, -0.0))
+    ] + [(3, None, None, 1, 1.0, 1, 1, 1.0, 99.0, 1.0)]
+    df = spark.createDataFrame(rows, TRIP_DDL).repartition(3)
+    got = [tuple(r) for r in summaries.largest_tip_trip_per_day(df).collect()]
+    assert got == [(dt.date(2025, 1, 1), 4, 5.0)]

@@ -1,4 +1,4 @@
-"""Top-k and arg-max per group."""
+"""Top-k per group."""
 
 from __future__ import annotations
 
@@ -19,13 +19,3 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
-
-
-def max_with_smallest_id(value: str, ident: str) -> Column:
-    """Aggregate: the largest ``value`` paired with the smallest ``ident`` holding it.
-
-    Returns a struct ``(value, inverted id)``; ``bitwise_not`` inverts the id
-    without overflow so one ``max`` over the struct picks the largest value
-    and, among ties, the smallest id.  It is an ordinary partial aggregate.
-    """
-    return F.max(F.struct(F.col(value).alias("v"), F.bitwise_not(F.col(ident)).alias("i")))

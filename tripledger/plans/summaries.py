@@ -22,7 +22,7 @@ from tripledger.functions.time import (
 )
 from tripledger.operators.filters import long_trip_condition
 from tripledger.operators.lookup import aggregate_by_zone, attach_zone, zone_key
-from tripledger.operators.ranking import max_with_smallest_id, top_n_per_group
+from tripledger.operators.ranking import top_n_per_group
 from tripledger.plans.reports import DURATION_SQL, ELAPSED_SQL, ZONES_KEYED_SQL, money_sql
 
 
@@ -218,18 +218,19 @@ LONG_TRIPS_BY_PICKUP_ZONE_SQL = _duration_by_zone_sql(
 def largest_tip_trip_per_day(trips: DataFrame) -> DataFrame:
     """The trip with the largest tip on each pick-up date (smallest trip_id among ties).
 
-    One partial aggregate per date over a (tip, inverted id) struct; no
-    window and no join back to the trips.
+    Two hash aggregates, no sort and no join back to the trips: first the
+    smallest trip_id per (date, tip) -- a table bounded by days times
+    distinct tip amounts, whatever the data size -- then, per date, the row
+    with the largest tip, which is unique at that level.
     """
-    best = (
+    per_tip = (
         trips.where(F.col("tpep_pickup_datetime").isNotNull() & F.col("tip_amount").isNotNull())
-        .groupBy(calendar_date().alias("date"))
-        .agg(max_with_smallest_id("tip_amount", "trip_id").alias("best"))
+        .groupBy(calendar_date().alias("date"), "tip_amount")
+        .agg(F.min("trip_id").alias("trip_id"))
     )
-    return best.select(
-        "date",
-        F.bitwise_not(F.col("best.i")).alias("trip_id"),
-        F.col("best.v").alias("tip_amount"),
+    return per_tip.groupBy("date").agg(
+        F.max_by("trip_id", "tip_amount").alias("trip_id"),
+        F.max("tip_amount").alias("tip_amount"),
     )
 
 
