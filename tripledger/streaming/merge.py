@@ -77,7 +77,9 @@ def merge_delivery_batch(spark: SparkSession, batch: DataFrame, root: str, batch
         .groupBy("source_file", "loaded_at", calendar_date().alias("date"))
         .agg(F.max("tip_amount").alias("max_tip"))
     )
-    fresh = fresh.checkpoint()  # small; cut lineage before the state it reads is rewritten
+    # Materialise (small) before step 2 rewrites the per-file state it was
+    # computed from; the later steps read paths that are not rewritten.
+    fresh = fresh.checkpoint()
 
     # 1. Record the months this merge changes before changing anything.
     replaced = stored.join(newer.select("source_file"), "source_file", "left_semi")
@@ -97,7 +99,6 @@ def merge_delivery_batch(spark: SparkSession, batch: DataFrame, root: str, batch
         .parquet(f"{pending_path}/batch={batch_id}")
         .select("month")
         .distinct()
-        .checkpoint()
     )
 
     # 2. Replace the re-delivered files' per-date rows.
@@ -121,7 +122,7 @@ def merge_delivery_batch(spark: SparkSession, batch: DataFrame, root: str, batch
         .groupBy("date", "month")
         .agg(F.max("max_tip").alias("max_tip"))
         .select("date", "max_tip", "month")
-    ).checkpoint()
+    )
     (
         recomputed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
