@@ -124,3 +124,14 @@ def test_largest_tip_ties_pick_the_smallest_trip(spark):
     df = spark.createDataFrame(rows, TRIP_DDL).repartition(3)
     got = [tuple(r) for r in summaries.largest_tip_trip_per_day(df).collect()]
     assert got == [(dt.date(2025, 1, 1), 4, 5.0)]
+
+
+def test_lookup_format_can_be_named(spark, scratch):
+    folder = os.path.join(scratch, "lookup")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0"), "w") as f:
+        f.write(ZONES_CSV)
+    zones = read_zones(spark, folder, "csv")
+    assert zones.count() == 9 and zones.columns == ["LocationID", "Borough", "Zone"]
+    with pytest.raises(ValueError):
+        read_zones(spark, folder, "json")

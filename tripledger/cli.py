@@ -34,11 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trips", required=True)
     run.add_argument("--zones", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--zones-format", choices=["csv", "parquet"], help="default: by file extension")
     allm = sub.add_parser("report-all-months", help="the reports over both file generations")
     allm.add_argument("--trips", required=True)
     allm.add_argument("--archive", required=True)
     allm.add_argument("--zones", required=True)
     allm.add_argument("--out", required=True)
+    allm.add_argument("--zones-format", choices=["csv", "parquet"], help="default: by file extension")
     exp = sub.add_parser("export", help="copy published reports to another root")
     exp.add_argument("--source", required=True)
     exp.add_argument("--dest", required=True)
@@ -63,12 +65,12 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_conf(spark)
     if args.command == "report-run":
         trips = tables.read_trips(spark, args.trips)
-        zones = tables.read_zones(spark, args.zones)
+        zones = tables.read_zones(spark, args.zones, args.zones_format)
         publish.report_run(trips, zones, args.out).show(truncate=False)
     elif args.command == "report-all-months":
         trips = tables.load_trip_files(spark, [args.trips])
         archive = tables.load_trip_files(spark, [args.archive])
-        zones = tables.read_zones(spark, args.zones)
+        zones = tables.read_zones(spark, args.zones, args.zones_format)
         publish.report_all_months(trips, archive, zones, args.out).show(truncate=False)
     elif args.command == "export":
         publish.export_results(spark, args.source, args.dest).show(truncate=False)

@@ -96,11 +96,19 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path)
 
 
-def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup: a CSV file with a header, or a Parquet copy of it, as text."""
-    if path.lower().endswith(".csv") or path.lower().endswith(".csv/"):
+def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """The zone lookup: a CSV file with a header, or a Parquet copy of it, as text.
+
+    ``fmt`` is ``"csv"`` or ``"parquet"``; by default a path ending in
+    ``.csv`` is read as CSV and anything else as Parquet.
+    """
+    if fmt is None:
+        fmt = "csv" if path.lower().rstrip("/").endswith(".csv") else "parquet"
+    if fmt == "csv":
         return scan_csv_header(spark, path)
-    return scan_parquet(spark, path)
+    if fmt == "parquet":
+        return scan_parquet(spark, path)
+    raise ValueError(f"unknown zone lookup format {fmt!r}")
 
 
 def keyed_zones(zones: DataFrame) -> DataFrame:
