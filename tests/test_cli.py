@@ -27,3 +27,25 @@ def test_failed_read_ends_with_failure_status(scratch):
                 "--out", scratch + "/out", checkpoint=scratch + "/ck")
     assert done.returncode != 0
     assert not os.path.exists(scratch + "/out")
+
+
+def test_ingest_command_loads_two_generations(spark, scratch):
+    import glob
+    import shutil
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, df in (
+        ("trips_2025-01_000.parquet", spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count bigint")),
+        ("trips_legacy_2023-01_000.parquet", spark.createDataFrame([(7, 3.0)], "trip_id bigint, passenger_count double")),
+    ):
+        tmp = os.path.join(scratch, "tmp-" + name)
+        df.coalesce(1).write.parquet(tmp)
+        shutil.copy(glob.glob(tmp + "/part-*.parquet")[0], os.path.join(landing, name))
+    table = os.path.join(scratch, "table")
+    done = _run("ingest", "--landing", landing, "--table", table,
+                "--pattern", "trips_2*.parquet", "--pattern", "trips_legacy_*.parquet",
+                checkpoint=scratch + "/ck")
+    assert done.returncode == 0, done.stderr[-2000:]
+    rows = sorted((r.trip_id, r.passenger_count) for r in spark.read.parquet(table).collect())
+    assert rows == [(1, 2), (7, 3)]
