@@ -202,3 +202,10 @@ def test_ingest_landing_with_two_file_generations(spark, scratch):
         (7, 3, "trips_legacy_2023-01_000.parquet"),
         (8, None, "trips_legacy_2023-01_000.parquet"),
     ]
+
+
+def test_csv_refuses_a_value_equal_to_the_null_token(spark, scratch):
+    df = spark.createDataFrame([("a",), ("\\N",)], "s string")
+    with pytest.raises(Exception) as err:
+        files.sink_csv_overwrite(df, scratch + "/n")
+    assert "NULL token" in str(err.value)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that round-trip every value of a flat table:
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 # - quotes inside values are doubled, and values may span lines;
 # - no white space is trimmed on either side;
 # - timestamps keep microseconds, and zoned timestamps keep their offset.
-# A text value equal to the NULL token itself (\N) reads back as NULL.
+# A text value equal to the NULL token itself (\N) cannot be told apart from
+# NULL, so writing one fails.
 LOSSLESS_CSV_WRITE = {
     "header": "true",
     "nullValue": "\\N",
@@ -47,18 +49,32 @@ def sink_parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _guard_null_token(df: DataFrame) -> DataFrame:
+    """Fail, rather than write a value that would read back as NULL: a text
+    value equal to the NULL token.  Checked inside the writing projection."""
+    token = LOSSLESS_CSV_WRITE["nullValue"]
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            message = F.lit(f"column {field.name} holds the CSV NULL token {token}; it cannot be written losslessly")
+            c = F.when(c == F.lit(token), F.raise_error(message).cast("string")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
 def sink_csv_overwrite(df: DataFrame, path: str, lossless: bool = True) -> None:
     """Replace ``path`` with ``df`` as CSV with a header row.
 
-    ``lossless=False`` uses Spark's CSV defaults (millisecond timestamps,
-    trimmed padding, empty strings read back as NULL).
+    ``lossless=True`` (the default) uses ``LOSSLESS_CSV_WRITE`` and fails if a
+    text value equals the NULL token.  ``lossless=False`` uses Spark's CSV
+    defaults (millisecond timestamps, trimmed padding, empty strings read back
+    as NULL).
     """
-    writer = df.write.mode("overwrite")
     if lossless:
-        writer = writer.options(**LOSSLESS_CSV_WRITE)
+        _guard_null_token(df).write.mode("overwrite").options(**LOSSLESS_CSV_WRITE).csv(path)
     else:
-        writer = writer.option("header", "true")
-    writer.csv(path)
+        df.write.mode("overwrite").option("header", "true").csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
