@@ -3,6 +3,8 @@
 import bisect
 import math
 
+import pytest
+
 from tests.sql_check import duckdb_rows
 from tripledger import jobs
 from tripledger.plans.reports import DURATION_SQL, ZONES_KEYED_SQL
@@ -28,11 +30,16 @@ def _groups(sql, data_dir):
     return groups
 
 
-def test_median_fare_rank_bound(spark, medium_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_median_fare_rank_bound(spark, data_dir):
     sql = f"""WITH {ZONES_KEYED_SQL}
     SELECT Zone, Borough, fare_amount FROM trips JOIN zones_keyed ON PULocationID = location_id"""
-    groups = _groups(sql, medium_dir)
-    result = jobs.approx_median_fare_by_zone(spark, medium_dir).collect()
+    groups = _groups(sql, data_dir)
+    result = jobs.approx_median_fare_by_zone(spark, data_dir).collect()
     assert len(result) == len(groups)
     for r in result:
         values = groups[(r.Zone, r.Borough)]
@@ -44,11 +51,11 @@ def test_median_fare_rank_bound(spark, medium_dir):
             assert _rank_ok(known, r.median_fare, 0.5), (r, len(known))
 
 
-def test_duration_quantiles_rank_bound(spark, medium_dir):
+def test_duration_quantiles_rank_bound(spark, data_dir):
     sql = f"""WITH {ZONES_KEYED_SQL}
     SELECT Borough, {DURATION_SQL} FROM trips JOIN zones_keyed ON PULocationID = location_id"""
-    groups = _groups(sql, medium_dir)
-    result = jobs.approx_duration_quantiles_by_borough(spark, medium_dir).collect()
+    groups = _groups(sql, data_dir)
+    result = jobs.approx_duration_quantiles_by_borough(spark, data_dir).collect()
     assert len(result) == len(groups)
     for r in result:
         known = sorted(v for v in groups[(r.Borough,)] if v is not None)
@@ -60,12 +67,12 @@ def test_duration_quantiles_rank_bound(spark, medium_dir):
                 assert _rank_ok(known, got, q), (r, q)
 
 
-def test_distinct_trips_within_five_percent(spark, medium_dir):
+def test_distinct_trips_within_five_percent(spark, data_dir):
     sql = """SELECT CAST(tpep_pickup_datetime AS DATE), count(*), count(DISTINCT trip_id)
              FROM trips GROUP BY 1"""
-    _, rows = duckdb_rows(sql, medium_dir)
+    _, rows = duckdb_rows(sql, data_dir)
     exact = {r[0]: (r[1], r[2]) for r in rows}
-    result = jobs.approx_distinct_trips_per_day(spark, medium_dir).collect()
+    result = jobs.approx_distinct_trips_per_day(spark, data_dir).collect()
     assert len(result) == len(exact)
     for r in result:
         rows_, distinct = exact[r.date]
