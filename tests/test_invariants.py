@@ -34,3 +34,27 @@ def test_empty_input_gives_empty_results_with_their_schema(spark, medium_dir):
         assert df.count() == 0
     assert summaries.borough_flows(empty, zones).count() == 0
     assert quality.landing_audit(empty).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, medium_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    def snapshot(job):
+        df = job(spark, medium_dir)
+        cols = [
+            F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+
+    picked = (jobs.hourly_pickups, jobs.landing_audit, jobs.csv_lossless_roundtrip, jobs.trip_times)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [snapshot(job) for job in picked]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = [snapshot(job) for job in picked]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == local
