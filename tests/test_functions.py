@@ -64,3 +64,62 @@ def test_durations_ignore_time_zones_and_cut_to_seconds(spark):
         assert got[0].h == dt.datetime(2025, 3, 9, 1, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+_ASCII_SPACE = " \t\n\x0b\f\r"
+
+
+def _python_zone_id(text):
+    """The lookup id rule, written independently: trim ASCII white space, then
+    an optionally signed run of decimal digits that fits in 64 bits."""
+    if text is None:
+        return None
+    core = text.strip(_ASCII_SPACE)
+    body = core[1:] if core[:1] in "+-" else core
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(core)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.text(alphabet=" \t+-0123456789.xN/Aé", max_size=8),
+            st.integers(min_value=-(10**20), max_value=10**20).map(str),
+            st.none(),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_zone_id_matches_an_independent_rule(spark, texts):
+    from tripledger.functions.keys import zone_id
+
+    df = spark.createDataFrame([(t,) for t in texts], "LocationID string")
+    got = [r.k for r in df.select(zone_id("LocationID").alias("k")).collect()]
+    assert got == [_python_zone_id(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1960, 1, 1), max_value=dt.datetime(2030, 1, 1)),
+            st.datetimes(min_value=dt.datetime(1960, 1, 1), max_value=dt.datetime(2030, 1, 1)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_duration_matches_whole_second_arithmetic(spark, pairs):
+    epoch = dt.datetime(1970, 1, 1)
+
+    def seconds(t):
+        delta = t - epoch
+        return delta.days * 86400 + delta.seconds  # floor: microseconds are dropped
+
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r.d for r in df.select(duration_minutes("a", "b").alias("d")).collect()]
+    assert got == [(seconds(b) - seconds(a)) / 60.0 for a, b in pairs]
