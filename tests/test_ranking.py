@@ -32,3 +32,61 @@ def test_top_pickup_zones_match_brute_force(spark, rows):
         ranked = sorted(((c, z) for (d, z), c in counts.items() if d == date), key=lambda cz: (-cz[0], cz[1]))
         want.extend((date, rank, z, c) for rank, (c, z) in enumerate(ranked[:5], start=1))
     assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    deliveries=st.dictionaries(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=1, max_value=4)),
+        st.lists(
+            st.tuples(st.sampled_from([0, 1, None]), st.one_of(st.none(), st.integers(min_value=0, max_value=20))),
+            min_size=1,
+            max_size=4,
+        ),
+        min_size=1,
+        max_size=5,
+    ),
+    order=st.randoms(use_true_random=False),
+    cuts=st.integers(min_value=1, max_value=3),
+)
+def test_daily_tip_merge_matches_brute_force(spark, deliveries, order, cuts):
+    import tempfile
+
+    from tripledger.streaming import merge
+
+    base = dt.datetime(2025, 1, 1, 9)
+    keys = list(deliveries)
+    order.shuffle(keys)
+    batches = [keys[i::cuts] for i in range(cuts)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    trip = 0
+    for n, batch in enumerate(b for b in batches if b):
+        data = []
+        for source_file, day in batch:
+            for pickup_day, tip in deliveries[(source_file, day)]:
+                trip += 1
+                pickup = None if pickup_day is None else base + dt.timedelta(days=pickup_day)
+                loaded = dt.datetime(2025, 2, day, tzinfo=dt.timezone.utc)
+                data.append((trip, pickup, None if tip is None else float(tip), source_file, loaded))
+        df = conform_trips(
+            spark.createDataFrame(
+                data,
+                "trip_id bigint, tpep_pickup_datetime timestamp_ntz, tip_amount double, source_file string, loaded_at timestamp",
+            )
+        )
+        merge.merge_delivery_batch(spark, df, root, n)
+
+    latest = {}
+    for source_file, day in deliveries:
+        latest[source_file] = max(day, latest.get(source_file, 0))
+    best = {}
+    for (source_file, day), rows in deliveries.items():
+        if latest[source_file] != day:
+            continue
+        for pickup_day, tip in rows:
+            date = None if pickup_day is None else (base + dt.timedelta(days=pickup_day)).date()
+            current = best.get(date)
+            if date not in best or (tip is not None and (current is None or tip > current)):
+                best[date] = None if tip is None and current is None else max(t for t in (tip, current) if t is not None)
+    got = {r.date: r.max_tip for r in merge.read_daily(spark, root).collect()}
+    assert got == best
