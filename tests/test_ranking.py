@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import Counter
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tripledger.plans import summaries
@@ -34,7 +34,7 @@ def test_top_pickup_zones_match_brute_force(spark, rows):
     assert got == sorted(want)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(
     deliveries=st.dictionaries(
         st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=1, max_value=4)),
@@ -90,3 +90,43 @@ def test_daily_tip_merge_matches_brute_force(spark, deliveries, order, cuts):
                 best[date] = None if tip is None and current is None else max(t for t in (tip, current) if t is not None)
     got = {r.date: r.max_tip for r in merge.read_daily(spark, root).collect()}
     assert got == best
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(
+    deliveries=st.dictionaries(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=1, max_value=4)),
+        st.lists(st.integers(min_value=1, max_value=50), max_size=3),  # an empty list is a delivery without rows
+        min_size=1,
+        max_size=5,
+    ),
+    order=st.randoms(use_true_random=False),
+    cuts=st.integers(min_value=1, max_value=3),
+)
+def test_landing_ingest_matches_brute_force(spark, deliveries, order, cuts):
+    import tempfile
+
+    from tripledger.sources import landing
+
+    keys = list(deliveries)
+    order.shuffle(keys)
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    for batch in (keys[i::cuts] for i in range(cuts)):
+        if not batch:
+            continue
+        loaded = lambda day: dt.datetime(2025, 2, day, tzinfo=dt.timezone.utc)
+        rows = [(t, f, loaded(day)) for f, day in batch for t in deliveries[(f, day)]]
+        landed = conform_trips(
+            spark.createDataFrame(rows, "trip_id bigint, source_file string, loaded_at timestamp")
+        )
+        delivered = spark.createDataFrame(
+            [(f, loaded(day)) for f, day in batch], "source_file string, loaded_at timestamp"
+        )
+        landing.ingest_landing_files(spark, landed, table, delivered=delivered)
+
+    latest = {}
+    for f, day in deliveries:
+        latest[f] = max(day, latest.get(f, 0))
+    want = sorted((t, f) for (f, day), ids in deliveries.items() if latest[f] == day for t in ids)
+    got = sorted((r.trip_id, r.source_file) for r in landing.read_trip_table(spark, table).collect())
+    assert got == want

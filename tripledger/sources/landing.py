@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tripledger.operators.deliveries import latest_deliveries
@@ -84,20 +85,36 @@ def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path).select(*TRIP_SCHEMA.fieldNames())
 
 
+DELIVERY_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
+)
+
+
+def manifest_path(table_path: str) -> str:
+    """Where the table records the delivery each file holds (hidden from table reads)."""
+    return f"{table_path.rstrip('/')}/_deliveries"
+
+
 def stored_deliveries(
     spark: SparkSession, table_path: str, files: DataFrame | None = None
 ) -> DataFrame | None:
     """(source_file, loaded_at) of the delivery each stored file holds; None if no table yet.
 
-    With ``files`` (a table with a ``source_file`` column, broadcast when its
-    size allows) only those files' folders are read: the semi-join on the
-    partition column lets Spark prune every other folder of the table.
+    Read from the table's delivery manifest, which also records deliveries
+    that held no rows; a table without one is read from its rows.  With
+    ``files`` (a table with a ``source_file`` column, broadcast when its size
+    allows) only those files' folders are read: the semi-join on the
+    partition column lets Spark prune every other folder.
     """
     try:
-        table = read_trip_table(spark, table_path).select("source_file", "loaded_at")
-        table.schema  # resolves the path
+        table = spark.read.schema(DELIVERY_SCHEMA).parquet(manifest_path(table_path))
+        table.schema
     except AnalysisException:
-        return None
+        try:
+            table = read_trip_table(spark, table_path).select("source_file", "loaded_at")
+            table.schema  # resolves the path
+        except AnalysisException:
+            return None
     if files is not None:
         table = table.join(files, "source_file", "left_semi")
     return latest_deliveries(table)
@@ -134,7 +151,9 @@ def ingest_landing_files(
         )
     else:
         newer = deliveries
-    newer = newer.persist()
+    # Materialised (and its lineage cut) before the table it was computed
+    # from is rewritten, so it never re-reads a stale file listing.
+    newer = newer.checkpoint()
     try:
         rows = landed.join(newer, ["source_file", "loaded_at"], "left_semi").select(
             *TRIP_SCHEMA.fieldNames()
@@ -150,9 +169,16 @@ def ingest_landing_files(
         )
         if delivered is not None:
             _empty_replaced_files(spark, newer, landed, table_path)
+        # Recorded last: a run stopped before this point is redone in full.
+        (
+            newer.select("source_file", "loaded_at")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file")
+            .parquet(manifest_path(table_path))
+        )
         return newer.select("source_file", "loaded_at")
     finally:
-        newer.unpersist()
         deliveries.unpersist()
 
 
