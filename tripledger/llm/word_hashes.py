@@ -139,3 +139,8 @@ def _find_words(data: np.ndarray, offsets: np.ndarray, lower_ascii: bool) -> Wor
     table = _LOWER if lower_ascii else _BYTES
     hashes = _span_hashes(lambda a, b: table[data[a:b]], starts, ends)
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+
+
+def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes; starts and ends must both ascend."""
+    return _span_hashes(lambda a, b: _BYTES[data[a:b]], starts, ends)
