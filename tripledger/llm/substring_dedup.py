@@ -9,8 +9,8 @@ of an earlier one, they are compacted into nonbranching paths: stretches in
 which the positions in both documents advance in step.  Joining a document's
 paths with its text gives the words to cut.
 
-Within a batch of documents only the first source of an edge is sent on, so a
-passage shared by very many documents reaches the shuffle once per batch.
+Within a run of documents only the first source of an edge is sent on, so a
+passage shared by very many documents reaches the shuffle once per run.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from tripledger.llm.word_hashes import mix, read_words
 #: Words of the groups among which a window's minimizer is chosen.
 MINIMIZER_WORDS = 4
 #: Shuffle buckets for each shuffle partition; a reducer holds one bucket at a time.
-SLOTS_PER_PARTITION = 8
+SLOTS_PER_PARTITION = 2
+#: Bytes of text whose edges are looked at together before the shuffle.
+RUN_BYTES = 12 << 20
 
 _PATH = [("doc", "<i8"), ("start", "<i8"), ("edges", "<i8"), ("source", "<i8"), ("source_start", "<i8")]
 _PIECES = "slot int, anchors binary, docs binary, starts binary, edges binary, rest binary, paths binary"
@@ -118,7 +120,7 @@ def _edges(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
     """Per run of texts: document, word position, hash and minimizer of every window."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
     span = window - MINIMIZER_WORDS + 1
-    for row, words in read_words(batch.column(1)):
+    for row, words in read_words(batch.column(1), chunk_bytes=RUN_BYTES):
         at, keys = words.windows(window)
         if not len(at):
             continue
@@ -135,11 +137,7 @@ def _edges(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
 
 
 def _pieces(batches, window: int, slots: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = list(_edges(batch, window))
-        if not found:
-            continue
-        docs, starts, keys, least = (np.concatenate(x) for x in zip(*found, strict=True))
+    for docs, starts, keys, least in (run for batch in batches for run in _edges(batch, window)):
         mask, paths = _repeats(keys, docs, starts)
         docs, starts, keys, least = (x[~mask] for x in (docs, starts, keys, least))
         new = np.concatenate([[True], (least[1:] != least[:-1]) | (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)])

@@ -113,12 +113,14 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def read_words(column: pa.Array, lower_ascii: bool = False) -> Iterator[tuple[int, Words]]:
-    """Yield (row of the first text, its ``Words``) for runs of whole texts."""
+def read_words(
+    column: pa.Array, lower_ascii: bool = False, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[int, Words]]:
+    """Yield (row of the first text, its ``Words``) for runs of whole texts of about ``chunk_bytes``."""
     data, offsets = text_buffers(column)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(column))
         part = data[offsets[row] : offsets[end]]
         yield row, _find_words(part, offsets[row : end + 1] - offsets[row], lower_ascii)
