@@ -33,6 +33,10 @@ from tripledger.llm.word_hashes import mix, read_words
 COMMON_TOKENS = 1 << 19
 #: A token is reported as common by a batch of texts that holds it this often.
 COMMON_IN_BATCH = 4
+#: A first look at a pair is worth it when the shared prefix tokens are this part of the set.
+LIKELY_SHARE = 20
+#: Size of the bit map of the texts whose sets are needed (8 MB).
+ID_BITS = 1 << 26
 
 
 def near_duplicate_groups(
@@ -75,19 +79,14 @@ def near_duplicate_groups(
         .where("leader < other").drop("other"),
         "jaccard-shared-tokens",
     )
-    involved = tokens.select("id").distinct()
-    sets = stage(
-        texts.join(involved, "id").dropDuplicates(["id"]).mapInArrow(partial(_sets, words=words), "id long, n long, tokens binary"),
-        "jaccard-sets",
-    )
     nearest = (
-        tokens.where("id <> leader").groupBy("id", "leader").count()
+        tokens.where("id <> leader").groupBy("id", "n", "leader").count().where(f"{LIKELY_SHARE} * count >= n")
         .groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
         .select(F.col("leader").alias("a"), F.col("id").alias("b"))
     )
-    links = stage(_verified(nearest, sets, similarity), "jaccard-links")
+    links = _verified(nearest, texts, words, similarity)
     rest = _pairs_between_groups(tokens, connected_components(links), similarity)
-    more = stage(_verified(rest, sets, similarity), "jaccard-links")
+    more = _verified(rest, texts, words, similarity)
     equal = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.unionByName(more).unionByName(equal))
     return (
@@ -124,16 +123,39 @@ def _pairs_between_groups(tokens: DataFrame, groups: DataFrame, similarity: tupl
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """The pairs that link, judged on whole sets.
+
+    A bit map of fixed size tells the scan of the texts which sets can be
+    needed, so that others are neither built nor shuffled.  Where it is wrong
+    for a text, the join drops its set.
+    """
+    pairs = stage(pairs, "jaccard-pairs")
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bits = (
+        pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+        .groupBy((place / 32).cast("int").alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(xxhash64(id), {ID_BITS}) % 32)))").alias("bits"))
+        .toArrow()
+    )
+    needed = np.zeros(ID_BITS // 32, np.uint32)
+    needed[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(needed)
+    sets = stage(
+        texts.select("id", "text", place.alias("place"))
+        .mapInArrow(partial(_sets, words=words, needed=shared), "id long, n long, tokens binary"),
+        "jaccard-sets",
+    )
     a = sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
     b = sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("tb"))
     up, down = similarity
-    return (
+    links = (
         pairs.join(a, "a").join(b, "b")
         .where(f"{down} * least(na, nb) >= {up} * greatest(na, nb)")
         .select("a", "b", "ta", "tb")
         .mapInArrow(partial(_linked, similarity=similarity), "a long, b long")
     )
+    return stage(links, "jaccard-links")
 
 
 def prefix_length(size: int, similarity: tuple[int, int]) -> int:
@@ -200,8 +222,11 @@ def _signatures(batches, words: int, similarity: tuple[int, int], common) -> Ite
         )
 
 
-def _sets(batches, words: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches, words: int, needed) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        place = batch.column(2).to_numpy()
+        keep = (needed.value[place // 32] >> (place % 32).astype(np.uint32)) & 1 == 1
+        batch = batch.filter(pa.array(keep))
         found = list(_distinct_shingles(batch.column(1), words))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
