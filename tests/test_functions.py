@@ -123,3 +123,14 @@ def test_duration_matches_whole_second_arithmetic(spark, pairs):
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
     got = [r.d for r in df.select(duration_minutes("a", "b").alias("d")).collect()]
     assert got == [(seconds(b) - seconds(a)) / 60.0 for a, b in pairs]
+
+
+def test_money_sum_keeps_tiny_and_huge_amounts(spark):
+    df = spark.createDataFrame([("tiny", 1e-11)] * 3 + [("huge", 1e19), ("huge", 1.0)], "k string, x double")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            got = {r.k: r.t for r in df.groupBy("k").agg(exact_sum("x").alias("t")).collect()}
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert math.isclose(got["tiny"], 3e-11) and math.isclose(got["huge"], 1e19)

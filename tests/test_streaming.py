@@ -8,8 +8,11 @@ import datetime as dt
 import glob
 import os
 import shutil
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.operators.deliveries import current_rows
 from tripledger.plans import reports
@@ -138,7 +141,7 @@ def test_running_aggregates_match_batch(spark, scratch, landed):
 def test_hourly_pickups_close_hours_and_drop_late_rows(spark, scratch):
     landing_dir = os.path.join(scratch, "landing")
     os.makedirs(landing_dir)
-    base = dt.datetime(2025, 3, 1, 10, 15)
+    base = dt.datetime(2025, 1, 1, 10, 15)
     out, ck = scratch + "/hourly", scratch + "/ck"
     waves = [
         [(1, base, 1.0, 10.0, 1, 1, 1.0), (2, base + dt.timedelta(minutes=10), 1.0, 5.0, 1, 1, 1.0)],
@@ -150,9 +153,9 @@ def test_hourly_pickups_close_hours_and_drop_late_rows(spark, scratch):
         _land(spark, _delivery(spark, rows, f"f{n}", 1), landing_dir, f"w{n}", scratch)
         sj.stream_hourly_pickups_watermarked(sj.trip_stream(spark, landing_dir), out, ck, lateness="1 hour")
     got = {(r.hour_start, r.PULocationID): (r.trip_count, r.total_revenue) for r in spark.read.parquet(out).collect()}
-    assert got[(dt.datetime(2025, 3, 1, 10), 1)] == (2, 15.0)
-    assert (dt.datetime(2025, 3, 1, 15), 1) in got
-    assert (dt.datetime(2025, 3, 1, 19), 1) not in got  # still open
+    assert got[(dt.datetime(2025, 1, 1, 10), 1)] == (2, 15.0)
+    assert (dt.datetime(2025, 1, 1, 15), 1) in got
+    assert (dt.datetime(2025, 1, 1, 19), 1) not in got  # still open
 
 
 @pytest.mark.parametrize(
@@ -199,3 +202,43 @@ def test_merge_interrupted_before_daily_write_recovers_on_replay(spark, scratch,
     every = first[0].unionByName(first[1]).unionByName(redelivery)
     want = _rows(reports.max_tip_per_day(current_rows(every)), [0])
     assert _rows(merge.read_daily(spark, root), [0]) == want
+
+
+def test_a_wrong_clock_closes_no_hour(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    base = dt.datetime(2025, 1, 20, 10, 15)
+    far = dt.datetime(2031, 1, 1)
+    waves = [[(1, base, 1.0, 1.0, 1, 1, 1.0), (2, far, 1.0, 1.0, 1, 1, 1.0)], [(3, base, 1.0, 1.0, 1, 1, 1.0)]]
+    out, ck = scratch + "/hourly", scratch + "/ck"
+    for n, rows in enumerate(waves):
+        _land(spark, _delivery(spark, rows, f"f{n}", 1), landing_dir, f"w{n}", scratch)
+        sj.stream_hourly_pickups_watermarked(sj.trip_stream(spark, landing_dir), out, ck)
+    later = _delivery(spark, [(9, dt.datetime(2025, 5, 1), 1.0, 1.0, 2, 1, 1.0)], "f9", 1)
+    later = later.withColumn("loaded_at", F.timestamp_seconds(F.lit(1_750_000_000)))
+    _land(spark, later, landing_dir, "w9", scratch)
+    sj.stream_hourly_pickups_watermarked(sj.trip_stream(spark, landing_dir), out, ck)
+    got = {r.hour_start: r.trip_count for r in spark.read.parquet(out).collect()}
+    assert got == {dt.datetime(2025, 1, 20, 10): 2, far: 1}
+
+
+def test_deliveries_in_several_files_and_batches(spark, scratch):
+    """Each delivery lies in three files, one file per batch; then everything is streamed again."""
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    day = dt.datetime(2025, 1, 5, 12)
+    first = [(i, day + dt.timedelta(days=i % 3), float(i), 10.0, 1, 3, 6.0) for i in range(9)]
+    second = [(i, day + dt.timedelta(days=i % 2), float(i) / 2, 11.0, 1, 3, 6.0) for i in range(6)]
+    landed = []
+    for delivery, rows in ((1, first), (2, second)):
+        for part in range(3):
+            landed.append(_delivery(spark, rows[part::3], "trips_2025-01_000.parquet", delivery))
+            _land(spark, landed[-1], landing_dir, f"d{delivery}-{part}", scratch)
+    everything = reduce(DataFrame.unionByName, landed)
+    for attempt in ("ck1", "ck2"):
+        stream = sj.trip_stream(spark, landing_dir, files_per_batch=1)
+        sj.stream_ingest_landing(spark, stream, f"{scratch}/table", f"{scratch}/{attempt}")
+        merge.merge_daily_tips_stream(spark, stream, f"{scratch}/state", f"{scratch}/{attempt}-tips")
+        current = current_rows(everything)
+        assert _rows(landing.read_trip_table(spark, f"{scratch}/table"), [0]) == _rows(current, [0])
+        assert _rows(merge.read_daily(spark, f"{scratch}/state"), [0]) == _rows(reports.max_tip_per_day(current), [0])

@@ -64,12 +64,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tripledger {args.command}").getOrCreate()
     apply_recommended_conf(spark)
     if args.command == "report-run":
-        trips = tables.read_trips(spark, args.trips)
+        trips, _ = landing.read_landing_generations(spark, args.trips, ["*.parquet"])
         zones = tables.read_zones(spark, args.zones, args.zones_format)
         publish.report_run(trips, zones, args.out).show(truncate=False)
     elif args.command == "report-all-months":
-        trips = tables.load_trip_files(spark, [args.trips])
-        archive = tables.load_trip_files(spark, [args.archive])
+        trips, _ = landing.read_landing_generations(spark, args.trips, ["*.parquet"])
+        archive, _ = landing.read_landing_generations(spark, args.archive, ["*.parquet"])
         zones = tables.read_zones(spark, args.zones, args.zones_format)
         publish.report_all_months(trips, archive, zones, args.out).show(truncate=False)
     elif args.command == "export":

@@ -40,15 +40,16 @@ def whole_cents(x: Column) -> Column:
 
 
 def money_partials(c, name: str) -> dict[str, Column]:
-    """Mergeable partial totals of a money column: whole cents, other finite
-    amounts (decimal), and NaN or infinite values (double, so they propagate
-    as they would in a double sum)."""
+    """Mergeable partial totals of a money column: whole cents, other amounts
+    that a decimal holds exactly, and all the rest as doubles: amounts too
+    small or too large for it, and NaN or infinite values, which propagate."""
     x = as_col(c)
     whole = whole_cents(x)
+    fits = finite(x) & F.coalesce(x.try_cast(MONEY_DECIMAL).cast("double") == x, F.lit(False))
     return {
         f"{name}_cents": F.sum(F.when(whole, _cents(x).cast("long"))),
-        f"{name}_other": F.sum(F.when(finite(x) & ~whole, x.cast(MONEY_DECIMAL))),
-        f"{name}_special": F.sum(F.when(~finite(x), x)),
+        f"{name}_other": F.sum(F.when(fits & ~whole, x.try_cast(MONEY_DECIMAL))),
+        f"{name}_special": F.sum(F.when(~fits & ~whole, x)),
     }
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.operators.lookup import bounded_broadcast
+
 
 def latest_deliveries(trips: DataFrame) -> DataFrame:
     """One row per ``source_file`` with the ``loaded_at`` of its latest delivery."""
@@ -23,11 +25,9 @@ def current_rows(trips: DataFrame, latest: DataFrame | None = None) -> DataFrame
     """Rows of the latest delivery of each landed file, all columns unchanged.
 
     ``latest`` may pass a precomputed (and possibly broadcast) delivery list
-    to share between several reports.  Otherwise the semi-join is planned by
-    Spark: adaptive execution broadcasts the delivery list once its real size
-    is known to be small, and otherwise keeps a sort-merge join with skew
-    splitting of large files.
+    to share between several reports.  Otherwise it is broadcast after a check
+    of its size, so that the trips are not shuffled by file.
     """
     if latest is None:
-        latest = latest_deliveries(trips)
+        latest = bounded_broadcast(latest_deliveries(trips))
     return trips.join(latest, ["source_file", "loaded_at"], "left_semi").select(*trips.columns)

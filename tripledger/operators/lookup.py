@@ -42,12 +42,12 @@ def lookup_fits_broadcast(
     """Measure a lookup's rows and text bytes with one small aggregate.
 
     Bounds default to ``BROADCAST_MAX_ROWS`` and ``BROADCAST_MAX_BYTES``.
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when a
-    table passed in as a lookup is unexpectedly large.
+    The rows are counted where they lie, so a table that is unexpectedly large
+    never meets in one task.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    sized = df.limit(max_rows + 1).select(
+    sized = df.select(
         F.lit(1).alias("one"),
         sum(
             (F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) + 8)

@@ -96,8 +96,21 @@ def report_all_months(
         return publish_reports(both, zones, root)
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = os.path.normpath(a) + os.sep, os.path.normpath(b) + os.sep
+def _in_report_order(name: str, df: DataFrame) -> DataFrame:
+    """Sorted as published; the trip id, where there is one, spreads equal durations over tasks."""
+    ties = ["trip_id"] if name == "q1_long_trips" and "trip_id" in df.columns else []
+    return df.orderBy(*REPORT_ORDER[name](), *ties)
+
+
+def _overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether one folder lies in the other, however the two paths are written."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def qualified(path: str) -> str:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return os.path.normpath(folder.getFileSystem(conf).makeQualified(folder).toString()) + os.sep
+
+    a, b = qualified(a), qualified(b)
     return a.startswith(b) or b.startswith(a)
 
 
@@ -110,10 +123,10 @@ def export_results(
     Each copy is sorted again, because reading part files back does not keep
     their order.  Refuses a destination overlapping the source.
     """
-    if _overlaps(source_root, destination_root):
+    if _overlaps(spark, source_root, destination_root):
         raise ValueError(f"destination {destination_root} overlaps source {source_root}")
     results = {
-        name: spark.read.parquet(f"{source_root.rstrip('/')}/{name}_parquet").orderBy(*REPORT_ORDER[name]())
+        name: _in_report_order(name, spark.read.parquet(f"{source_root.rstrip('/')}/{name}_parquet"))
         for name in names
     }
     publish_many(results, destination_root)

@@ -40,13 +40,16 @@ def money_sql(column: str) -> str:
 
 
 def long_trips(
-    trips: DataFrame, min_passengers=2, min_distance=5, tie_break: tuple[str, ...] = ()
+    trips: DataFrame, min_passengers=2, min_distance=5, tie_break: tuple[str, ...] | None = None
 ) -> DataFrame:
     """Long multi-passenger trips, every column plus ``duration_minutes``, longest first (NULLs last).
 
-    Trips of equal duration come in no fixed order unless ``tie_break``
-    names columns to order them by (for example ``("trip_id",)``).
+    Trips of equal duration are ordered by the ``tie_break`` columns, by default
+    ``trip_id`` where there is one.  That also spreads trips without a duration
+    over the sort's tasks.
     """
+    if tie_break is None:
+        tie_break = ("trip_id",) if "trip_id" in trips.columns else ()
     return (
         trips.where(long_trip_condition(min_passengers, min_distance))
         .withColumn("duration_minutes", duration_minutes())

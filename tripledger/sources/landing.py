@@ -4,12 +4,16 @@ The trip table is Parquet partitioned by ``source_file``: one folder per
 landed file, so a re-delivered file replaces exactly its own folder with a
 dynamic partition overwrite and every other file stays untouched.  Each
 delivery is identified by (``source_file``, ``loaded_at``); only the latest
-delivery of a file is kept, and a delivery older than (or equal to) the one
-already stored is skipped, so loading the same landing again changes nothing.
+delivery of a file is kept, and a delivery older than the one already stored is
+skipped.  A delivery may arrive as several landed files, at different times:
+each stored row remembers the landed file it came from, so another part adds
+its rows, and loading the same part again replaces them with the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +24,7 @@ from tripledger.operators.lookup import bounded_broadcast
 from tripledger.sources.tables import TRIP_SCHEMA, conform_trips
 
 # Characters Spark escapes as %XX in partition folder names.
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\{}[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
+_PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
 
 
 def partition_folder(column: str, value: str) -> str:
@@ -80,6 +84,10 @@ def read_landing_generations(
     return combined, delivered
 
 
+# Stored beside the trips columns: the landed file that a row came from, where it is known.
+PART_COLUMN = "_landed_part"
+
+
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored trip table in the trips layout (``source_file`` comes from the folders)."""
     return spark.read.schema(TRIP_SCHEMA).parquet(table_path).select(*TRIP_SCHEMA.fieldNames())
@@ -101,20 +109,23 @@ def stored_deliveries(
     """(source_file, loaded_at) of the delivery each stored file holds; None if no table yet.
 
     Read from the table's delivery manifest, which also records deliveries
-    that held no rows; a table without one is read from its rows.  With
+    that held no rows, and from its rows, which a load stopped before it wrote
+    the manifest may have left newer.  With
     ``files`` (a table with a ``source_file`` column, broadcast when its size
     allows) only those files' folders are read: the semi-join on the
     partition column lets Spark prune every other folder.
     """
-    try:
-        table = spark.read.schema(DELIVERY_SCHEMA).parquet(manifest_path(table_path))
-        table.schema
-    except AnalysisException:
+    found = []
+    for path in (manifest_path(table_path), table_path):
         try:
-            table = read_trip_table(spark, table_path).select("source_file", "loaded_at")
+            table = spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("source_file", "loaded_at")
             table.schema  # resolves the path
+            found.append(table)
         except AnalysisException:
-            return None
+            continue
+    if not found:
+        return None
+    table = reduce(DataFrame.unionByName, found)
     if files is not None:
         table = table.join(files, "source_file", "left_semi")
     return latest_deliveries(table)
@@ -146,7 +157,7 @@ def ingest_landing_files(
         newer = deliveries.alias("n").join(
             stored.alias("s"),
             (F.col("n.source_file") == F.col("s.source_file"))
-            & (F.col("s.loaded_at") >= F.col("n.loaded_at")),
+            & (F.col("s.loaded_at") > F.col("n.loaded_at")),
             "left_anti",
         )
     else:
@@ -155,9 +166,21 @@ def ingest_landing_files(
     # from is rewritten, so it never re-reads a stale file listing.
     newer = newer.checkpoint()
     try:
-        rows = landed.join(newer, ["source_file", "loaded_at"], "left_semi").select(
-            *TRIP_SCHEMA.fieldNames()
-        )
+        if PART_COLUMN not in landed.columns:
+            landed = landed.withColumn(PART_COLUMN, F.lit(""))
+        columns = [*TRIP_SCHEMA.fieldNames(), PART_COLUMN]
+        written = bounded_broadcast(newer)
+        rows = landed.join(written, ["source_file", "loaded_at"], "left_semi").select(*columns)
+        if stored is not None:
+            # Rows that other parts of the same deliveries brought before.
+            parts = landed.select("source_file", "loaded_at", PART_COLUMN).distinct()
+            schema = T.StructType([*TRIP_SCHEMA.fields, T.StructField(PART_COLUMN, T.StringType())])
+            before = (
+                spark.read.schema(schema).parquet(table_path)
+                .join(written, ["source_file", "loaded_at"], "left_semi")
+                .join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
+            )
+            rows = rows.unionByName(before.select(*columns))
         # No repartition by file: that would send every row of a large file
         # to one task.  Landed rows arrive grouped by file, so each task
         # writes few folders.

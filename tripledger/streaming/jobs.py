@@ -119,7 +119,7 @@ def stream_max_tip_per_day(
 
 
 def stream_hourly_pickups_watermarked(
-    trips: DataFrame, result_path: str, checkpoint: str, lateness: str = "2 hours",
+    trips: DataFrame, result_path: str, checkpoint: str, lateness: str = "62 days",
     available_now: bool = True,
 ):
     """Trip counts and revenue per (pick-up hour, pick-up zone id), appended once each
@@ -128,12 +128,17 @@ def stream_hourly_pickups_watermarked(
     The watermark trails the latest pick-up hour seen by ``lateness``; an
     hour is emitted when the watermark passes it, and trips for hours already
     closed are dropped.  The event time is the wall-clock hour read as UTC,
-    so zone rules never shift it.
+    so zone rules never shift it.  The default suits monthly files, which land
+    weeks after their first trips.  A trip dated after its own delivery counts
+    at the hour of the delivery, so a wrong clock never closes other hours.
     """
     events = (
         trips.where(F.col("tpep_pickup_datetime").isNotNull())
         .withColumn("hour_start", hour_start())
-        .withColumn("event_hour", F.timestamp_seconds(epoch_seconds("hour_start")))
+        .withColumn(
+            "event_hour",
+            F.least(F.timestamp_seconds(epoch_seconds("hour_start")), F.date_trunc("hour", "loaded_at")),
+        )
         .withWatermark("event_hour", lateness)
     )
     hourly = events.groupBy("event_hour", "hour_start", "PULocationID").agg(
@@ -153,7 +158,20 @@ def stream_ingest_landing(
     spark: SparkSession, trips: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ):
     """Keep the partitioned trip table current: each batch's deliveries replace their
-    files' earlier rows.  Replaying a batch after a restart changes nothing."""
+    files' earlier rows.  Replaying a batch after a restart changes nothing.
+
+    ``trips`` reads landed files (see ``trip_stream``).  A delivery may arrive as
+    several files and in several batches.  Raw files without ``source_file`` and
+    ``loaded_at`` get them from their name and modification time.
+    """
+    file = F.col("_metadata")
+    trips = trips.withColumns(
+        {
+            "source_file": F.coalesce("source_file", file["file_name"]),
+            "loaded_at": F.coalesce("loaded_at", file["file_modification_time"]),
+            landing.PART_COLUMN: file["file_path"],
+        }
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         landing.ingest_landing_files(spark, batch, table_path)

@@ -9,9 +9,9 @@ State lives in three Parquet tables under one root:
 * ``pending``: the months each merge is about to change, appended before
   anything else, so a merge interrupted half way is finished on restart.
 
-A merge takes the newest delivery of each file in the batch, ignores any not
-newer than what ``per_file`` holds (so merging a delivery twice changes
-nothing), replaces those files' rows in ``per_file``, and recomputes
+A merge takes the newest delivery of each file in the batch, ignores any older
+than what ``per_file`` holds, keeps the larger tips of a delivery that comes in
+several batches (so merging a batch twice changes nothing), replaces those files' rows in ``per_file``, and recomputes
 ``daily`` only for the months touched by the new rows or by the rows they
 replace.  A re-delivery that lowers or removes a day's top tip lowers the
 stored value or removes the date.
@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripledger.functions.time import calendar_date
 from tripledger.operators.deliveries import latest_deliveries
+from tripledger.operators.lookup import bounded_broadcast
 
 PER_FILE_SCHEMA = T.StructType(
     [
@@ -69,13 +70,18 @@ def merge_delivery_batch(spark: SparkSession, batch: DataFrame, root: str, batch
     stored_deliveries = stored.groupBy("source_file").agg(F.max("loaded_at").alias("stored_at"))
     newest = latest_deliveries(batch.select("source_file", "loaded_at"))
     newer = newest.join(stored_deliveries, "source_file", "left").where(
-        F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
+        F.col("stored_at").isNull() | (F.col("loaded_at") >= F.col("stored_at"))
     ).select("source_file", "loaded_at")
+    # One row per landed file; stored once, as every step below uses it.
+    newer = bounded_broadcast(newer.checkpoint())
 
+    # A delivery may come in several batches: what it brought before still counts.
+    arrived = batch.select("source_file", "loaded_at", calendar_date().alias("date"), F.col("tip_amount").alias("max_tip"))
     fresh = (
-        batch.join(newer, ["source_file", "loaded_at"], "left_semi")
-        .groupBy("source_file", "loaded_at", calendar_date().alias("date"))
-        .agg(F.max("tip_amount").alias("max_tip"))
+        arrived.unionByName(stored.select("source_file", "loaded_at", "date", "max_tip"))
+        .join(newer, ["source_file", "loaded_at"], "left_semi")
+        .groupBy("source_file", "loaded_at", "date")
+        .agg(F.max("max_tip").alias("max_tip"))
     )
     # Materialise (small) before step 2 rewrites the per-file state it was
     # computed from; the later steps read paths that are not rewritten.
