@@ -67,8 +67,8 @@ def groups_of(links, ids):
     return low
 
 
-@pytest.mark.parametrize("words,share", [(4, (85, 100)), (5, (80, 100)), (2, (50, 100))])
-def test_jaccard_groups_match_brute_force(docs, texts, words, share):
+def jaccard_groups(texts, words, share):
+    """(id, set size, smallest id reachable) of each text, by comparing all pairs."""
     sets = {}
     for i, text in texts:
         w = WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
@@ -78,8 +78,31 @@ def test_jaccard_groups_match_brute_force(docs, texts, words, share):
         if a < b and sets[a] and share[1] * len(sets[a] & sets[b]) >= share[0] * len(sets[a] | sets[b])
     ]
     low = groups_of([x for x in links if sets[x[0]] and sets[x[1]]], sets)
+    return {(i, len(s), low[i]) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("words,share", [(4, (85, 100)), (5, (80, 100)), (2, (50, 100))])
+def test_jaccard_groups_match_brute_force(docs, texts, words, share):
     found = ngram_jaccard.near_duplicate_groups(docs, words=words, similarity=share).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), low[i]) for i, s in sets.items()}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == jaccard_groups(texts, words, share)
+
+
+def test_jaccard_crowd_of_near_copies(spark, monkeypatch):
+    """Versions of one text around the bound, compared in several blocks, some linked and some not."""
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_TEXTS", 40)
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for i in range(260):
+        version = list(base)
+        for _ in range(draw.choice([1, 2, 4, 5, 6])):
+            version[draw.randrange(len(base))] = f"v{draw.randrange(40)}"
+        texts.append((i, " ".join(version)))
+    expected = jaccard_groups(texts, 4, (85, 100))
+    assert 20 < len({group for _, _, group in expected}) < 250
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = ngram_jaccard.near_duplicate_groups(docs, words=4, similarity=(85, 100)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
 
 
 def test_repeated_passages_match_brute_force(docs, texts):

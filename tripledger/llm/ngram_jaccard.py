@@ -13,6 +13,9 @@ Texts with equal sets are one representative from the start.  Links are first
 sought between each text and the text that shares most of its prefix; after
 that only pairs between different groups are compared, which finds every link
 that can still join two groups without comparing all copies with each other.
+Texts that share a prefix token with a crowd of others are compared in blocks:
+a task holds the whole sets of two blocks and returns only links that join
+groups, so no pairs of a crowd are ever written or shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ COMMON_TOKENS = 1 << 19
 COMMON_IN_BATCH = 4
 #: A first look at a pair is worth it when the shared prefix tokens are this part of the set.
 LIKELY_SHARE = 20
+#: A prefix token held by more texts than this has its texts compared in blocks.
+CROWD = 64
+#: About how many texts, and shingles, a block holds.
+BLOCK_TEXTS = 512
+BLOCK_SHINGLES = 1 << 18
 #: Size of the bit map of the texts whose sets are needed (8 MB).
 ID_BITS = 1 << 26
 
@@ -84,9 +92,14 @@ def near_duplicate_groups(
         .groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
         .select(F.col("leader").alias("a"), F.col("id").alias("b"))
     )
-    links = _verified(nearest, texts, words, similarity)
-    rest = _pairs_between_groups(tokens, connected_components(links), similarity)
-    more = _verified(rest, texts, words, similarity)
+    nearest = stage(nearest, "jaccard-pairs")
+    links = _linked_pairs(nearest, _whole_sets(_ends(nearest), texts, words), similarity)
+    tokens = _tokens_between_groups(tokens, connected_components(links))
+    pairs = stage(_pairs_between_groups(tokens.where(f"sharers <= {CROWD}"), similarity), "jaccard-pairs")
+    crowded = tokens.where(f"sharers > {CROWD}")
+    blocks = stage(_blocks(crowded), "jaccard-blocks")
+    sets = _whole_sets(_ends(pairs).unionByName(blocks.select("id")), texts, words)
+    more = _linked_pairs(pairs, sets, similarity).unionByName(_linked_in_blocks(crowded, blocks, sets, similarity))
     equal = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.unionByName(more).unionByName(equal))
     return (
@@ -100,17 +113,28 @@ def near_duplicate_groups(
     )
 
 
-def _pairs_between_groups(tokens: DataFrame, groups: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs of texts of different groups that share enough prefix tokens to be able to link."""
-    up, down = similarity
+def _tokens_between_groups(tokens: DataFrame, groups: DataFrame) -> DataFrame:
+    """Prefix tokens that texts of different groups hold, with each text's group and the token's number of texts."""
     placed = (
         tokens.drop("leader").join(groups.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    spread = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(spread.select("token"), "token")
-    a = placed.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = placed.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    spread = (
+        placed.groupBy("token")
+        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("sharers"))
+        .where("x < y")
+    )
+    return stage(placed.join(spread.select("token", "sharers"), "token"), "jaccard-spread-tokens")
+
+
+def _pairs_between_groups(tokens: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs of texts of different groups that share enough prefix tokens to be able to link.
+
+    Tokens of crowds are left out: texts that share one are compared in blocks.
+    """
+    up, down = similarity
+    a = tokens.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    b = tokens.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
     # Of two linked sets, the one whose prefix ends first holds at most its own
     # remaining tokens besides those that both prefixes share.
     needed = f"ceil({up} * (na + nb) / {up + down}) - greatest(ceil({up} * na / {down}), ceil({up} * nb / {down})) + 1"
@@ -123,29 +147,82 @@ def _pairs_between_groups(tokens: DataFrame, groups: DataFrame, similarity: tupl
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """The pairs that link, judged on whole sets.
+def _blocks(crowded: DataFrame) -> DataFrame:
+    """(id, component, block) of every text that holds a crowd's token.
+
+    A text belongs to the largest crowd among its tokens.  A group that fills
+    blocks of its own gets them, so that they need no comparing with each
+    other; the rest of the crowd is dealt out by a hash of the id.
+    """
+    parts = f"greatest(ceil(sum(texts) / {BLOCK_TEXTS}), ceil(sum(shingles) / {BLOCK_SHINGLES}))"
+    texts = (
+        crowded.groupBy("id", "n", "component").agg(F.max(F.struct("sharers", "token")).alias("crowd"))
+        .select("id", "component", "crowd.token", F.lit(1).alias("texts"), F.col("n").alias("shingles"))
+    )
+    own = texts.groupBy("token", "component").agg(
+        F.expr(parts).alias("own"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+    others = own.where("own = 1").groupBy("token").agg(F.expr(parts).alias("others"))
+    dealt = own.join(others, "token", "left").select(
+        "token", "component",
+        F.expr("if(own > 1, component, null)").alias("alone"), F.expr("if(own > 1, own, others)").alias("parts"),
+    )
+    return texts.join(dealt, ["token", "component"]).select(
+        "id", "component", F.xxhash64("token", "alone", F.pmod(F.xxhash64("id"), "parts")).alias("block")
+    )
+
+
+def _linked_in_blocks(
+    crowded: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: tuple[int, int]
+) -> DataFrame:
+    """Links between groups of texts that share a crowd's token: enough to connect all groups that link."""
+    held = (
+        crowded.select("token", "id").join(blocks, "id")
+        .groupBy("token", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    )
+    x = held.select("token", F.col("block").alias("x"), F.col("low").alias("xl"), F.col("high").alias("xh"))
+    y = held.select("token", F.col("block").alias("y"), F.col("low").alias("yl"), F.col("high").alias("yh"))
+    pairs = x.join(y, "token").where("x <= y AND least(xl, yl) < greatest(xh, yh)").select("x", "y").distinct()
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _links_of_two_blocks(table, similarity)
+
+    links = (
+        pairs.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+        .join(blocks.join(sets.where("n > 0"), "id"), "block")
+        .groupBy("x", "y").applyInArrow(compare, "a long, b long")
+    )
+    return stage(links, "jaccard-block-links")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+
+
+def _whole_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(id, n, tokens) of the texts with these ids, and perhaps of a few others.
 
     A bit map of fixed size tells the scan of the texts which sets can be
-    needed, so that others are neither built nor shuffled.  Where it is wrong
-    for a text, the join drops its set.
+    needed, so that others are neither built nor shuffled.
     """
-    pairs = stage(pairs, "jaccard-pairs")
     place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
     bits = (
-        pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-        .groupBy((place / 32).cast("int").alias("word"))
+        ids.groupBy((place / 32).cast("int").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(xxhash64(id), {ID_BITS}) % 32)))").alias("bits"))
         .toArrow()
     )
     needed = np.zeros(ID_BITS // 32, np.uint32)
     needed[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(needed)
-    sets = stage(
+    return stage(
         texts.select("id", "text", place.alias("place"))
         .mapInArrow(partial(_sets, words=words, needed=shared), "id long, n long, tokens binary"),
         "jaccard-sets",
     )
+
+
+def _linked_pairs(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The pairs that link, judged on whole sets."""
     a = sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
     b = sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("tb"))
     up, down = similarity
@@ -248,3 +325,45 @@ def _linked(batches, similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
             both = len(common(a, b))
             keep.append(down * both >= up * (len(a) + len(b) - both))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
+def _links_of_two_blocks(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
+    """Links that join groups of the texts of block ``x`` with those of block ``y`` (or within one block).
+
+    Every text of ``x`` is held against all of ``y`` at once: first the tokens
+    that come first in ascending order, then in descending order, then all.
+    """
+    up, down = similarity
+    ids, group, block = (table[name].to_numpy().copy() for name in ("id", "component", "block"))
+    sets = [np.frombuffer(tokens.as_buffer(), np.int64) for tokens in table["tokens"]]
+    size = np.array([len(tokens) for tokens in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(size)[:-1])
+    prefix = [prefix_length(int(n), similarity) for n in size]
+    orders = [
+        [c[:p] for c, p in zip(codes, prefix, strict=True)],
+        [c[-p:] for c, p in zip(codes, prefix, strict=True)],
+        codes,
+    ]
+    left, right = (np.flatnonzero(block == table[name][0].as_py()) for name in ("x", "y"))
+    flat = [np.concatenate([order[i] for i in right]) for order in orders]
+    starts = [np.cumsum([0] + [len(order[i]) for i in right[:-1]]) for order in orders]
+    held = np.zeros(max(int(c.max()) for c in codes) + 1, bool)
+    links = []
+    for i in left:
+        smaller, larger = np.minimum(size[i], size[right]), np.maximum(size[i], size[right])
+        linked = (group[right] != group[i]) & (down * smaller >= up * larger)
+        for order, tokens, start in zip(orders, flat, starts, strict=True):
+            if not linked.any():
+                break
+            held[order[i]] = True
+            both = np.add.reduceat(held[tokens], start, dtype=np.int64)
+            held[order[i]] = False
+            linked &= both > 0
+        if linked.any():
+            linked &= down * both >= up * (size[i] + size[right] - both)
+            joined, first = np.unique(group[right[linked]], return_index=True)
+            links += [(ids[i], ids[j]) for j in right[linked][first]]
+            group[np.isin(group, joined)] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
