@@ -188,8 +188,13 @@ def test_report_all_months_contents(spark, medium_dir, scratch):
 def test_ingest_landing_with_two_file_generations(spark, scratch):
     landing_dir, table = scratch + "/landing", scratch + "/table"
     os.makedirs(landing_dir)
-    current = spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count bigint")
-    legacy = spark.createDataFrame([(7, 3.0), (8, None)], "trip_id bigint, passenger_count double")
+    # made-up trips with all columns of a monthly file
+    current, legacy = (
+        tables.conform_trips(spark.createDataFrame(trips, "trip_id bigint, passenger_count bigint"))
+        .drop("source_file", "loaded_at")
+        for trips in ([(1, 2)], [(7, 3), (8, None)])
+    )
+    legacy = legacy.withColumn("passenger_count", F.col("passenger_count").cast("double"))
     _write_file(spark, current, landing_dir + "/trips_2025-01_000.parquet", 1_700_000_000)
     _write_file(spark, legacy, landing_dir + "/trips_legacy_2023-01_000.parquet", 1_700_000_000)
     rows, delivered = landing.read_landing_generations(

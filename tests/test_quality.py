@@ -1,11 +1,12 @@
 """Audits and loaders against their SQL statements, plus schema checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import quality as q
-from tripledger.sources import tables
+from tripledger.sources import landing, tables
 
 CASES = {
     "landing_audit": (jobs.landing_audit, q.LANDING_AUDIT_SQL),
@@ -53,6 +54,36 @@ def test_lossy_conversion_names_file_and_column(spark, scratch):
     assert "passenger_count" in str(err.value) and "trips_legacy_2023-01_000.parquet" in str(err.value)
 
 
+def _land(spark, folder, name, drop=(), **types):
+    """One landed file of two made-up trips, some columns dropped or stored with another type."""
+    columns = [(n, types.get(n, t)) for n, t in tables.TRIP_COLUMNS if n not in drop]
+    rows = spark.range(2).select(*[
+        (F.col("id") if n in ("trip_id", "passenger_count", "fare_amount") else F.lit(None)).cast(t).alias(n)
+        for n, t in columns
+    ])
+    rows.coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def test_folder_of_files_with_different_types(spark, scratch):
+    _land(spark, scratch, "month=a b")
+    _land(spark, scratch, "month=[c]", passenger_count="double")
+    _land(spark, scratch, "month=d", drop=["cbd_congestion_fee"])
+    loaded = tables.load_trip_files(spark, [scratch])
+    assert loaded.schema == tables.TRIP_SCHEMA
+    assert sorted(r.passenger_count for r in loaded.collect()) == [0, 0, 0, 1, 1, 1]
+    landed, delivered = landing.read_landing_generations(spark, scratch, ["*.parquet"])
+    assert landed.count() == 6 and delivered.count() == 3
+
+
+def test_file_without_a_report_column_is_refused(spark, scratch):
+    _land(spark, scratch, "month=a")
+    _land(spark, scratch, "month=b", drop=["fare_amount"])
+    with pytest.raises(ValueError, match="fare_amount.*month=b"):
+        tables.load_trip_files(spark, [scratch])
+    with pytest.raises(ValueError, match="fare_amount.*month=b"):
+        landing.read_landing_generations(spark, scratch, ["*.parquet"])
+
+
 def test_whole_numbers_convert(spark):
     df = spark.createDataFrame([(1, 3.0, None, "f")], "trip_id bigint, PASSENGER_COUNT double, RatecodeID double, source_file string")
     row = tables.conform_trips(df).first()

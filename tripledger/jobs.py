@@ -203,7 +203,7 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = tables.conform_trips(archive_table(spark, data_dir))
+    archive = tables.conform_landed_trips(archive_table(spark, data_dir), "trips_archive")
     return publish.report_all_months(
         trips_table(spark, data_dir), archive, zones_table(spark, data_dir),
         work_dir(spark, "reports-all-months"),

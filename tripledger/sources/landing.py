@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripledger.operators.deliveries import latest_deliveries
 from tripledger.operators.lookup import bounded_broadcast
-from tripledger.sources.tables import TRIP_SCHEMA, conform_trips
+from tripledger.sources.tables import TRIP_SCHEMA, conform_landed_trips, read_layouts
 
 # Characters Spark escapes as %XX in partition folder names.
 _PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
@@ -45,12 +45,21 @@ def read_landing_folder(
     their file in the trip table.
     """
     rows = spark.read.option("pathGlobFilter", file_pattern).parquet(landing_dir)
+    return _with_delivery(rows), _landed_files(spark, landing_dir, file_pattern)
+
+
+def _with_delivery(rows: DataFrame) -> DataFrame:
+    """Rows with ``source_file`` and ``loaded_at``, from the files' metadata where not stored."""
     names = {c.lower() for c in rows.columns}
     if "source_file" not in names:
         rows = rows.withColumn("source_file", F.col("_metadata.file_name"))
     if "loaded_at" not in names:
         rows = rows.withColumn("loaded_at", F.col("_metadata.file_modification_time"))
-    listing = (
+    return rows
+
+
+def _landed_files(spark: SparkSession, landing_dir: str, file_pattern: str) -> DataFrame:
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", file_pattern)
         .load(landing_dir)
@@ -59,29 +68,24 @@ def read_landing_folder(
             F.col("modificationTime").alias("loaded_at"),
         )
     )
-    return rows, listing
 
 
 def read_landing_generations(
     spark: SparkSession, landing_dir: str, file_patterns: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Rows (in the trips layout) and deliveries of a landing folder holding
-    several file generations, one file-name pattern per generation.
+    several file generations, chosen by file-name patterns.
 
-    Each generation is read with its own stored schema and converted on its
-    own, because one Parquet read cannot combine, say, BIGINT and DOUBLE
-    versions of a column.
+    Files are grouped by stored schema and each group is converted on its own.
+    Fails if a file lacks a column that the reports read.
     """
-    rows, listings = [], []
-    for pattern in file_patterns:
-        generation, listing = read_landing_folder(spark, landing_dir, pattern)
-        rows.append(conform_trips(generation))
-        listings.append(listing)
-    combined, delivered = rows[0], listings[0]
-    for more_rows, more_listing in zip(rows[1:], listings[1:]):
-        combined = combined.unionByName(more_rows)
-        delivered = delivered.unionByName(more_listing)
-    return combined, delivered
+    rows = [
+        conform_landed_trips(_with_delivery(layout), landing_dir)
+        for pattern in file_patterns
+        for layout in read_layouts(spark, landing_dir, pattern)
+    ]
+    listings = [_landed_files(spark, landing_dir, pattern) for pattern in file_patterns]
+    return reduce(DataFrame.unionByName, rows), reduce(DataFrame.unionByName, listings)
 
 
 # Stored beside the trips columns: the landed file that a row came from, where it is known.

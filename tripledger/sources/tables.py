@@ -9,6 +9,11 @@ header and no type inference, so every column is text.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,28 +174,59 @@ def conform_trips(
     return df.select(*out)
 
 
+def read_layouts(spark: SparkSession, path: str, file_pattern: str = "*") -> list[DataFrame]:
+    """A Parquet file or folder as one DataFrame per stored schema.
+
+    One Parquet read cannot combine, say, BIGINT and DOUBLE versions of a
+    column, and fills a column that one file lacks with NULL.  So the footers
+    are compared first: one for each file, or one for all part files of the same
+    Spark write, which share their schema.
+    """
+    reader = spark.read.option("pathGlobFilter", file_pattern)
+    whole = reader.parquet(path)
+    writes: dict[str, list[str]] = {}
+    for url in whole.inputFiles():
+        file = re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(url))
+        part = re.search(r"/part-\d+-([0-9a-f-]{36})[^/]*$", file)
+        writes.setdefault(part[1] if part else file, []).append(file)
+    if len(writes) < 2:
+        return [whole]
+
+    def read(files: list[str]) -> DataFrame:
+        return spark.read.option("basePath", path).parquet(*files)
+
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda files: read(files[:1]).schema, writes.values()))
+    layouts: dict[str, list[str]] = {}
+    for schema, files in zip(schemas, writes.values()):
+        layouts.setdefault(schema.json(), []).extend(files)
+    return [whole] if len(layouts) == 1 else [read(files) for files in layouts.values()]
+
+
+def conform_landed_trips(df: DataFrame, label: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
+    """``conform_trips`` for landed files: fails, before reading data, if a report column is missing."""
+    missing = [
+        name for _, name, _, _, status in schema_check_rows(df.schema, schema, label)
+        if status == "missing" and name in REPORT_COLUMNS
+    ]
+    if missing:
+        files = df.inputFiles()
+        raise ValueError(f"{label}: missing columns {missing} in {files[0] if files else label} ({len(files)} files)")
+    return conform_trips(df, label, schema)
+
+
 def load_trip_files(
     spark: SparkSession, paths: list[str], schema: T.StructType = TRIP_SCHEMA
 ) -> DataFrame:
     """Read every generation of trip files into one table in ``schema``.
 
-    Each path (a file or a folder of files sharing one stored layout) is read
-    with its own footer schema, checked against the requested schema, converted
-    and then combined by name.  Fails before reading data if a column the
-    reports need is missing.
+    Each path is a file or a folder of files, whose stored schemas may differ.
+    Every schema is checked against the requested one, its files are converted
+    and all are combined by name.  Fails before reading data if a column the
+    reports need is missing from any file.
     """
-    parts = []
-    for path in paths:
-        df = scan_parquet(spark, path)
-        problems = [r for r in schema_check_rows(df.schema, schema, path) if r[4] == "missing"
-                    and r[1] in REPORT_COLUMNS]
-        if problems:
-            raise ValueError(f"{path}: missing columns {[r[1] for r in problems]}")
-        parts.append(conform_trips(df, path, schema))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    parts = [conform_landed_trips(df, path, schema) for path in paths for df in read_layouts(spark, path)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _type_name(dt: T.DataType | None) -> str | None:
