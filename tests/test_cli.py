@@ -4,6 +4,9 @@ import os
 import subprocess
 import sys
 
+from pyspark.sql import functions as F
+
+from tripledger.sources.tables import conform_trips
 
 CLI = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tripledger", "cli.py")
 
@@ -35,10 +38,13 @@ def test_ingest_command_loads_two_generations(spark, scratch):
 
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    for name, df in (
-        ("trips_2025-01_000.parquet", spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count bigint")),
-        ("trips_legacy_2023-01_000.parquet", spark.createDataFrame([(7, 3.0)], "trip_id bigint, passenger_count double")),
+    # made-up trips with all columns of a monthly file
+    for name, trip, stored in (
+        ("trips_2025-01_000.parquet", (1, 2), "bigint"),
+        ("trips_legacy_2023-01_000.parquet", (7, 3), "double"),
     ):
+        df = conform_trips(spark.createDataFrame([trip], "trip_id bigint, passenger_count bigint"))
+        df = df.drop("source_file", "loaded_at").withColumn("passenger_count", F.col("passenger_count").cast(stored))
         tmp = os.path.join(scratch, "tmp-" + name)
         df.coalesce(1).write.parquet(tmp)
         shutil.copy(glob.glob(tmp + "/part-*.parquet")[0], os.path.join(landing, name))
