@@ -124,6 +124,17 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert gone or rows[i].text == text
 
 
+def test_passages_with_equal_hashes_stay(spark):
+    """Two made-up words whose polynomial hashes agree modulo 2**64 are still different words."""
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join(letters[s] for s in signs) for letters in ("ab", "ba"))
+    around = [f"w{i}" for i in range(12)]
+    texts = [" ".join([*around[:6], word, *around[6:]]) for word in (one, other, other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("", 13)}
+
+
 def test_packing_places_every_id_once(docs, texts):
     whole = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), window=256).collect()

@@ -6,8 +6,11 @@ from.  Edges are dealt out by their minimizer, the smallest hash among the
 short word groups inside the window, so a run of neighbouring edges travels as
 one piece and equal edges always meet.  Where edges of a document repeat those
 of an earlier one, they are compacted into nonbranching paths: stretches in
-which the positions in both documents advance in step.  Joining a document's
-paths with its text gives the words to cut.
+which the positions in both documents advance in step.  Edges are known by
+64-bit hashes, so the words of every path are compared with those at its source
+before anything is cut.  Should any differ, all edges are hashed anew with a
+keyed digest of each word.  Joining a document's paths with its text gives the
+words to cut.
 
 Within a run of documents only the first source of an edge is sent on, so a
 passage shared by very many documents reaches the shuffle once per run.
@@ -17,13 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.word_hashes import mix, read_words
+from tripledger.llm.staging import stage
+from tripledger.llm.word_hashes import SPACE, Words, mix, read_words
 
 #: Words of the groups among which a window's minimizer is chosen.
 MINIMIZER_WORDS = 4
@@ -33,7 +39,7 @@ SLOTS_PER_PARTITION = 2
 RUN_BYTES = 12 << 20
 
 _PATH = [("doc", "<i8"), ("start", "<i8"), ("edges", "<i8"), ("source", "<i8"), ("source_start", "<i8")]
-_PIECES = "slot int, anchors binary, docs binary, starts binary, edges binary, rest binary, paths binary"
+_PIECES = "slot int, docs binary, starts binary, edges binary, keys binary, paths binary"
 
 
 def remove_repeated_passages(
@@ -54,7 +60,10 @@ def remove_repeated_passages(
     """
     if window < MINIMIZER_WORDS:
         raise ValueError(f"window must have at least {MINIMIZER_WORDS} words")
-    paths = repeated_paths(docs, id_column, text_column, window)
+    for key in count():
+        paths = stage(repeated_paths(docs, id_column, text_column, window, key), "repeated-paths")
+        if _same_words(docs, paths, id_column, text_column, window):
+            break
     cuts = paths.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("cuts"))
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
     joined = docs.select(
@@ -67,9 +76,12 @@ def remove_repeated_passages(
     return done.select(*kept, *(F.col(value).alias(name) for name, value in new.items()))
 
 
-def repeated_paths(docs: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
+def repeated_paths(docs: DataFrame, id_column: str, text_column: str, window: int, key: int = 0) -> DataFrame:
     """Maximal stretches of repeated edges found in each shuffle bucket.
 
+    Edges count as equal when their hashes are.  A ``key`` other than 0 takes
+    slower word hashes, different for each key.
+
     One row says that ``edges`` consecutive windows of ``doc_id`` from word
     ``start`` on are those of ``source_id`` from word ``source_start`` on.
     """
@@ -77,7 +89,7 @@ def repeated_paths(docs: DataFrame, id_column: str, text_column: str, window: in
     pieces = (
         docs.where(F.col(id_column).isNotNull())
         .select(F.col(id_column).cast("long"), F.col(text_column))
-        .mapInArrow(partial(_pieces, window=window, slots=slots), _PIECES)
+        .mapInArrow(partial(_pieces, window=window, slots=slots, key=key), _PIECES)
     )
     return (
         pieces.repartition("slot").sortWithinPartitions("slot")
@@ -85,6 +97,54 @@ def repeated_paths(docs: DataFrame, id_column: str, text_column: str, window: in
     )
 
 
+def _same_words(docs: DataFrame, paths: DataFrame, id_column: str, text_column: str, window: int) -> bool:
+    """Whether every path has the same words in its document as at its source.
+
+    Each end adds a digest of the source's coordinates and of its own words to
+    a sum, with opposite signs, so no text travels to the other end.  An edge
+    whose true source is hidden behind another one with the same hash shows
+    here too, as a path whose words differ.  Paths of ids that several rows
+    share are not compared, as it is open which row they come from.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    shared = stage(texts.groupBy("id").count().where("count > 1").select("id"), "shared-ids")
+    for end in ("doc_id", "source_id"):
+        paths = paths.join(shared, F.col(end) == F.col("id"), "left_anti")
+    source = ["source_id", "source_start", "edges"]
+    one = F.lit(1).cast("long")
+    ends = paths.select(F.col("doc_id").alias("id"), "start", *source, one.alias("times")).unionByName(
+        paths.groupBy(source).agg((-F.count("*")).alias("times"))
+        .select(F.col("source_id").alias("id"), F.col("source_start").alias("start"), *source, "times")
+    )
+    spans = stage(ends.groupBy("id").agg(F.collect_list(F.struct("start", *source, "times")).alias("spans")), "path-ends")
+    sums = texts.join(spans, "id").select("text", "spans").mapInArrow(partial(_digests, window=window), "low long, high long")
+    return all((total or 0) % (1 << 32) == 0 for total in sums.agg(F.sum("low"), F.sum("high")).first())
+
+
+def _digests(batches, window: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans, low, high = batch.column(1), 0, 0
+        opens = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(spans).to_numpy())])
+        flat = spans.flatten()
+        starts, ids, places, edges, times = (flat.field(i).to_numpy() for i in range(5))
+        for row, words in read_words(batch.column(0)):
+            # All words in a row, each followed by one space.
+            at = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
+            plain, letters = np.full(at[-1], ord(" "), np.uint8), np.ones(at[-1], bool)
+            letters[at[1:] - 1] = False
+            plain[letters] = words.data[~SPACE[words.data]]
+            own = slice(opens[row], opens[row + words.texts])
+            first = starts[own] + np.repeat(words.first[:-1], np.diff(opens[row : row + words.texts + 1]))
+            bounds = zip(at[first].tolist(), at[first + edges[own] + window - 1].tolist(), strict=True)
+            salts = np.stack([ids[own], places[own]], axis=1).astype("<i8")
+            view = memoryview(plain)
+            for (a, b), salt, n in zip(bounds, salts, times[own].tolist(), strict=True):
+                digest = blake2b(view[a:b], digest_size=8, salt=salt.tobytes()).digest()
+                low, high = low + n * int.from_bytes(digest[:4]), high + n * int.from_bytes(digest[4:])
+        halves = [pa.array([half % (1 << 32)], pa.int64()) for half in (low, high)]
+        yield pa.RecordBatch.from_arrays(halves, ["low", "high"])
+
+
 def _repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mask of the edges that a smaller document holds too, and their paths.
 
@@ -116,60 +176,72 @@ def _repeats(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np
     return mask, paths
 
 
-def _edges(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
+def _keyed_hashes(words: Words, key: int) -> np.ndarray:
+    data, secret = words.data.tobytes(), key.to_bytes(8)
+    spans = zip(words.starts.tolist(), words.ends.tolist(), strict=True)
+    return np.frombuffer(b"".join(blake2b(data[a:b], digest_size=8, key=secret).digest() for a, b in spans), np.uint64)
+
+
+def _edges(batch: pa.RecordBatch, window: int, key: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per run of texts: document, word position, hash and minimizer of every window."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
-    span = window - MINIMIZER_WORDS + 1
     for row, words in read_words(batch.column(1), chunk_bytes=RUN_BYTES):
-        at, keys = words.windows(window)
-        if not len(at):
-            continue
-        spot, groups = words.windows(MINIMIZER_WORDS)
-        least = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
-        least[spot] = groups
-        reach = 1
-        while 2 * reach <= span:
-            least[:-reach] = np.minimum(least[:-reach], least[reach:])
-            reach *= 2
-        least = np.minimum(least[at], least[at + span - reach])
-        text = np.searchsorted(words.first, at, side="right") - 1
-        yield ids[row + text], at - words.first[text], keys, least
-
-
-def _pieces(batches, window: int, slots: int) -> Iterator[pa.RecordBatch]:
-    for docs, starts, keys, least in (run for batch in batches for run in _edges(batch, window)):
+        if key:
+            words.hashes = _keyed_hashes(words, key)
+        # The words are let go before the edges are used, as both take much memory.
+        run = [_run_edges(words, ids[row : row + words.texts], window)]
+        del words
+        if len(run[0][0]):
+            yield run.pop()
+
+
+def _run_edges(words: Words, ids: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    span = window - MINIMIZER_WORDS + 1
+    at, keys = words.windows(window)
+    spot, groups = words.windows(MINIMIZER_WORDS)
+    least = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
+    least[spot] = groups
+    reach = 1
+    while 2 * reach <= span:
+        least[:-reach] = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[at], least[at + span - reach])
+    text = np.searchsorted(words.first, at, side="right") - 1
+    return ids[text], at - words.first[text], keys, least
+
+
+def _pieces(batches, window: int, slots: int, key: int) -> Iterator[pa.RecordBatch]:
+    for docs, starts, keys, least in chain.from_iterable(_edges(batch, window, key) for batch in batches):
         mask, paths = _repeats(keys, docs, starts)
         docs, starts, keys, least = (x[~mask] for x in (docs, starts, keys, least))
         new = np.concatenate([[True], (least[1:] != least[:-1]) | (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)])
         heads = np.flatnonzero(new)
         sizes = np.diff(np.append(heads, len(keys)))
-        anchors = mix(least[heads])
-        slot = ((anchors >> np.uint64(32)) % np.uint64(slots)).astype(np.int32)
+        slot = ((mix(least[heads]) >> np.uint64(32)) % np.uint64(slots)).astype(np.int32)
         order = np.argsort(slot, kind="stable")
         by_slot = np.repeat(slot, sizes)
-        rest = (keys >> np.uint64(32)).astype("<u4")[np.argsort(by_slot, kind="stable")]
-        columns = [x[order] for x in (anchors.astype("<u4"), docs[heads].astype("<i8"), starts[heads].astype("<i8"), sizes.astype("<u4"))]
+        keys = keys.astype("<u8")[np.argsort(by_slot, kind="stable")]
+        columns = [x[order] for x in (docs[heads].astype("<i8"), starts[heads].astype("<i8"), sizes.astype("<u4"))]
         used, opens = np.unique(slot[order], return_index=True)
         ends = np.append(opens[1:], len(order))
         edge_ends = np.cumsum(np.bincount(by_slot, minlength=slots))[used]
         edge_opens = np.concatenate([[0], edge_ends[:-1]])
         blobs = [pa.array([x[i:j].tobytes() for i, j in zip(opens, ends, strict=True)], pa.binary()) for x in columns]
-        blobs.append(pa.array([rest[i:j].tobytes() for i, j in zip(edge_opens, edge_ends, strict=True)], pa.binary()))
+        blobs.append(pa.array([keys[i:j].tobytes() for i, j in zip(edge_opens, edge_ends, strict=True)], pa.binary()))
         names = [x.split()[0] for x in _PIECES.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *blobs, pa.nulls(len(used), pa.binary())], names)
         if len(paths):
-            known = [pa.array([int(docs[0]) % slots], pa.int32()), *[pa.nulls(1, pa.binary())] * 5, pa.array([paths.tobytes()], pa.binary())]
+            known = [pa.array([int(docs[0]) % slots], pa.int32()), *[pa.nulls(1, pa.binary())] * 4, pa.array([paths.tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(known, names)
 
 
 def _compact(batches) -> Iterator[pa.RecordBatch]:
     def meet(rows: list[tuple]) -> np.ndarray:
-        anchors, docs, starts, sizes, rest = (
+        docs, starts, sizes, keys = (
             np.concatenate([np.frombuffer(row[i].as_buffer(), kind) for row in rows])
-            for i, kind in enumerate(("<u4", "<i8", "<i8", "<u4", "<u4"))
+            for i, kind in enumerate(("<i8", "<i8", "<u4", "<u8"))
         )
-        inside = np.arange(len(rest)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keys = np.repeat(anchors.astype(np.uint64) << np.uint64(32), sizes) | rest
+        inside = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return _repeats(keys, np.repeat(docs, sizes), np.repeat(starts, sizes) + inside)[1]
 
     def rows_of(paths: np.ndarray) -> pa.RecordBatch:

@@ -22,8 +22,8 @@ CHUNK_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -128,7 +128,7 @@ def read_words(
 
 
 def _find_words(data: np.ndarray, offsets: np.ndarray, lower_ascii: bool) -> Words:
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     if len(data):
         opens[1:] &= ~inside[:-1]
