@@ -201,6 +201,23 @@ def test_embedding_groups_match_brute_force(vectors):
     assert {tuple(r) for r in found} == {(i, links.get(i, 0), low[i], low[i] == i) for i, _ in rows}
 
 
+def test_embedding_groups_linked_beyond_full_lists(spark):
+    """Two tight groups, cosine 0.99 inside and 0.96 across: all 24 vectors link with each other."""
+    x = np.zeros((24, 26))
+    x[:, 0] = np.sqrt(0.99)
+    x[12:, :2] = np.sqrt(0.99) * np.array([0.96 / 0.99, np.sqrt(1 - (0.96 / 0.99) ** 2)])
+    x[np.arange(24), np.arange(24) + 2] = 0.1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.embedding_groups(df).collect()
+    assert {tuple(r) for r in found} == {(i, 23, 0, i == 0) for i in range(24)}
+
+
+def test_embedding_groups_go_on_while_links_are_missing(vectors, monkeypatch):
+    wanted = set(map(tuple, embedding_dedup.embedding_groups(vectors[2]).collect()))
+    monkeypatch.setattr(embedding_dedup, "_orders_needed", lambda count, threshold: 0)
+    assert set(map(tuple, embedding_dedup.embedding_groups(vectors[2]).collect())) == wanted
+
+
 def test_nearest_vectors_recall_and_scores(vectors):
     n, rows, df = vectors
     x = np.array([v for _, v in rows[:n]])

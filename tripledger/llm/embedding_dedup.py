@@ -3,10 +3,11 @@
 A neighbour graph starts from several orders of the vectors by random
 hyperplane signs, in which close vectors tend to stand near each other.  Joins
 over neighbours of neighbours refine the lists that are not yet full of links.
-A full list may hide more links, so it is enlarged to all vectors that links
-can reach, compared block by block.  At the end the links of a fixed number of
-vectors are counted against all others; if the graph missed any, it gets more
-orders and goes again.
+A full list may hide more links.  So each stretch of an order also gives enough
+links to connect all that are linked in it, however full their lists, and the
+links of each connected group are then counted block by block.  At the end a
+fixed number of vectors is compared with all others; as long as that finds
+links between groups, they and more orders join the graph and it goes again.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ ROUNDS = 3
 #: Vectors of a group compared at once when lists are enlarged.
 BLOCK = 1024
 AUDITED = 512
-PASSES = 3
 
 
 def embedding_groups(
@@ -54,15 +54,22 @@ def embedding_groups(
     copies = stage(vectors.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")), "vector-nodes")
     members = vectors.join(copies, "vector").select("id", "node", "weight")
     count = copies.count()
-    graph, orders = None, range(_orders_needed(count, threshold))
-    for _ in range(PASSES):
-        found = _neighbours_in_orders(copies, orders, threshold)
-        graph = found if graph is None else graph.unionByName(found)
+    graph = bridges = None
+    orders = range(_orders_needed(count, threshold))
+    while True:
+        found = stage(_neighbours_in_orders(copies, orders, threshold), "order-neighbours")
+        near, new = found.drop("bridge"), found.where("bridge").select("a", "b")
+        graph = near if graph is None else graph.unionByName(near)
+        bridges = new if bridges is None else bridges.unionByName(new)
         graph = _descend(stage(_best(graph), "neighbours"), copies, threshold)
-        groups = connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b"))
+        groups = connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b").unionByName(bridges))
         links = stage(_enlarge(copies, groups, threshold), "vector-links")
-        if not count or _audit(copies, links, threshold) == 0:
+        if not count:
             break
+        missing = stage(_links_between_groups(copies, links, threshold, orders.stop), "missing-links")
+        if missing.isEmpty():
+            break
+        bridges = bridges.unionByName(missing)
         orders = range(orders.stop, 2 * orders.stop)
     placed = members.join(links.select(F.col("id").alias("node"), "links", "component"), "node")
     placed = placed.select(
@@ -88,7 +95,10 @@ def _orders_needed(count: int, threshold: float) -> int:
 
 
 def _neighbours_in_orders(nodes: DataFrame, orders: range, threshold: float) -> DataFrame:
-    """(a, b, cosine): for each vector, close ones that stand near it in some order."""
+    """(a, b, cosine, bridge): for each vector, close ones that stand near it in some order.
+
+    Rows marked ``bridge`` are links that connect all linked vectors of a stretch.
+    """
 
     def place(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,19 +132,40 @@ def _neighbours_in_orders(nodes: DataFrame, orders: range, threshold: float) ->
             return
         cosine = x @ x.T
         np.fill_diagonal(cosine, -2)
+        ends = _spanning_links(cosine >= threshold)
+        spans = cosine[ends]
         if len(ids) > LIST_LENGTH:
             cosine[cosine < np.partition(cosine, -LIST_LENGTH, axis=1)[:, -LIST_LENGTH, None]] = -2
         # Twice the threshold's angle: what lies further off cannot be a neighbour's neighbour.
         i, j = np.nonzero(cosine >= 2 * threshold**2 - 1)
-        yield pa.RecordBatch.from_arrays([ids[i], ids[j], cosine[i, j].astype(np.float64)], ["a", "b", "cosine"])
+        for i, j, values, bridge in ((i, j, cosine[i, j], False), (*ends, spans, True)):
+            columns = [ids[i], ids[j], values.astype(np.float64), pa.array(np.full(len(i), bridge))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "cosine", "bridge"])
 
     return (
         nodes.select("node", "vector").mapInArrow(place, "order int, code long, node long, x binary")
         .repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node")
-        .mapInArrow(compare, "a long, b long, cosine double")
+        .mapInArrow(compare, "a long, b long, cosine double, bridge boolean")
     )
 
 
+def _spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of links that connect whatever the symmetric matrix connects, fewer than it has rows."""
+    waiting = linked.any(axis=1)
+    low, high = [], []
+    for start in np.flatnonzero(waiting):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(linked[i] & waiting)
+            waiting[new] = False
+            low += [i] * len(new)
+            high += new.tolist()
+            reached += new.tolist()
+    return np.array(low, np.int64), np.array(high, np.int64)
+
+
 def _best(graph: DataFrame) -> DataFrame:
     """Each vector's list: its nearest LIST_LENGTH neighbours."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
@@ -226,20 +257,21 @@ def _enlarge(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame
     )
 
 
-def _audit(nodes: DataFrame, links: DataFrame, threshold: float) -> int:
-    """Links of AUDITED vectors, drawn by a hash of their id, that the graph lacks."""
-    drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "vector").toArrow()
-    ids = drawn["node"].to_numpy()
+def _links_between_groups(nodes: DataFrame, links: DataFrame, threshold: float, draw: int) -> DataFrame:
+    """(a, b): links of AUDITED vectors, drawn by a hash of ``draw`` and their id, to vectors of other groups."""
+    groups = links.select(F.col("id").alias("node"), "component")
+    drawn = nodes.orderBy(F.xxhash64("node", F.lit(draw)), "node").limit(AUDITED)
+    drawn = drawn.join(groups, "node").select("node", "vector", "component").toArrow()
+    ids, own = drawn["node"].to_numpy(), drawn["component"].to_numpy()
     shared = nodes.sparkSession.sparkContext.broadcast(unit_rows(to_matrix(drawn["vector"].combine_chunks())))
 
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
+    def search(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            component = batch.column(2).to_numpy()
             near = unit_rows(to_matrix(batch.column(1))) @ shared.value.T >= threshold
-            near &= batch.column(0).to_numpy()[:, None] != ids
-            total += batch.column(2).to_numpy() @ near
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "true_links"])
+            i, j = np.nonzero(near & (component[:, None] != own))
+            # One link to each other group is enough to join it.
+            _, first = np.unique(np.stack([component[i], j]), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[j[first]]), batch.column(0).take(pa.array(i[first]))], ["a", "b"])
 
-    true = nodes.select("node", "vector", "weight").mapInArrow(count, "id long, true_links long")
-    true = true.groupBy("id").agg(F.sum("true_links").alias("true_links"))
-    return true.join(links, "id").agg(F.sum(F.col("true_links") - F.col("links"))).first()[0] or 0
+    return nodes.join(groups, "node").select("node", "vector", "component").mapInArrow(search, "a long, b long")
