@@ -233,6 +233,16 @@ def test_nearest_vectors_recall_and_scores(vectors):
     assert hits / (5 * n / 10) > 0.95 and {r.query_id for r in found} == set(range(0, n, 10))
 
 
+def test_nearest_of_many_equal_vectors_have_the_smallest_ids(spark):
+    x = np.random.default_rng(4).standard_normal((3000, 8))
+    x[500:] = x[500]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    # The query's own vector is the longest, so its copies score highest.
+    df = df.withColumn("embedding", F.when(F.col("vec_id") >= 500, F.transform("embedding", lambda v: v * 10)).otherwise(F.col("embedding")))
+    found = hnsw.nearest_vectors(df, F.col("vec_id") == 510, k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in range(500, 521) if i != 510]
+
+
 def test_main_text_of_pages(spark):
     article = "<article><h1>Title &amp; more</h1><p>First&nbsp; line<br>goes on<p>Second <a href='x>y'>link</a></article>"
     page = (

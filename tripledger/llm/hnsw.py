@@ -3,7 +3,8 @@
 Each shard of the vectors gets a hierarchical navigable small-world graph held
 as flat neighbour arrays.  Vectors are padded with one component so that all
 have the same length; then the largest inner product with a query is also the
-smallest angle, and one graph serves both.  Every query visits every shard,
+smallest angle, and one graph serves both.  Equal vectors are one node of the
+graph, which stands for the smallest of their ids.  Every query visits every shard,
 and the shards' answers, with exact scores, are merged.
 
 Building and searching handle many vectors at once: all walk the graph in step
@@ -117,10 +118,22 @@ class SmallWorld:
                 start = np.where(start >= 0, place[rows[start]], -1)
         return start, score
 
-    def search(self, queries: np.ndarray, width: int) -> np.ndarray:
-        """Rows of the matrix near each query, nearest first, -1 where there are fewer."""
-        found, _ = self._walk(np.ascontiguousarray(queries, np.float32), width)
-        return np.where(found >= 0, self.levels[-1][0][found], -1)
+    def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the matrix near each query, nearest first, -1 where there are fewer, and their cosines."""
+        found, score = self._walk(np.ascontiguousarray(queries, np.float32), width)
+        return np.where(found >= 0, self.levels[-1][0][found], -1), score
+
+
+def _distinct_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First row of each distinct vector; all rows ordered by vector, then place; and each vector's number of rows."""
+    # Adding zero turns -0.0 into 0.0, so equal vectors have equal bytes.
+    whole = np.ascontiguousarray(x + 0.0).view(np.dtype((np.void, x.shape[1] * x.itemsize))).ravel()
+    _, first, group = np.unique(whole, return_index=True, return_inverse=True)
+    by_place = np.argsort(first)
+    number = np.empty(len(first), np.int64)
+    number[by_place] = np.arange(len(first))
+    group = number[group]
+    return first[by_place], np.argsort(group, kind="stable"), np.bincount(group)
 
 
 def _search_level(x, rows, near, queries, start, width) -> tuple[np.ndarray, np.ndarray]:
@@ -198,19 +211,30 @@ def nearest_vectors(
                     continue
                 if graph is None:
                     own_ids, own = (np.concatenate(c) for c in zip(*parts, strict=True))
+                    first, order, copies = _distinct_rows(own)
+                    own, own_ids = own[first], own_ids[order]
                     scaled = own / longest
                     rest = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1, keepdims=True)))
                     graph = SmallWorld(np.concatenate([scaled, rest], axis=1))
                 for s in range(0, len(ids), _TOGETHER):
-                    yield answer(graph, own_ids, own, ids[s : s + _TOGETHER], x[s : s + _TOGETHER])
+                    yield answer(graph, own_ids, copies, own, ids[s : s + _TOGETHER], x[s : s + _TOGETHER])
 
-    def answer(graph, own_ids, own, ids, x) -> pa.RecordBatch:
+    def answer(graph, own_ids, copies, own, ids, x) -> pa.RecordBatch:
         length = np.linalg.norm(x, axis=1, keepdims=True)
-        found = graph.search(np.concatenate([x / length, np.zeros((len(x), 1))], axis=1), max(width, k + 1))[:, : k + 1]
-        q, place = np.nonzero((found >= 0) & (own_ids[found] != ids[:, None]))
+        found, near = graph.search(np.concatenate([x / length, np.zeros((len(x), 1))], axis=1), max(width, k + 1))
+        # Single precision may swap the last ones, so all about as near as the last go on to the exact score.
+        q, place = np.nonzero((found >= 0) & (near >= near[:, k, None] - 1e-5))
         rows = found[q, place]
         score = np.einsum("ij,ij->i", x[q], own[rows])
-        return pa.RecordBatch.from_arrays([ids[q], own_ids[rows], score], ["query_id", "vec_id", "score"])
+        taken = np.minimum(copies[rows], k + 1)
+        inside = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+        others = own_ids[np.repeat((np.cumsum(copies) - copies)[rows], taken) + inside]
+        q, score = np.repeat(q, taken), np.repeat(score, taken)
+        other = others != ids[q]
+        q, score, others = q[other], score[other], others[other]
+        order = np.lexsort((others, -score, q))
+        order = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) < k]
+        return pa.RecordBatch.from_arrays([ids[q[order]], others[order], score[order]], ["query_id", "vec_id", "score"])
 
     found = (
         members.unionByName(queries).repartition("shard").sortWithinPartitions("shard", "kind", "id")
