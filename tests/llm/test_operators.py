@@ -158,6 +158,16 @@ def test_packing_follows_target_shares(spark):
     assert abs(dict(map(tuple, early))["a"] / 20_000 - 0.75) < 0.05
 
 
+def test_packing_mixes_many_sources_in_every_window(spark):
+    """One of 20 sources has a third of all tokens, and about a third of each window."""
+    rows = [(i, "word " * 299, "big" if i % 3 == 0 else f"s{i % 19}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), window=2048)
+    big = F.sum(F.when(F.col("source") == "big", F.col("length")).otherwise(0))
+    windows = pieces.groupBy("sequence_id").agg(F.sum("length").alias("size"), big.alias("big")).where("size = 2048").collect()
+    assert len(windows) > 50 and all(0.15 < r.big / 2048 < 0.5 for r in windows)
+
+
 @pytest.mark.parametrize("chunk,overlap", [(1 << 18, 1 << 10), (200, 16), (40, 4)])
 def test_token_counts_match_the_tokenizer(docs, texts, chunk, overlap):
     whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))

@@ -1,11 +1,12 @@
 """Pack tokenised documents into fixed-length training windows, mixed by source.
 
-Documents queue by source, and deficit round-robin serves the queues: every
-round credits each queue with its target share of tokens, a queue with enough
-credit sends that many tokens, and what it could not send, or sent too much,
-carries over to the next window.  Work is split into lanes of a bounded number
-of tokens; each lane starts with the deficits that the lanes before it leave,
-taken from a grouped sum of tokens, so shares hold over the whole corpus.
+Documents queue by source, and deficit round-robin serves the queues, one round
+for each window: every queue is credited with its target share of the window,
+and the queue with the most credit sends first, until the window is full.  What
+a queue could not send, or sent too much, carries over to the next window.
+Work is split into lanes of a bounded number of tokens.  Unless told otherwise,
+a lane mixes by its own tokens of each source, so no source is left over for
+its last windows, and over all lanes the shares are those of the corpus.
 Documents are cut wherever a window ends, so only a lane's last window is short.
 """
 
@@ -24,7 +25,7 @@ from tripledger.llm.word_tokens import encode_column, load_word_tokenizer
 
 #: Tokens that one task packs at a time.
 LANE_TOKENS = 4_000_000
-#: A queue sends no fewer tokens than this at a time, unless its document ends.
+#: A queue sends no fewer tokens than this at a time, unless its document or the window ends.
 LEAST_TURN = 256
 
 _PIECES = (
@@ -70,70 +71,63 @@ def pack_documents(
     total = encoded.agg(F.sum("n")).first()[0] or 0
     lanes = max(1, -(-total // LANE_TOKENS))
     encoded = encoded.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
-    credit = _deficits(encoded, total, shares or {})
-    rows = encoded.withColumns({"share": F.lit(None).cast("double"), "deficit": F.lit(None).cast("double")})
-    rows = rows.unionByName(credit.withColumns({"doc_id": F.lit(None).cast("long"), "n": F.lit(None).cast("long"), "ids": F.lit(None).cast("binary")}))
+    targets = _target_shares(encoded, shares or {})
+    rows = encoded.withColumn("share", F.lit(None).cast("double"))
+    rows = rows.unionByName(targets.withColumns({"doc_id": F.lit(None).cast("long"), "n": F.lit(None).cast("long"), "ids": F.lit(None).cast("binary")}))
     return (
-        rows.select("lane", "source", "share", "deficit", "doc_id", "n", "ids")
+        rows.select("lane", "source", "share", "doc_id", "n", "ids")
         .repartition("lane")
         .sortWithinPartitions("lane", F.col("ids").isNotNull(), F.xxhash64("doc_id", F.lit(1)), "doc_id")
         .mapInArrow(lambda batches: _pack(batches, window), _PIECES)
     )
 
 
-def _deficits(encoded: DataFrame, total: int, shares: dict[str, float]) -> DataFrame:
-    """Per lane and source: its target share, and the tokens it is owed from earlier lanes."""
-    spark = encoded.sparkSession
+def _target_shares(encoded: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Target share of each source in each lane."""
     sums = encoded.groupBy("lane", "source").agg(F.sum("n").alias("n"))
-    by_source = sums.groupBy("source").agg((F.sum("n") / F.lit(max(total, 1))).alias("own"))
-    wanted = spark.createDataFrame([*shares.items()], "name string, wanted double")
-    by_source = by_source.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left").select(
-        F.col("source").alias("name"), F.coalesce("wanted", "own").alias("share")
-    )
-    before = Window.orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    by_lane = sums.groupBy("lane").agg(F.sum("n").alias("n")).select("lane", F.sum("n").over(before).alias("all"))
-    cells = sums.join(by_lane, "lane")
-    cells = cells.join(by_source, F.col("source").eqNullSafe(F.col("name")))
-    sent = F.sum("n").over(Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1))
-    owed = F.col("share") * F.coalesce("all", F.lit(0)) - F.coalesce(sent, F.lit(0))
-    return cells.select("lane", "source", "share", owed.alias("deficit"))
+    own = F.col("n") / F.sum("n").over(Window.partitionBy("lane"))
+    wanted = encoded.sparkSession.createDataFrame([*shares.items()], "name string, wanted double")
+    targets = sums.withColumn("own", own).join(wanted, F.col("source").eqNullSafe(F.col("name")), "left")
+    return targets.select("lane", "source", F.coalesce("wanted", "own").alias("share"))
 
 
 def _pack(batches, window: int) -> Iterator[pa.RecordBatch]:
     lane, queues = None, {}
     for batch in batches:
-        for here, source, share, deficit, doc, n, ids in zip(*batch.columns, strict=True):
+        for here, source, share, doc, n, ids in zip(*batch.columns, strict=True):
             if here.as_py() != lane:
                 yield from _windows(lane, queues, window)
                 lane, queues = here.as_py(), {}
             if not ids.is_valid:
-                queues[source.as_py()] = [share.as_py(), deficit.as_py(), deque()]
+                queues[source.as_py()] = (share.as_py(), deque())
             else:
                 kind = "<u2" if len(ids.as_buffer()) == 2 * n.as_py() else "<u4"
-                queues[source.as_py()][2].append((doc.as_py(), np.frombuffer(ids.as_py(), kind)))
+                queues[source.as_py()][1].append((doc.as_py(), np.frombuffer(ids.as_py(), kind)))
     yield from _windows(lane, queues, window)
 
 
-def _turns(queues: dict) -> Iterator[tuple]:
+def _turns(queues: dict, window: int) -> Iterator[tuple]:
     """Deficit round-robin: (source, document, ids, from, to) in the order they are sent."""
-    active = {source: [*state, 0] for source, state in queues.items() if state[2]}
+    active = {source: [0.0, share, queue, 0] for source, (share, queue) in queues.items() if queue}
     while active:
-        credit = LEAST_TURN * len(active) / (sum(state[0] for state in active.values()) or 1)
-        for source, state in list(active.items()):
-            share, _, queue, at = state
-            state[1] += share * credit if share > 0 else LEAST_TURN
-            while queue and state[1] >= min(LEAST_TURN, len(queue[0][1]) - at):
-                doc, ids = queue[0]
-                to = min(len(ids), at + int(state[1]))
-                yield source, doc, ids, at, to
-                state[1] -= to - at
-                at = to
-                if at == len(ids):
-                    queue.popleft()
-                    at = 0
-            state[3] = at
-            if not queue:
-                del active[source]
+        total = sum(share for _, share, _, _ in active.values())
+        for state in active.values():
+            state[0] += window * (state[1] / total if total else 1 / len(active))
+        room = window
+        while room and active:
+            source = max(active, key=lambda name: active[name][0])
+            credit, _, queue, at = state = active[source]
+            doc, ids = queue[0]
+            to = min(len(ids), at + min(room, max(int(credit), LEAST_TURN)))
+            yield source, doc, ids, at, to
+            room -= to - at
+            state[0] -= to - at
+            state[3] = to
+            if to == len(ids):
+                queue.popleft()
+                state[3] = 0
+                if not queue:
+                    del active[source]
 
 
 def _windows(lane: int | None, queues: dict, window: int) -> Iterator[pa.RecordBatch]:
@@ -146,7 +140,7 @@ def _windows(lane: int | None, queues: dict, window: int) -> Iterator[pa.RecordB
         kinds = [pa.binary() if x == "token_ids" else pa.string() if x == "source" else pa.int64() for x in names]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    for source, doc, ids, at, to in _turns(queues):
+    for source, doc, ids, at, to in _turns(queues, window):
         while at < to:
             end = min(to, at + window - place % window)
             last = pieces[-1] if pieces else None
