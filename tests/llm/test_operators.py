@@ -266,6 +266,17 @@ def test_main_text_of_pages(spark):
     assert found == {1: wanted, 2: wanted, 3: "", 4: "plain text", 5: ""}
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='no-sidebar'", "div class='layout right-sidebar'", "form"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_wrappers_named_after_asides_keep_their_text(wrapper, article):
+    page = (
+        f"<body><{wrapper}><{article}><h1>Title</h1><p>{'Some words. ' * 9}</p></{article}><div class=sidebar>Side</div>"
+        f"</{wrapper.split()[0]}><section id=comments><p>{'Nice! ' * 99}</p></section></body>"
+    )
+    text = html_extraction.main_text(html_extraction.read_blocks(page), [])
+    assert text == "Title\n\n" + ("Some words. " * 9).strip()
+
+
 def test_language_by_compression(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ster", "und", "cht", "ung"], "cc": ["ção", "ñe", "él", "ou"]}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,6 +42,10 @@ _ASIDE_WORDS = re.compile(
     r"footer|masthead|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"comments?|commentlist|respond|disqus|replies|share|sharing|social|related|recommended|pagination|pager|toolbar|search|complementary|contentinfo)(?![a-z])"
 )
+#: Names that tell a page's layout or state, not what the element is.
+_STATE_NAMES = re.compile(r"(?:has|have|no|not|with|without)-.*|.*-(?:open|closed|enabled|disabled)")
+#: Words of elements that stay out even if they hold most of a page's text.
+_FIRM_WORDS = re.compile(r"(?:^|[^a-z])(comments?|commentlist|respond|disqus|replies|reply|cookies?|consent|gdpr|notices?)(?![a-z])")
 _COMMENT_WORDS = re.compile(r"(?:^|[^a-z])(comments?|commentlist|respond|disqus|replies|reply)(?![a-z])")
 _HEADER_WORDS = re.compile(r"(?:^|[^a-z])(site-?header|page-?header|header|topbar)(?![a-z])")
 
@@ -53,28 +57,34 @@ class _Element:
     number: int
     aside: bool
     link: bool
+    doubts: tuple[int, ...] = ()
 
 
 @dataclass(slots=True)
 class Block:
-    """A block of text, the containers around it (outermost first), and its text in links."""
+    """A block of text, the containers around it (outermost first), and its text in links.
+
+    ``doubts`` are the numbers of elements around it that look like asides.
+    """
 
     text: str
     containers: tuple[tuple[int, str], ...]
     linked: int
+    doubts: tuple[int, ...] = ()
 
 
 def read_blocks(source: str) -> list[Block]:
     """The page's blocks of text in page order, without elements that belong to no article."""
     blocks, stack = [], [_Element("", "", 0, False, False)]
     parts, linked, position, number = [], 0, 0, 0
+    articles = []
 
     def flush() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
             around = tuple((e.number, e.path) for e in stack if e.tag not in _INLINE)
-            blocks.append(Block(text, around, linked))
+            blocks.append(Block(text, around, linked, stack[-1].doubts))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -121,31 +131,53 @@ def read_blocks(source: str) -> list[Block]:
             continue
         number += 1
         stack.append(_open(tag, rest, stack, number))
+        if tag in ("article", "main") and not stack[-1].aside:
+            articles.append((tag, stack[-1].doubts))
     add(source[position:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!]", source[position:]) else source[position:])
     flush()
-    return blocks
+    return _without_asides(blocks, articles)
+
+
+def _without_asides(blocks: list[Block], articles: list[tuple[str, tuple[int, ...]]]) -> list[Block]:
+    """Blocks outside asides; what holds the page's only article or most of its text is none."""
+    wrappers = set()
+    if all(doubts for _, doubts in articles):
+        for tag in ("main", "article"):
+            own = [doubts for name, doubts in articles if name == tag]
+            if len(own) == 1:
+                wrappers.update(own[0])
+        held = Counter()
+        for block in blocks:
+            for number in (0, *block.doubts):
+                held[number] += len(block.text) - min(block.linked, len(block.text))
+        wrappers.update(number for number, size in held.items() if 2 * size > held[0])
+    return [block for block in blocks if wrappers.issuperset(block.doubts)]
 
 
 def _open(tag: str, rest: str, stack: list[_Element], number: int) -> _Element:
     above = stack[-1]
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(rest)} if rest else {}
     said = " ".join(names.get(k, "") for k in ("class", "id", "role"))
+    said = " ".join(name for name in said.split() if not _STATE_NAMES.fullmatch(name))
     inside = any(e.tag in ("article", "main") for e in stack)
     aside = (
         above.aside
-        or tag in _ASIDE_TAGS
+        or (tag in _ASIDE_TAGS and tag != "form")
         or (tag == "header" and not inside)
         or "hidden" in names
         or names.get("aria-hidden") == "true"
         or "display:none" in names.get("style", "").replace(" ", "")
     )
-    if said.strip() and not aside and tag not in ("html", "body", "main"):
+    doubt = tag == "form"
+    if said and not aside and tag not in ("html", "body", "main"):
         words = _COMMENT_WORDS if tag == "article" else _ASIDE_WORDS
-        aside = bool(words.search(said)) or (not inside and tag != "article" and bool(_HEADER_WORDS.search(said)))
+        doubt |= bool(words.search(said)) or (not inside and tag != "article" and bool(_HEADER_WORDS.search(said)))
+        # Inline elements wrap no article.
+        aside = doubt and (tag in _INLINE or bool(_FIRM_WORDS.search(said)))
     if tag in _INLINE:
-        return _Element(tag, above.path, above.number, aside, above.link or tag == "a")
+        return _Element(tag, above.path, above.number, aside, above.link or tag == "a", above.doubts)
     classes = ".".join(sorted(re.sub(r"\d+", "#", names.get("class", "")).split()))
-    return _Element(tag, f"{above.path}/{tag}" + (f".{classes}" if classes else ""), number, aside, above.link)
+    return _Element(tag, f"{above.path}/{tag}" + (f".{classes}" if classes else ""), number, aside, above.link, (*above.doubts, number) if doubt else above.doubts)
 
 
 def best_container(blocks: list[Block]) -> tuple[int, str] | None:
