@@ -277,6 +277,17 @@ def test_wrappers_named_after_asides_keep_their_text(wrapper, article):
     assert text == "Title\n\n" + ("Some words. " * 9).strip()
 
 
+@pytest.mark.parametrize("outer", ["article", "article class='w-1/2'", "main", "div class=post"])
+def test_titles_outside_the_body_container_stay(spark, outer):
+    body = "Some words. " * 30
+    page = (
+        f"<body><div><a href=x>More pages</a></div><{outer}><h1>Title</h1><p>Lead</p><div class=body><p>{body}</p></div>"
+        f"</{outer.split()[0]}></body>"
+    )
+    pages = spark.createDataFrame([(1, "http://a.example/1", page)], "page_id long, url string, html string")
+    assert html_extraction.extract_main_text(pages).first().text == f"Title\n\nLead\n\n{body.strip()}"
+
+
 def test_language_by_compression(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ster", "und", "cht", "ung"], "cc": ["ção", "ñe", "él", "ou"]}

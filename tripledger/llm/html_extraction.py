@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -181,7 +182,11 @@ def _open(tag: str, rest: str, stack: list[_Element], number: int) -> _Element:
 
 
 def best_container(blocks: list[Block]) -> tuple[int, str] | None:
-    """The container with the most text outside links; text counts half for each level further up."""
+    """The article's container.
+
+    It starts from the container with the most text outside links, where text
+    counts half for each level further up, and takes in all of the article.
+    """
     scores: dict[tuple[int, str], float] = defaultdict(float)
     for block in blocks:
         weight = float(max(len(block.text) - 2 * block.linked, 0))
@@ -189,7 +194,30 @@ def best_container(blocks: list[Block]) -> tuple[int, str] | None:
         for container in reversed(block.containers[: -1 if own_block else None]):
             scores[container] += weight
             weight /= 2
-    return max(scores, key=lambda c: (scores[c], -c[0]), default=None)
+    best = max(scores, key=lambda c: (scores[c], -c[0]), default=None)
+    return best and _whole_article(blocks, best)
+
+
+def _whole_article(blocks: list[Block], best: tuple[int, str]) -> tuple[int, str]:
+    """The outermost <article> around a container, else the outermost parent that adds only headings and text.
+
+    The page's body must add a heading, as it may also hold text of the site.
+    """
+    around = next(block.containers for block in blocks if best in block.containers)
+    around = around[: around.index(best) + 1]
+    tags = [path[len(above) + 1 :].partition(".")[0] for (_, above), (_, path) in pairwise(around)]
+    around = around[1:]
+    if "article" in tags:
+        return around[tags.index("article")]
+    for parent, tag in zip(around[-2::-1], tags[-2::-1], strict=True):
+        added = [block for block in blocks if parent in block.containers and best not in block.containers]
+        if any(2 * block.linked >= len(block.text) for block in added):
+            break
+        if tag in ("body", "html") and not any(re.search(r"/h[1-6](\.[^/]*)?$", block.containers[-1][1]) for block in added):
+            break
+        if added:
+            best = parent
+    return best
 
 
 def main_text(blocks: list[Block], paths: list[str]) -> str:
