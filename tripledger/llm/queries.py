@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a data folder, one function each.
 
 Every function takes a session and a folder holding ``documents.parquet``,
-``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``.  Those that
+``labels.parquet``, ``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.  Those that
 need a vocabulary take the folder of tokenizer files, by default the one that
 the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm import (
+    byte_bpe,
+    collocations,
     embedding_dedup,
     hnsw,
     html_extraction,
+    importance_resampling,
     language_id,
     ngram_jaccard,
     packing,
@@ -107,3 +110,24 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counts = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the quarter drawn by it."""
+    ranked = importance_resampling.rank_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=25, min_words=20, seed=7
+    )
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level tokens, and digests of the ids and of the text they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_bpe.decode_texts(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to four words that occur together more often than apart, per language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"), least=30, longest=4, top=2000)
