@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("trips", "trips_archive", "zones")
+TABLES = ("trips", "trips_archive", "zones", "empty_deliveries")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -57,3 +57,8 @@ def hour_start(ts="tpep_pickup_datetime") -> Column:
 def month_start(ts="tpep_pickup_datetime") -> Column:
     """First day of the calendar month of a stored timestamp."""
     return F.trunc(F.to_date(as_col(ts)), "month")
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a stored wall-clock timestamp, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), as_col(ts))

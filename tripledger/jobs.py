@@ -8,9 +8,12 @@ that publish files write below ``session.work_dir``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripledger.plans import approx, operations, publish, quality, reports, summaries
+from tripledger.plans import approx, clean, fares, forecast, history, operations, publish, quality, reports, summaries
 from tripledger.session import work_dir
 from tripledger.sources import files, landing, tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
@@ -147,6 +150,10 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_audit(trips_table(spark, data_dir))
 
 
+def landing_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landing_audit_by_month(trips_table(spark, data_dir), archive_table(spark, data_dir))
+
+
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_changes(trips_table(spark, data_dir))
 
@@ -176,6 +183,47 @@ def check_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips, root = trips_table(spark, data_dir), work_dir(spark, "clean-trips")
+    clean.write_clean_table(trips, root)
+    return clean.read_labelled_trips(spark, root, clean.label_trips(trips).schema)
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.peak_trips_in_progress(trips_table(spark, data_dir))
+
+
+def shared_ride_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.shared_ride_savings(trips_table(spark, data_dir))
+
+
+# --- how reports changed, and what a trip should cost ---------------------------
+
+
+def report_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    empty = spark.read.parquet(table_path(data_dir, "empty_deliveries"))
+    path = work_dir(spark, "run-history")
+    history.record_runs(history.run_counts(trips_table(spark, data_dir), zones_table(spark, data_dir), empty), path)
+    return history.report_run_history(spark, path)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.report_restatements(trips_table(spark, data_dir), zones_table(spark, data_dir))
+
+
+def estimate_fares(spark: SparkSession, data_dir: str, first_day: str = "2025-07-01") -> DataFrame:
+    """Learn from the trips before ``first_day``, store the model, and estimate all later trips."""
+    trips, path = trips_table(spark, data_dir), work_dir(spark, "fare-model")
+    start = F.lit(first_day).cast("timestamp_ntz")
+    fares.save_model(fares.learn_fares(trips.where(F.col("tpep_pickup_datetime") < start)), path)
+    later = trips.where((F.col("tpep_pickup_datetime") >= start) & F.col("fare_amount").isNotNull())
+    return fares.estimate_fares(later, fares.load_model(spark, path)).select("trip_id", "fare_amount", "expected_fare")
+
+
+def forecast_pickups(spark: SparkSession, data_dir: str, month: date = date(2025, 12, 1)) -> DataFrame:
+    return forecast.forecast_pickups(clean.clean_trips(trips_table(spark, data_dir)), month)
+
+
 # --- approximate statistics ----------------------------------------------------
 
 

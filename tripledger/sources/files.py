@@ -63,18 +63,22 @@ def _guard_null_token(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def sink_csv_overwrite(df: DataFrame, path: str, lossless: bool = True) -> None:
+def sink_csv_overwrite(df: DataFrame, path: str, lossless: bool = True, partition_by: str | None = None) -> None:
     """Replace ``path`` with ``df`` as CSV with a header row.
 
     ``lossless=True`` (the default) uses ``LOSSLESS_CSV_WRITE`` and fails if a
     text value equals the NULL token.  ``lossless=False`` uses Spark's CSV
     defaults (millisecond timestamps, trimmed padding, empty strings read back
-    as NULL).
+    as NULL).  With ``partition_by`` only the folders of the values in ``df`` are
+    replaced.
     """
     if lossless:
-        _guard_null_token(df).write.mode("overwrite").options(**LOSSLESS_CSV_WRITE).csv(path)
+        writer = _guard_null_token(df).write.mode("overwrite").options(**LOSSLESS_CSV_WRITE)
     else:
-        df.write.mode("overwrite").option("header", "true").csv(path)
+        writer = df.write.mode("overwrite").option("header", "true")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -182,25 +182,28 @@ def read_layouts(spark: SparkSession, path: str, file_pattern: str = "*") -> lis
     are compared first: one for each file, or one for all part files of the same
     Spark write, which share their schema.
     """
-    reader = spark.read.option("pathGlobFilter", file_pattern)
-    whole = reader.parquet(path)
+    whole = spark.read.option("pathGlobFilter", file_pattern).parquet(path)
+    layouts = group_layouts(spark, whole.inputFiles(), path)
+    return layouts if len(layouts) > 1 else [whole]
+
+
+def group_layouts(spark: SparkSession, urls: list[str], base_path: str) -> list[DataFrame]:
+    """Parquet files as one DataFrame per stored schema."""
     writes: dict[str, list[str]] = {}
-    for url in whole.inputFiles():
+    for url in urls:
         file = re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(url))
         part = re.search(r"/part-\d+-([0-9a-f-]{36})[^/]*$", file)
         writes.setdefault(part[1] if part else file, []).append(file)
-    if len(writes) < 2:
-        return [whole]
 
     def read(files: list[str]) -> DataFrame:
-        return spark.read.option("basePath", path).parquet(*files)
+        return spark.read.option("basePath", base_path).parquet(*files)
 
     with ThreadPoolExecutor(8) as pool:
         schemas = list(pool.map(lambda files: read(files[:1]).schema, writes.values()))
     layouts: dict[str, list[str]] = {}
     for schema, files in zip(schemas, writes.values()):
         layouts.setdefault(schema.json(), []).extend(files)
-    return [whole] if len(layouts) == 1 else [read(files) for files in layouts.values()]
+    return [read(files) for files in layouts.values()]
 
 
 def conform_landed_trips(df: DataFrame, label: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
