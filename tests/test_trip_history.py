@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.sql_check import assert_same_rows
 from tripledger import jobs
 from tripledger.plans import clean, fares, forecast, history, monthly, quality
+from tripledger.sources import landing
 from tripledger.sources.tables import TRIP_SCHEMA
 from tripledger.streaming import raw_files
 
@@ -139,6 +140,20 @@ def test_uploads_replace_files_of_their_name(spark, scratch):
     assert run() == [*expected[:2], ("c.parquet", 4, 1)]
 
 
+@pytest.mark.parametrize("order", ["parts first", "whole first", "table without parts"])
+def test_a_delivery_loaded_in_parts_and_whole_is_kept_once(spark, scratch, order):
+    table, times = f"{scratch}/table", (at(1, 1, 0), at(1, 2, 0))
+    landed = trips_of(spark, [(n, *times) for n in (1, 2, 2, 3)])
+    parts = [landed.where(f"trip_id % 2 = {n}").withColumn(landing.PART_COLUMN, F.lit(f"part {n}")) for n in (0, 1)]
+    loads = [*parts, landed] if order == "parts first" else [landed, *parts]
+    for n, load in enumerate(loads):
+        if n == 0 and order == "table without parts":
+            load.write.partitionBy("source_file").parquet(table)
+        else:
+            landing.ingest_landing_files(spark, load, table)
+    assert sorted(r.trip_id for r in landing.read_trip_table(spark, table).collect()) == [1, 2, 2, 3]
+
+
 def test_fares_follow_the_model_alone(spark, medium_dir):
     expected = jobs.estimate_fares(spark, medium_dir)
     trips = jobs.trips_table(spark, medium_dir).where("fare_amount IS NOT NULL")

@@ -8,6 +8,8 @@ delivery of a file is kept, and a delivery older than the one already stored is
 skipped.  A delivery may arrive as several landed files, at different times:
 each stored row remembers the landed file it came from, so another part adds
 its rows, and loading the same part again replaces them with the same rows.
+Rows loaded without a part are the whole delivery: they replace its parts, and
+its parts add nothing to them.
 """
 
 from __future__ import annotations
@@ -170,21 +172,24 @@ def ingest_landing_files(
     # from is rewritten, so it never re-reads a stale file listing.
     newer = newer.checkpoint()
     try:
-        if PART_COLUMN not in landed.columns:
+        whole = PART_COLUMN not in landed.columns
+        if whole:
             landed = landed.withColumn(PART_COLUMN, F.lit(""))
         columns = [*TRIP_SCHEMA.fieldNames(), PART_COLUMN]
         written = bounded_broadcast(newer)
         rows = landed.join(written, ["source_file", "loaded_at"], "left_semi").select(*columns)
-        if stored is not None:
+        if stored is not None and not whole:
             # Rows that other parts of the same deliveries brought before.
             parts = landed.select("source_file", "loaded_at", PART_COLUMN).distinct()
             schema = T.StructType([*TRIP_SCHEMA.fields, T.StructField(PART_COLUMN, T.StringType())])
-            before = (
+            held = (
                 spark.read.schema(schema).parquet(table_path)
+                .withColumn(PART_COLUMN, F.coalesce(PART_COLUMN, F.lit("")))
                 .join(written, ["source_file", "loaded_at"], "left_semi")
-                .join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
             )
-            rows = rows.unionByName(before.select(*columns))
+            complete = held.where(F.col(PART_COLUMN) == "").select("source_file", "loaded_at").distinct()
+            before = held.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
+            rows = rows.join(complete, ["source_file", "loaded_at"], "left_anti").unionByName(before.select(*columns))
         # No repartition by file: that would send every row of a large file
         # to one task.  Landed rows arrive grouped by file, so each task
         # writes few folders.

@@ -183,7 +183,8 @@ def read_layouts(spark: SparkSession, path: str, file_pattern: str = "*") -> lis
     Spark write, which share their schema.
     """
     whole = spark.read.option("pathGlobFilter", file_pattern).parquet(path)
-    layouts = group_layouts(spark, whole.inputFiles(), path)
+    files = whole.inputFiles()
+    layouts = group_layouts(spark, files, path) if len(files) > 1 else []
     return layouts if len(layouts) > 1 else [whole]
 
 
