@@ -73,12 +73,15 @@ class BytePairEncoder:
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.split = regex.compile(split_pattern)
         self.max_states = max_states
-        self.stays = lru_cache(1 << 18)(self._stays)
+        self.stays = lru_cache(1 << 17)(self._stays)
         self.pieces = Pieces(self)
+        self.states: dict[tuple, State] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, State] = {}
+        for state in self.states.values():
+            state.clear()  # States point at each other; without this they would stay in memory for long.
+        self.states.clear()
         self.start = self._state(b"", b"", [0])
 
     def _state(self, last: bytes, tail: bytes, opens: list[int | None]) -> State:
