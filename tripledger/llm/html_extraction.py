@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from tripledger.llm.staging import stage
 
+#: Elements inside each other; a deeper one stands beside the one before it, as in browsers.
+MAX_DEPTH = 512
 #: Winning paths tried for a page of a host, most votes first.
 PATHS_PER_HOST = 4
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_UP_TO_VALUE = re.compile(r"[^>=]*(>|=\s*)?")
+_BARE_VALUE = re.compile(r"[^\s>]*")
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +55,42 @@ _COMMENT_WORDS = re.compile(r"(?:^|[^a-z])(comments?|commentlist|respond|disqus|
 _HEADER_WORDS = re.compile(r"(?:^|[^a-z])(site-?header|page-?header|header|topbar)(?![a-z])")
 
 
+def _tags(source: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """(start, end, whether it closes, name, attributes) of each tag; comments and the like have no name.
+
+    As in browsers, a quote opens a value only after an equals sign.  Every
+    character is looked at a few times at most, however broken the markup is.
+    """
+    position, unclosed = 0, set()
+    while found := _OPENING.search(source, position):
+        if not found[2]:
+            mark = "-->" if found[0] == "<!--" else ">"
+            end = source.find(mark, found.end())
+            position = len(source) if end < 0 else end + len(mark)
+            yield found.start(), position, False, "", ""
+            continue
+        at = found.end()
+        while part := _UP_TO_VALUE.match(source, at):
+            at = part.end()
+            if part[1] is None or part[1] == ">":
+                break
+            quote = source[at : at + 1]
+            end = -1
+            if quote and quote in "\"'" and quote not in unclosed:
+                end = source.find(quote, at + 1)
+                if end < 0:
+                    unclosed.add(quote)
+            at = end + 1 if end >= 0 else _BARE_VALUE.match(source, at).end()
+        position = at
+        if part[1] is None:
+            # The page ends inside this tag.
+            yield found.start(), position, False, "", ""
+        else:
+            # A generator's caller may skip ahead, over the contents of a script.
+            skip = yield found.start(), position, bool(found[1]), found[2].lower(), source[found.end() : position - 1]
+            position = skip or position
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
@@ -59,6 +99,7 @@ class _Element:
     aside: bool
     link: bool
     doubts: tuple[int, ...] = ()
+    doubtful: bool = False
 
 
 @dataclass(slots=True)
@@ -77,34 +118,38 @@ class Block:
 def read_blocks(source: str) -> list[Block]:
     """The page's blocks of text in page order, without elements that belong to no article."""
     blocks, stack = [], [_Element("", "", 0, False, False)]
-    parts, linked, position, number = [], 0, 0, 0
+    parts, linked, doubtful, position, number = [], 0, 0, 0, 0
     articles = []
 
     def flush() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, doubtful
         text = " ".join("".join(parts).split())
-        if text:
+        # Words marked like an aside stay where they are part of a sentence.
+        if text and doubtful < sum(len(part.strip()) for part in parts):
             around = tuple((e.number, e.path) for e in stack if e.tag not in _INLINE)
             blocks.append(Block(text, around, linked, stack[-1].doubts))
-        parts, linked = [], 0
+        parts, linked, doubtful = [], 0, 0
 
     def add(text: str) -> None:
-        nonlocal linked
+        nonlocal linked, doubtful
         if text and not stack[-1].aside:
             text = html.unescape(text)
             parts.append(text)
             if stack[-1].link:
                 linked += len(text)
+            if stack[-1].doubtful:
+                doubtful += len(text.strip())
 
     def close(at: int) -> None:
         if any(e.tag not in _INLINE for e in stack[at:]):
             flush()
         del stack[at:]
 
-    while found := _TAG.search(source, position):
-        add(source[position : found.start()])
-        position = found.end()
-        ending, tag, rest = found[1], (found[2] or "").lower(), found[3]
+    tags, skip = _tags(source), None
+    while found := _following(tags, skip):
+        start, end, ending, tag, rest = found
+        add(source[position:start])
+        position, skip = end, None
         if not tag:
             continue
         if ending:
@@ -114,7 +159,7 @@ def read_blocks(source: str) -> list[Block]:
             continue
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(source, position)
-            position = end.end() if end else len(source)
+            position = skip = end.end() if end else len(source)
             continue
         if tag == "br":
             parts.append(" ")
@@ -131,14 +176,24 @@ def read_blocks(source: str) -> list[Block]:
         if tag in _VOID or rest.endswith("/"):
             continue
         number += 1
+        if len(stack) > MAX_DEPTH:
+            close(len(stack) - 1)
         stack.append(_open(tag, rest, stack, number))
         if tag in ("article", "main") and not stack[-1].aside:
             articles.append((tag, stack[-1].doubts))
-    add(source[position:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!]", source[position:]) else source[position:])
+    add(source[position:])
     flush()
     return _without_asides(blocks, articles)
 
 
+def _following(tags: Iterator, skip: int | None) -> tuple | None:
+    """The next tag, from the place ``skip`` on if it is given."""
+    try:
+        return tags.send(skip)
+    except StopIteration:
+        return None
+
+
 def _without_asides(blocks: list[Block], articles: list[tuple[str, tuple[int, ...]]]) -> list[Block]:
     """Blocks outside asides; what holds the page's only article or most of its text is none."""
     wrappers = set()
@@ -173,10 +228,9 @@ def _open(tag: str, rest: str, stack: list[_Element], number: int) -> _Element:
     if said and not aside and tag not in ("html", "body", "main"):
         words = _COMMENT_WORDS if tag == "article" else _ASIDE_WORDS
         doubt |= bool(words.search(said)) or (not inside and tag != "article" and bool(_HEADER_WORDS.search(said)))
-        # Inline elements wrap no article.
-        aside = doubt and (tag in _INLINE or bool(_FIRM_WORDS.search(said)))
+        aside = doubt and tag not in _INLINE and bool(_FIRM_WORDS.search(said))
     if tag in _INLINE:
-        return _Element(tag, above.path, above.number, aside, above.link or tag == "a", above.doubts)
+        return _Element(tag, above.path, above.number, aside, above.link or tag == "a", above.doubts, above.doubtful or doubt)
     classes = ".".join(sorted(re.sub(r"\d+", "#", names.get("class", "")).split()))
     return _Element(tag, f"{above.path}/{tag}" + (f".{classes}" if classes else ""), number, aside, above.link, (*above.doubts, number) if doubt else above.doubts)
 
