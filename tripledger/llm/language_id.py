@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ LEVEL = 3
 UNDETERMINED = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def letters_only(text: str) -> bytes:
@@ -93,11 +95,11 @@ def identify_language(
         for batch in batches:
             found = []
             for value in batch.column(0):
-                text = letters_only(value.as_py() or "")
-                if not text or not names:
+                text = value.as_py() or ""
+                if not names or not _LETTER.search(text):
                     found.append((UNDETERMINED, 0.0, False))
                     continue
-                sizes = _packed_sizes(text, compressors)
+                sizes = _packed_sizes(letters_only(text), compressors)
                 best = int(sizes.argmin())
                 rest = np.delete(sizes, best)
                 saved = 1 - sizes[best] / rest.min() if len(rest) else 1.0
