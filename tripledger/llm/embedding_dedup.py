@@ -106,15 +106,15 @@ def _neighbours_in_orders(nodes: DataFrame, orders: range, threshold: float) ->
             for order in orders:
                 planes = np.random.default_rng(order).standard_normal((x.shape[1], SIGNS))
                 code = (x @ planes > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
-                blobs = pa.array([row.tobytes() for row in x.astype(np.float32)], pa.binary())
+                blobs = pa.array([row.tobytes() for row in x.astype(np.float64)], pa.binary())
                 same = pa.array(np.full(len(x), order, np.int32))
                 yield pa.RecordBatch.from_arrays([same, pa.array(code), batch.column(0), blobs], ["order", "code", "node", "x"])
 
     def compare(batches) -> Iterator[pa.RecordBatch]:
-        held, ids, order = np.zeros((0, 1), np.float32), np.zeros(0, np.int64), None
+        held, ids, order = np.zeros((0, 1), np.float64), np.zeros(0, np.int64), None
         for batch in batches:
             kinds, new_ids = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            x = np.frombuffer(b"".join(v.as_py() for v in batch.column(3)), np.float32).reshape(len(batch), -1)
+            x = np.frombuffer(b"".join(v.as_py() for v in batch.column(3)), np.float64).reshape(len(batch), -1)
             for kind in np.unique(kinds):
                 now = kinds == kind
                 if kind != order:
