@@ -133,25 +133,46 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def scan_shard(texts: DataFrame, since: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
-    """Partial counts of one scan of one shard."""
+def encode_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """Word rows of all texts, dealt over ``shards`` shards and written once for all scans."""
 
-    def count(batches):
+    def encode(batches):
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
                 held, size = [], 0
                 parts = (p for text in batch.column(1).filter(pc.equal(langs, lang)) for p in text_parts(text.as_py()))
                 for part in chain(parts, [None]):
-                    if part is None or size + len(part) > CHUNK_BYTES:
-                        for made in count_row(read_row(held), lang, since.value, scan, shards, longest):
-                            yield from made.to_batches()
+                    if held and (part is None or size + len(part) > CHUNK_BYTES):
+                        row = read_row(held)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang]), pa.array([b" ".join(row.names)]), pa.array([row.codes.astype("<i4").tobytes()])],
+                            ["lang", "names", "codes"],
+                        )
                         held, size = [], 0
                     if part is not None:
                         held.append(part)
                         size += len(part)
 
-    return texts.select("lang", "text").mapInArrow(count, _COUNTS)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.mapInArrow(encode, "lang string, names binary, codes binary")
+    shard = (F.spark_partition_id() + F.monotonically_increasing_id()) % shards
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "phrase-shards")
+    rows.withColumn("shard", shard.cast("int")).write.partitionBy("shard").parquet(path)
+    return spark.read.schema("lang string, names binary, codes binary, shard int").parquet(path)
+
+
+def scan_shard(rows: DataFrame, since: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
+    """Partial counts of one scan of one shard."""
+
+    def count(batches):
+        for batch in batches:
+            for lang, names, codes in zip(*batch.columns):
+                row = WordRow(np.frombuffer(codes.as_py(), "<i4").astype(np.int64), names.as_py().split(b" "))
+                for made in count_row(row, lang.as_py(), since.value, scan, shards, longest):
+                    yield from made.to_batches()
+
+    return rows.select("lang", "names", "codes").mapInArrow(count, _COUNTS)
 
 
 def activate(frequent: DataFrame, since: np.ndarray, scan: int) -> bool:
@@ -193,19 +214,12 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARD
     """
     if longest * shards >= NEVER:
         raise ValueError("too many shards for phrases of this length")
-    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "phrase-shards")
-    docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
-    ).write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-
+    spark, rows = docs.sparkSession, encode_shards(docs, shards)
     since = np.full(places, NEVER, np.uint8)
     totals, scan, latest = None, 0, 0
     while scan < latest + shards:
         table = spark.sparkContext.broadcast(since)
-        found = scan_shard(texts.where(F.col("shard") == scan % shards), table, scan, shards, longest)
+        found = scan_shard(rows.where(F.col("shard") == scan % shards), table, scan, shards, longest)
         if totals is not None:
             found = found.unionByName(totals)
         sums = found.groupBy("lang", "phrase", "words", "since").agg(F.sum("found").alias("found"))
