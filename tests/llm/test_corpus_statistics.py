@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tripledger.llm import byte_bpe, collocations, importance_resampling
+from tripledger.llm import byte_bpe, collocations, embedding_dedup, html_extraction, importance_resampling, language_id
 
 ODD_TEXTS = [None, "", " \n\t ", "One", "Two,  words\n", "日本語 ▁ \x00 🙂 é", "x " * 300, "<|endoftext|> it's ODD \x0b\n end ", "a" * 5000]
 
@@ -159,6 +160,44 @@ def test_collocations_equal_a_plain_count(docs, rows, shards, places, chunk, top
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p title=don't>One</p><p>Two</p><p>Three's</p></article>", "One\n\nTwo\n\nThree's"),
+        ('<article><p class="x"">Two</p><p>Next</p></article>', "Two\n\nNext"),
+        ('<article><p>We <em class="alert">never</em> lose <span class="search-term">words</span>.</p></article>', "We never lose words."),
+        ('<article><p>Text</p><p><span class="share">Share this</span></p></article>', "Text"),
+        ('<p>a</p><p title="never closed>b</p><p>c</p>', "a\n\nb\n\nc"),
+        ("<p>1 < 2</p><!-- <p>no</p> --><p>x = y > z</p><p", "1 < 2\n\nx = y > z"),
+    ],
+)
+def test_markup_that_is_not_tidy(page, text):
+    assert html_extraction.main_text(html_extraction.read_blocks(page), []) == text
+
+
+def test_broken_pages_take_no_longer_than_others():
+    start = time.process_time()
+    for part in ["<b title='x ", '<b title="x> ', "<p>", "<i x=", "<", "</b", "<!--", "<script>", "<div>a"]:
+        html_extraction.read_blocks("<p>Hello</p>" + part * 20_001)
+    assert time.process_time() - start < 10
+
+
+def test_vectors_just_below_and_above_the_threshold(spark):
+    def turned(cosine):
+        return [cosine, math.sqrt(1 - cosine * cosine), 0.0, 0.0]
+
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, turned(0.949999995))]
+    rows += [(3, [0.0, 0.0, 1.0, 0.0]), (4, [0.0, 0.0, *turned(0.950000005)[:2]])]
+    groups = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), threshold=0.95)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in groups.collect()} == {1: (0, 1), 2: (0, 2), 3: (1, 3), 4: (1, 3)}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "½ ② ² 12 _"), (2, "some more words"), (3, None)], "doc_id long, text string")
+    found = language_id.identify_language(docs, {"en": b"some words and more words", "fr": b"des mots et encore des mots"})
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "und", 2: "en", 3: "und"}
+
+
 def test_empty_tables(spark, docs, ranks_path):
     none = docs.limit(0)
     assert byte_bpe.encode_texts(none, ranks_path).count() == 0

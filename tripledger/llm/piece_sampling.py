@@ -30,6 +30,8 @@ _BYTE_POINTS = 0x10FF00
 _FILTER_BITS = 22
 #: Piece weights follow Zipf's law over the model's ranks, shifted by this much.
 _ZIPF_SHIFT = 10
+#: Bytes of text whose lattice is held at a time; longer texts are held whole.
+LATTICE_BYTES = 1 << 20
 
 
 def _extend(codes: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -194,7 +196,7 @@ def encode_pieces(
         lattice = load_lattice(model_path)
         for batch in batches:
             keys = mix(batch.column(1).to_numpy().view(np.uint64))
-            for row, words in read_words(batch.column(2)):
+            for row, words in read_words(batch.column(2), chunk_bytes=LATTICE_BYTES):
                 upto, ids = _sample(words, keys[row : row + words.texts], lattice, smoothing)
                 offsets = pa.array(np.concatenate([[0], upto]).astype(np.int32))
                 missing = batch.column(2).slice(row, words.texts).is_null()

@@ -28,6 +28,7 @@ from tripledger.llm import (
     substring_dedup,
     token_counts,
 )
+from tripledger.llm.staging import stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,7 +48,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """A sampled segmentation of each document, and whether its pieces spell the text again."""
     docs = read_table(spark, data_dir, "documents")
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    pieces = piece_sampling.encode_pieces(docs, model)
+    pieces = stage(piece_sampling.encode_pieces(docs, model), "sampled-pieces")
     decoded = piece_sampling.decode_pieces(pieces, model)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.xxhash64("text").alias("decoded_hash"))
 
@@ -124,7 +125,9 @@ def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's byte-level tokens, and digests of the ids and of the text they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decode_texts(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), ranks)
+    # Written between the steps, so that encoding and decoding do not hold their Python processes at once.
+    encoded = stage(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), "token-ids")
+    decoded = byte_bpe.decode_texts(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
