@@ -280,8 +280,9 @@ def csv_lossless_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_dir(spark, "trip-table")
     landed = trips_table(spark, data_dir)
-    landing.ingest_landing_files(spark, landed, table)
-    landing.ingest_landing_files(spark, landed, table)  # a repeated load changes nothing
+    empty = spark.read.parquet(table_path(data_dir, "empty_deliveries"))
+    landing.ingest_landing_files(spark, landed, table, delivered=empty)
+    landing.ingest_landing_files(spark, landed, table, delivered=empty)  # a repeated load changes nothing
     return landing.read_trip_table(spark, table)
 
 
