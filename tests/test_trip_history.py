@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same_rows
 from tripledger import jobs
-from tripledger.plans import clean, fares, forecast, history, monthly, quality
+from tripledger.plans import clean, compact, fares, forecast, history, monthly, quality
 from tripledger.sources import landing
 from tripledger.sources.tables import TRIP_SCHEMA
 from tripledger.streaming import raw_files
@@ -26,6 +26,7 @@ LANDED = datetime(2024, 6, 1)
         (jobs.report_run_history, history.REPORT_RUN_HISTORY_SQL),
         (jobs.report_restatements, history.REPORT_RESTATEMENTS_SQL),
         (jobs.landing_audit_by_month, quality.LANDING_AUDIT_BY_MONTH_SQL),
+        (jobs.compact_trip_files, compact.STORED_MONTHS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -179,3 +180,14 @@ def test_forecast_is_near_the_real_month(spark, medium_dir):
     for day, expected, _ in sums:
         n = per_day.get(day, 0)
         assert abs(expected - n) <= n / 5 + 5 * (n + 4) ** 0.5
+
+
+def test_large_months_are_stored_in_several_even_files(spark, medium_dir, scratch):
+    trips = jobs.trips_table(spark, medium_dir)
+    compact.compact_trips(trips, f"{scratch}/table", row_bytes=100, file_bytes=100_000)
+    stored = compact.read_compact_trips(spark, f"{scratch}/table")
+    assert stored.drop("pickup_month").exceptAll(trips).isEmpty() and stored.count() == trips.count()
+    for month in compact.stored_months(stored).collect():
+        assert month.stored_files == max(1, month.row_count // 1000)
+    sizes = stored.groupBy("pickup_month", F.input_file_name()).count().groupBy("pickup_month").agg(F.min("count"), F.max("count"))
+    assert all(largest <= 1.5 * least for _, least, largest in sizes.collect())

@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.plans import approx, clean, fares, forecast, history, operations, publish, quality, reports, summaries
+from tripledger.operators.deliveries import current_rows
+from tripledger.plans import approx, clean, compact, fares, forecast, history, operations, publish, quality, reports, summaries
 from tripledger.session import work_dir
 from tripledger.sources import files, landing, tables
 from tripledger.sources.tables import read_trips, read_zones, table_path
@@ -286,6 +287,13 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_trip_table(spark, table)
 
 
+def compact_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips, archive, path = trips_table(spark, data_dir), archive_table(spark, data_dir), work_dir(spark, "trips-by-month")
+    landed = trips.unionByName(tables.conform_landed_trips(archive, "trips_archive"))
+    compact.compact_trips(current_rows(landed), path, compact.stored_row_bytes(trips, archive))
+    return compact.stored_months(compact.read_compact_trips(spark, path))
+
+
 # --- streaming ----------------------------------------------------------------
 # The trip table's folder is read as a landing folder; only files named
 # trips.parquet are taken.
