@@ -3,7 +3,9 @@
 A word is a run of characters other than the space and U+0009 to U+000D.
 Hashes are polynomial sums modulo 2**64 over the UTF-8 bytes (or over the
 hashes of consecutive words), so a window of any length costs three array
-steps.  Work is done in slices, so memory does not follow the text's length.
+steps.  Such sums can agree for long words of a regular pattern, so words of
+more than LONG_WORD bytes take a digest instead.  Work arrays are made in
+slices; the words of one text are held together.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 
 SLICE = 1 << 19
 CHUNK_BYTES = 8 << 20
+LONG_WORD = 256
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -140,6 +144,9 @@ def _find_words(data: np.ndarray, offsets: np.ndarray, lower_ascii: bool) -> Wor
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     table = _LOWER if lower_ascii else _BYTES
     hashes = _span_hashes(lambda a, b: table[data[a:b]], starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if lower_ascii else word, digest_size=8).digest())
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
