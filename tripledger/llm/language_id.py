@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.staging import stage
+
 #: Labelled texts sampled for each language, about, and characters taken from each.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 1000
@@ -50,14 +52,16 @@ def learn_languages(
         F.xxhash64(F.col(id_column).cast("string")).alias("draw"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text"),
         (F.lit(True) if usable is None else usable).alias("usable"),
     ).where("usable AND lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    # Written first, so that Spark broadcasts the few counts and texts stay where they are read.
+    sizes = stage(rows.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
     place = F.pmod("draw", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     drawn = (
-        rows.join(sizes, "lang")
+        rows.select("lang", "draw", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("passage"))
+        .join(sizes, "lang")
         .where(F.pmod(F.xxhash64("draw"), F.lit(1_000_000)) * F.col("size") < 1_000_000 * SAMPLE_TEXTS)
-        .select("lang", "draw", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("passage"))
-        .orderBy("lang", "draw", "passage")
+        .select("lang", "draw", "passage")
     )
+    drawn = stage(drawn, "language-passages").orderBy("lang", "draw", "passage")
     passages: dict[str, list[bytes]] = {}
     for row in drawn.toLocalIterator():
         passages.setdefault(row["lang"], []).append(letters_only(row["passage"]))
