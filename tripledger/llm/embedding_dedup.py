@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,24 @@ def embedding_groups(
     ``threshold``.  ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest id reachable by links, the vector's own
     included, and the vector with that id is kept.  Vectors that cannot be
-    compared (see ``usable_vectors``) link with nothing.  Other columns are
-    ignored.
+    compared (see ``usable_vectors``) link with nothing, and vectors of
+    different lengths do not link.  Other columns are ignored.
     """
-    vectors = usable_vectors(df, id_column, vector_column)
+    placed = reduce(DataFrame.unionByName, [_linked(part, threshold) for part in usable_vectors(df, id_column, vector_column)])
+    own = F.col(id_column).cast("long")
+    return (
+        df.select(own.alias("id")).join(placed, "id", "left")
+        .select(
+            F.col("id").alias(id_column),
+            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            F.coalesce("component_id", "id").alias("component_id"),
+        )
+        .withColumn("kept", F.col(id_column) == F.col("component_id"))
+    )
+
+
+def _linked(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(id, n_links, component_id) of vectors of one length."""
     # Equal vectors are one node of the graph, with a weight.
     copies = stage(vectors.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")), "vector-nodes")
     members = vectors.join(copies, "vector").select("id", "node", "weight")
@@ -72,19 +87,9 @@ def embedding_groups(
         bridges = bridges.unionByName(missing)
         orders = range(orders.stop, 2 * orders.stop)
     placed = members.join(links.select(F.col("id").alias("node"), "links", "component"), "node")
-    placed = placed.select(
+    return placed.select(
         "id", (F.col("links") + F.col("weight") - 1).alias("n_links"), F.col("component").alias("component_id")
     )
-    own = F.col(id_column).cast("long")
-    return (
-        df.select(own.alias("id")).join(placed, "id", "left")
-        .select(
-            F.col("id").alias(id_column),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
-        )
-        .withColumn("kept", F.col(id_column) == F.col("component_id"))
-    )
 
 
 def _orders_needed(count: int, threshold: float) -> int:

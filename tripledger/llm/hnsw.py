@@ -185,7 +185,7 @@ def nearest_vectors(
     cannot be compared (see ``usable_vectors``) take no part.
     """
     asks = df.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct().withColumn("asks", F.lit(True))
-    vectors = usable_vectors(df, id_column, vector_column).join(asks, "id", "left")
+    vectors = usable_vectors(df, id_column, vector_column)[0].join(asks, "id", "left")
     norm = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
     count, longest = vectors.agg(F.count("*"), F.sqrt(F.max(norm))).first()
     shards = max(LEAST_SHARDS, -(-count // SHARD_VECTORS))
