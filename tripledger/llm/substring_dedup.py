@@ -55,15 +55,19 @@ def remove_repeated_passages(
     space after them.  Null text stays null and has no words.
 
     Adds ``n_words`` (of the input) and ``n_removed``; they and the new text
-    replace columns of the same names.  Rows that share an id count as one
-    document: none is cut because of the other.
+    replace columns of the same names.  Rows that share an id are left whole,
+    as a place in their document would not tell which row it is in; documents
+    with larger ids are still cut because of them.
     """
     if window < MINIMIZER_WORDS:
         raise ValueError(f"window must have at least {MINIMIZER_WORDS} words")
+    ids = docs.select(F.col(id_column).cast("long").alias("id"))
+    shared = stage(ids.groupBy("id").count().where("count > 1").select("id"), "shared-ids")
     for key in count():
         paths = stage(repeated_paths(docs, id_column, text_column, window, key), "repeated-paths")
-        if _same_words(docs, paths, id_column, text_column, window):
+        if _same_words(docs, paths, shared, id_column, text_column, window):
             break
+    paths = paths.join(shared, F.col("doc_id") == F.col("id"), "left_anti")
     cuts = paths.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("cuts"))
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
     joined = docs.select(
@@ -97,17 +101,18 @@ def repeated_paths(docs: DataFrame, id_column: str, text_column: str, window: in
     )
 
 
-def _same_words(docs: DataFrame, paths: DataFrame, id_column: str, text_column: str, window: int) -> bool:
+def _same_words(
+    docs: DataFrame, paths: DataFrame, shared: DataFrame, id_column: str, text_column: str, window: int
+) -> bool:
     """Whether every path has the same words in its document as at its source.
 
     Each end adds a digest of the source's coordinates and of its own words to
     a sum, with opposite signs, so no text travels to the other end.  An edge
     whose true source is hidden behind another one with the same hash shows
-    here too, as a path whose words differ.  Paths of ids that several rows
-    share are not compared, as it is open which row they come from.
+    here too, as a path whose words differ.  Paths of ``shared`` ids, which
+    several rows have, are not compared, as it is open which row they come from.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    shared = stage(texts.groupBy("id").count().where("count > 1").select("id"), "shared-ids")
     for end in ("doc_id", "source_id"):
         paths = paths.join(shared, F.col(end) == F.col("id"), "left_anti")
     source = ["source_id", "source_start", "edges"]
