@@ -24,8 +24,9 @@ END_OF_TEXT = "<|endoftext|>"
 CHUNK_CHARS = 1 << 18
 OVERLAP_CHARS = 1 << 10
 
-#: Between these two characters the split pattern always ends a piece, whatever surrounds them.
-STABLE = re.compile(r"(?<=[0-9A-Za-z.,]) (?=[0-9A-Za-z])")
+#: Places where the split pattern always ends a piece, whatever surrounds them: before a
+#: single space between words, and between a letter or digit and a punctuation mark.
+STABLE = re.compile(r"(?<=\S) (?=\S)|(?<=[^\W_])(?=[,.;:!?，。；：！？、])")
 
 
 @lru_cache(maxsize=2)
