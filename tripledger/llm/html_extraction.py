@@ -45,7 +45,7 @@ _ASIDE_TAGS = frozenset("nav aside form footer button select dialog menu".split(
 _ASIDE_WORDS = re.compile(
     r"(?:^|[^a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|aside|"
     r"footer|masthead|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"comments?|commentlist|respond|disqus|replies|share|sharing|social|related|recommended|pagination|pager|toolbar|search|complementary|contentinfo)(?![a-z])"
+    r"comments?|commentlist|respond|disqus|replies|share(?![-_]?(?:price|holder|capital|market|value))|sharing|social|related|recommended|pagination|pager|toolbar|search|complementary|contentinfo)(?![a-z])"
 )
 #: Names that tell a page's layout or state, not what the element is.
 _STATE_NAMES = re.compile(r"(?:has|have|no|not|with|without)-.*|.*-(?:open|closed|enabled|disabled)")
