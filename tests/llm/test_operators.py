@@ -105,6 +105,15 @@ def test_jaccard_crowd_of_near_copies(spark, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_jaccard_crowds_with_one_leader_share_a_block(spark):
+    """Tokens of a much copied text are held by different copies each, and still make one block."""
+    draw = random.Random(4)
+    rows = [(0, token, i, 40, i % 3, 90 + token) for i in range(90) for token in draw.sample(range(30), 8)]
+    crowded = spark.createDataFrame(rows, "leader long, token long, id long, n long, component long, sharers long")
+    blocks = ngram_jaccard._blocks(crowded).collect()
+    assert len(blocks) == 90 and len({r.block for r in blocks}) == 1
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     first = {}
     for i, text in texts:

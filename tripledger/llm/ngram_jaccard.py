@@ -4,8 +4,10 @@ Two texts link when ``intersection / union`` of their shingle sets reaches the
 given fraction.  A linked pair must share a token among the first few of each
 set under *every* global order of the tokens, so several orders filter at once:
 
-1. rare tokens first (an exact filter for the order used, however the counts
-   were estimated) makes the candidates, by a join on prefix tokens;
+1. rare tokens first makes the candidates, by a join on prefix tokens.  How rare
+   a token is, a table of fixed size tells that counts all texts by a hash of
+   their tokens.  Tokens that share a place look more common than they are, which
+   changes the order but not the links;
 2. ascending and descending hash order drop more of them;
 3. the pairs left are verified on whole sets.
 
@@ -15,7 +17,9 @@ that only pairs between different groups are compared, which finds every link
 that can still join two groups without comparing all copies with each other.
 Texts that share a prefix token with a crowd of others are compared in blocks:
 a task holds the whole sets of two blocks and returns only links that join
-groups, so no pairs of a crowd are ever written or shuffled.
+groups, so no pairs of a crowd are ever written or shuffled.  Crowds with the
+same first text, such as all the tokens of a much copied text, are one, so that
+a set is sent once for them and not once for each token.
 """
 
 from __future__ import annotations
@@ -32,10 +36,9 @@ from tripledger.llm.components import connected_components
 from tripledger.llm.staging import stage
 from tripledger.llm.word_hashes import mix, read_words
 
-#: Most common tokens kept for the rare-first order; the others count as rare.
-COMMON_TOKENS = 1 << 19
-#: A token is reported as common by a batch of texts that holds it this often.
-COMMON_IN_BATCH = 4
+#: Places of the table that tells how rare a token is, and parts in which it is summed.
+PLACES = 1 << 22
+PARTS = 256
 #: A first look at a pair is worth it when the shared prefix tokens are this part of the set.
 LIKELY_SHARE = 20
 #: A prefix token held by more texts than this has its texts compared in blocks.
@@ -65,11 +68,10 @@ def near_duplicate_groups(
     columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    common = _common_tokens(texts, words)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = docs.sparkSession.sparkContext.broadcast(_texts_by_place(texts, words))
     signed = stage(
         texts.mapInArrow(
-            partial(_signatures, words=words, similarity=similarity, common=shared),
+            partial(_signatures, words=words, similarity=similarity, holders=shared),
             "id long, n long, low long, high long, prefix array<long>",
         ),
         "jaccard-signatures",
@@ -96,10 +98,9 @@ def near_duplicate_groups(
     links = _linked_pairs(nearest, _whole_sets(_ends(nearest), texts, words), similarity)
     tokens = _tokens_between_groups(tokens, connected_components(links))
     pairs = stage(_pairs_between_groups(tokens.where(f"sharers <= {CROWD}"), similarity), "jaccard-pairs")
-    crowded = tokens.where(f"sharers > {CROWD}")
-    blocks = stage(_blocks(crowded), "jaccard-blocks")
+    blocks = stage(_blocks(tokens.where(f"sharers > {CROWD}")), "jaccard-blocks")
     sets = _whole_sets(_ends(pairs).unionByName(blocks.select("id")), texts, words)
-    more = _linked_pairs(pairs, sets, similarity).unionByName(_linked_in_blocks(crowded, blocks, sets, similarity))
+    more = _linked_pairs(pairs, sets, similarity).unionByName(_linked_in_blocks(blocks, sets, similarity))
     equal = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.unionByName(more).unionByName(equal))
     return (
@@ -116,7 +117,7 @@ def near_duplicate_groups(
 def _tokens_between_groups(tokens: DataFrame, groups: DataFrame) -> DataFrame:
     """Prefix tokens that texts of different groups hold, with each text's group and the token's number of texts."""
     placed = (
-        tokens.drop("leader").join(groups.withColumnRenamed("node", "id"), "id", "left")
+        tokens.join(groups.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     spread = (
@@ -148,48 +149,40 @@ def _pairs_between_groups(tokens: DataFrame, similarity: tuple[int, int]) -> Dat
 
 
 def _blocks(crowded: DataFrame) -> DataFrame:
-    """(id, component, block) of every text that holds a crowd's token.
+    """(leader, id, component, block) of every text that holds a crowd's token, once for each leader of its crowds.
 
-    A text belongs to the largest crowd among its tokens.  A group that fills
+    Texts that share a crowd's token share its leader.  A group that fills
     blocks of its own gets them, so that they need no comparing with each
-    other; the rest of the crowd is dealt out by a hash of the id.
+    other; the rest of the leader's texts is dealt out by a hash of the id.
     """
     parts = f"greatest(ceil(sum(texts) / {BLOCK_TEXTS}), ceil(sum(shingles) / {BLOCK_SHINGLES}))"
-    texts = (
-        crowded.groupBy("id", "n", "component").agg(F.max(F.struct("sharers", "token")).alias("crowd"))
-        .select("id", "component", "crowd.token", F.lit(1).alias("texts"), F.col("n").alias("shingles"))
-    )
-    own = texts.groupBy("token", "component").agg(
+    texts = crowded.select("leader", "id", "component", F.lit(1).alias("texts"), F.col("n").alias("shingles")).distinct()
+    own = texts.groupBy("leader", "component").agg(
         F.expr(parts).alias("own"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")
     )
-    others = own.where("own = 1").groupBy("token").agg(F.expr(parts).alias("others"))
-    dealt = own.join(others, "token", "left").select(
-        "token", "component",
+    others = own.where("own = 1").groupBy("leader").agg(F.expr(parts).alias("others"))
+    dealt = own.join(others, "leader", "left").select(
+        "leader", "component",
         F.expr("if(own > 1, component, null)").alias("alone"), F.expr("if(own > 1, own, others)").alias("parts"),
     )
-    return texts.join(dealt, ["token", "component"]).select(
-        "id", "component", F.xxhash64("token", "alone", F.pmod(F.xxhash64("id"), "parts")).alias("block")
+    return texts.join(dealt, ["leader", "component"]).select(
+        "leader", "id", "component", F.xxhash64("leader", "alone", F.pmod(F.xxhash64("id"), "parts")).alias("block")
     )
 
 
-def _linked_in_blocks(
-    crowded: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: tuple[int, int]
-) -> DataFrame:
+def _linked_in_blocks(blocks: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Links between groups of texts that share a crowd's token: enough to connect all groups that link."""
-    held = (
-        crowded.select("token", "id").join(blocks, "id")
-        .groupBy("token", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    )
-    x = held.select("token", F.col("block").alias("x"), F.col("low").alias("xl"), F.col("high").alias("xh"))
-    y = held.select("token", F.col("block").alias("y"), F.col("low").alias("yl"), F.col("high").alias("yh"))
-    pairs = x.join(y, "token").where("x <= y AND least(xl, yl) < greatest(xh, yh)").select("x", "y").distinct()
+    held = blocks.groupBy("leader", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    x = held.select("leader", F.col("block").alias("x"), F.col("low").alias("xl"), F.col("high").alias("xh"))
+    y = held.select("leader", F.col("block").alias("y"), F.col("low").alias("yl"), F.col("high").alias("yh"))
+    pairs = x.join(y, "leader").where("x <= y AND least(xl, yl) < greatest(xh, yh)")
 
     def compare(table: pa.Table) -> pa.Table:
         return _links_of_two_blocks(table, similarity)
 
     links = (
         pairs.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
-        .join(blocks.join(sets.where("n > 0"), "id"), "block")
+        .join(blocks.select("block", "id", "component").join(sets.where("n > 0"), "id"), "block")
         .groupBy("x", "y").applyInArrow(compare, "a long, b long")
     )
     return stage(links, "jaccard-block-links")
@@ -250,37 +243,50 @@ def _distinct_shingles(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[i] : bounds[i + 1]])
 
 
-def _common_tokens(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most common tokens and their counts: a bounded table, whatever the input's size."""
+def _place(tokens: np.ndarray) -> np.ndarray:
+    return tokens & (PLACES - 1)
+
+
+def _texts_by_place(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts hold a token of each place."""
 
     def count(batches):
+        held = np.zeros(PLACES, np.uint32)
         for batch in batches:
-            sets = list(_distinct_shingles(batch.column(0), words))
-            tokens, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.int64),) * 2
-            often = counts >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(counts[often])], ["token", "count"])
-
-    rows = (
-        texts.select("text").mapInArrow(count, "token long, count long")
-        .groupBy("token").agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "token").limit(COMMON_TOKENS)
-        .toArrow()
-    )
-    tokens, counts = rows["token"].to_numpy(), rows["count"].to_numpy()
-    order = np.argsort(tokens)
-    return tokens[order], counts[order]
+            for found in _distinct_shingles(batch.column(0), words):
+                held[_place(found)] += 1
+        # Two bytes are enough to tell rare tokens from common ones, and halve the shuffle.
+        parts = np.minimum(held, 65535).astype("<u2").reshape(PARTS, -1)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "held"]
+        )
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for part, held in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums.setdefault(part, np.zeros(PLACES // PARTS, np.uint32))
+                sums[part] += np.frombuffer(held.as_buffer(), "<u2")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "held"]
+        )
+
+    schema = "part int, held binary"
+    rows = texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    table = np.zeros((PARTS, PLACES // PARTS), np.uint32)
+    for part, held in zip(rows["part"].to_pylist(), rows["held"], strict=True):
+        table[part] = np.frombuffer(held.as_buffer(), np.uint32)
+    return table.reshape(-1)
 
 
-def _signatures(batches, words: int, similarity: tuple[int, int], common) -> Iterator[pa.RecordBatch]:
-    tokens, counts = common.value
+def _signatures(batches, words: int, similarity: tuple[int, int], holders) -> Iterator[pa.RecordBatch]:
+    table = holders.value
     for batch in batches:
         sizes, low, high, prefixes = [], [], [], []
         for found in _distinct_shingles(batch.column(1), words):
-            rank = np.zeros(len(found), np.int64)
-            if len(tokens) and len(found):
-                at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
-                rank = np.where(tokens[at] == found, counts[at], 0)
-            prefixes.append(found[np.argsort(rank, kind="stable")[: prefix_length(len(found), similarity)]] if len(found) else found)
+            rarest = np.argsort(table[_place(found)], kind="stable")
+            prefixes.append(found[rarest[: prefix_length(len(found), similarity)]] if len(found) else found)
             sizes.append(len(found))
             as_bits = found.view(np.uint64)
             low.append(as_bits.sum(dtype=np.uint64))
