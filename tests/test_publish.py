@@ -76,6 +76,16 @@ def test_csv_keeps_awkward_values(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_lossless_csv_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "LOSSLESS_ROWS_PER_FILE", 30)
+    df = spark.range(100).coalesce(1)
+    files.sink_csv_overwrite(df, scratch + "/b")
+    back = files.read_csv_table(spark, scratch + "/b", df.schema)
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert sorted(per_file) == [10, 30, 30, 30]
+    assert sorted(r.id for r in back.collect()) == list(range(100))
+
+
 def test_empty_result_writes_header_only_csv(spark, scratch):
     df = spark.createDataFrame([], "Borough string, trip_count bigint")
     files.sink_csv_overwrite(df, scratch + "/e")
