@@ -36,7 +36,7 @@ MINIMIZER_WORDS = 4
 #: Shuffle buckets for each shuffle partition; a reducer holds one bucket at a time.
 SLOTS_PER_PARTITION = 2
 #: Bytes of text whose edges are looked at together before the shuffle.
-RUN_BYTES = 12 << 20
+RUN_BYTES = 6 << 20
 
 _PATH = [("doc", "<i8"), ("start", "<i8"), ("edges", "<i8"), ("source", "<i8"), ("source_start", "<i8")]
 _PIECES = "slot int, docs binary, starts binary, edges binary, keys binary, paths binary"
