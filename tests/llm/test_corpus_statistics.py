@@ -160,6 +160,14 @@ def test_collocations_equal_a_plain_count(docs, rows, shards, places, chunk, top
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_only_the_last_scan_sends_words(docs, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "FREQUENT_BITS", 1 << 15)
+    staged, stage = [], collocations.stage
+    monkeypatch.setattr(collocations, "stage", lambda df, name: staged.append(df.dtypes) or stage(df, name))
+    assert {tuple(r) for r in collocations.find_collocations(docs, least=8).collect()} == plain_collocations(rows, 8, 4, 2000)
+    assert len(staged) > 4 and all(kind != "string" for table in staged[:-1] for _, kind in table)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

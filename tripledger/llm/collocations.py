@@ -11,13 +11,18 @@ are hardly ever counted.
 What counts from which scan on is kept in a table of fixed size that is
 addressed by a hash.  Phrases that share a place only make more phrases count:
 whole counts and results do not depend on it.
+
+While scans go on, phrases are known by 64-bit hashes, so that only numbers are
+shuffled.  A last scan counts the words of those phrases whose hash was found
+often enough, so phrases with the same hash do not blur the result either.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -25,7 +30,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +40,8 @@ from tripledger.session import work_dir
 SHARDS = 4
 #: Places of the activation table, one byte each.
 PLACES = 1 << 24
+#: Places of the bit map that tells which phrases the last scan counts (16 MB).
+FREQUENT_BITS = 1 << 27
 #: Bytes of text whose words are held at a time.
 CHUNK_BYTES = 4 << 20
 
@@ -46,7 +52,8 @@ _BREAK = b"\n"
 #: Small letters, one sign for the end of a piece, and one kind of space between words.
 _SIGNS = bytes.maketrans(_STOPS + b"\t", _BREAK * len(_STOPS) + b" ")
 _LOWER = bytes(range(256)).lower()
-_COUNTS = "lang string, phrase string, words int, since int, found long"
+_HASH_COUNTS = "phrase long, words int, since int, found long"
+_COUNTS = "lang string, phrase string, words int, found long"
 
 
 @dataclass
@@ -59,18 +66,15 @@ class WordRow:
 
 def read_row(texts: list[str]) -> WordRow:
     """Small letters, split into pieces at stops and line ends, and into words at spaces and tabs."""
-    names = {_BREAK: 0, b"": 1}
-    codes = [0]
-    for text in texts:
-        data = text.encode().translate(_LOWER).translate(_SIGNS).replace(_BREAK, b" \n ")
-        codes += [names.setdefault(word, len(names)) for word in data.split(b" ")]
-        codes.append(0)
-    row = np.array(codes, np.int64)
-    return WordRow(row[row != 1], list(names))
+    data = "\n".join(texts).encode().translate(_LOWER).translate(_SIGNS).replace(_BREAK, b" \n ")
+    # The break comes first and the empty word second, so these are their codes.
+    words = pc.split_pattern(pa.array([b"\n  " + data + b" \n"], pa.large_binary()), " ").flatten().dictionary_encode()
+    row = words.indices.to_numpy().astype(np.int64)
+    return WordRow(row[row != 1], words.dictionary.to_pylist())
 
 
 def place(hashes: np.ndarray, places: int) -> np.ndarray:
-    return (hashes % np.uint64(places)).astype(np.int64)
+    return hashes.view(np.int64) % places
 
 
 def longer_hashes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -83,42 +87,58 @@ def word_hashes(lang: str, names: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names], np.uint64)
 
 
-def count_row(row: WordRow, lang: str, since: np.ndarray, scan: int, shards: int, longest: int) -> list[pa.Table]:
-    """Counts of the phrases that are being counted in this scan.
+def phrase_hashes(row: WordRow, lang: str, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(words, hashes, whether inside one piece) of the phrases that start at each place, by length."""
+    each = word_hashes(lang, row.names)[row.codes]
+    hashes, inside = each, row.codes != 0
+    yield 1, hashes, inside
+    for length in range(2, longest + 1):
+        inside = inside[:-1] & (row.codes[length - 1 :] != 0)
+        hashes = longer_hashes(hashes[:-1], each[length - 1 :])
+        yield length, hashes, inside
+
+
+def count_hashes(row: WordRow, lang: str, since: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of the phrases that are being counted in this scan.
 
     ``since`` holds the first scan of each place in the activation table.
     """
+    begins = np.zeros(len(row.codes), np.uint8)
+    for length, hashes, inside in phrase_hashes(row, lang, longest):
+        if length > 1:
+            begins = np.maximum(first[:-1], first[1:])
+        if length < longest:
+            first = since[place(hashes, len(since))]
+        for begin in range(max(0, scan - shards + 1), scan + 1):
+            keys, kinds = pd.factorize(hashes[inside & (begins == begin)])
+            if len(kinds):
+                n = len(kinds)
+                columns = [kinds.view(np.int64), np.full(n, length, np.int32), np.full(n, begin, np.int32), np.bincount(keys)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "words", "since", "found"])
+
+
+def count_row(row: WordRow, lang: str, frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases whose hashes are in the bit map ``frequent``, and of all words."""
     codes, size = row.codes, len(row.names)
-    each = word_hashes(lang, row.names)[codes]
-    inside = codes != 0
     names = pa.array(row.names, pa.binary()).cast(pa.string())
-    made = []
-    if scan < shards:
-        counts = np.bincount(codes, minlength=size)
-        met = np.flatnonzero(counts)[1:]
-        made.append((names.take(pa.array(met)), 1, np.zeros(len(met), int), counts[met]))
-        made.append((pa.array([None], pa.string()), 0, np.zeros(1, int), counts[1:].sum()[None]))
-    hashes = each
-    for length in range(2, longest + 1):
-        first = since[place(hashes, len(since))]
-        begins = np.maximum(first[:-1], first[1:])
-        inside = inside[:-1] & (codes[length - 1 :] != 0)
-        hashes = longer_hashes(hashes[:-1], each[length - 1 :])
-        at = np.flatnonzero(inside & (begins <= scan) & (scan < begins.astype(int) + shards))
+
+    def batch(phrases: pa.Array, length: int, found: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(found)), phrases, pa.array(np.full(len(found), length, np.int32)), pa.array(found)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "found"])
+
+    yield batch(pa.array([None], pa.string()), 0, np.array([np.count_nonzero(codes)]))
+    for length, hashes, inside in phrase_hashes(row, lang, longest):
+        bit = place(hashes, 8 * len(frequent))
+        at = np.flatnonzero(inside & (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
         if not len(at):
             continue
-        keys = codes[at]
+        keys, kinds = pd.factorize(codes[at])
         for k in range(1, length):
             keys, kinds = pd.factorize(keys * size + codes[at + k])
         example = np.empty(len(kinds), np.int64)
         example[keys] = at
         parts = [names.take(pa.array(codes[example + k])) for k in range(length)]
-        made.append((pc.binary_join_element_wise(*parts, " "), length, begins[example], np.bincount(keys)))
-    columns = ["lang", "phrase", "words", "since", "found"]
-    return [
-        pa.table([pa.array([lang] * len(p)), p, pa.array(np.full(len(p), n, np.int32)), pa.array(b.astype(np.int32)), pa.array(f)], columns)
-        for p, n, b, f in made
-    ]
+        yield batch(pc.binary_join_element_wise(*parts, " "), length, np.bincount(keys))
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -162,49 +182,40 @@ def encode_shards(docs: DataFrame, shards: int) -> DataFrame:
     return spark.read.schema("lang string, names binary, codes binary, shard int").parquet(path)
 
 
-def scan_shard(rows: DataFrame, since: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
-    """Partial counts of one scan of one shard."""
+def count_rows(rows: DataFrame, count: Callable[[WordRow, str], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """Partial counts that ``count`` gives for each word row and its language."""
 
-    def count(batches):
+    def run(batches):
         for batch in batches:
             for lang, names, codes in zip(*batch.columns):
                 row = WordRow(np.frombuffer(codes.as_py(), "<i4").astype(np.int64), names.as_py().split(b" "))
-                for made in count_row(row, lang.as_py(), since.value, scan, shards, longest):
-                    yield from made.to_batches()
+                yield from count(row, lang.as_py())
 
-    return rows.select("lang", "names", "codes").mapInArrow(count, _COUNTS)
+    return rows.select("lang", "names", "codes").mapInArrow(run, columns)
 
 
-def activate(frequent: DataFrame, since: np.ndarray, scan: int) -> bool:
-    """Let phrases that hold two of the ``frequent`` ones count from ``scan`` on; whether any are new.
+def bit_map(phrases: DataFrame, places: int) -> np.ndarray:
+    """Bit map, in bytes, of the places of hashed ``phrases``.
 
-    Spark joins the places into bitmaps, so what is collected is bounded by
+    Spark joins the places into bit maps, so what is collected is bounded by
     the size of the table.
     """
-    places = len(since)
-
-    def find(batches):
-        for batch in batches:
-            found = []
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = word_hashes(lang, phrase.encode().split(b" "))
-                hashes = words[:1]
-                for k in range(1, len(words)):
-                    hashes = longer_hashes(hashes, words[k : k + 1])
-                found += place(hashes, places).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["place"])
-
-    on = frequent.select("lang", "phrase").mapInArrow(find, "place long")
-    bits = on.groupBy(F.shiftright("place", 15).alias("part")).agg(
+    at = phrases.select(F.pmod("phrase", F.lit(places)).alias("place"))
+    parts = at.groupBy(F.shiftright("place", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits")
     )
-    new = False
-    for row in bits.toLocalIterator():
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")) + (row["part"] << 15)
-        at = at[since[at] == NEVER]
-        since[at] = scan
-        new |= len(at) > 0
-    return new
+    table = np.zeros((-(-places // 32768), 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1)
+
+
+def activate(frequent: DataFrame, since: np.ndarray, scan: int) -> bool:
+    """Let phrases that hold two of the ``frequent`` ones count from ``scan`` on; whether any are new."""
+    found = np.unpackbits(bit_map(frequent, len(since)), bitorder="little")[: len(since)] == 1
+    new = found & (since == NEVER)
+    since[new] = scan
+    return bool(new.any())
 
 
 def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARDS, places: int = PLACES) -> DataFrame:
@@ -214,23 +225,32 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARD
     """
     if longest * shards >= NEVER:
         raise ValueError("too many shards for phrases of this length")
-    spark, rows = docs.sparkSession, encode_shards(docs, shards)
+    context, rows = docs.sparkSession.sparkContext, encode_shards(docs, shards)
     since = np.full(places, NEVER, np.uint8)
-    totals, scan, latest = None, 0, 0
+    counting, complete, scan, latest = None, [], 0, 0
     while scan < latest + shards:
-        table = spark.sparkContext.broadcast(since)
-        found = scan_shard(rows.where(F.col("shard") == scan % shards), table, scan, shards, longest)
-        if totals is not None:
-            found = found.unionByName(totals)
-        sums = found.groupBy("lang", "phrase", "words", "since").agg(F.sum("found").alias("found"))
-        # After its full cycle, a phrase below the least count is dropped for good.
-        counting = F.col("since") + shards > scan + 1
-        totals = stage(sums.where((F.col("words") == 0) | (F.col("found") >= least) | counting), "phrase-counts")
+        table = context.broadcast(since)
+
+        def count(row, lang, table=table, scan=scan):
+            return count_hashes(row, lang, table.value, scan, shards, longest)
+
+        found = count_rows(rows.where(F.col("shard") == scan % shards), count, _HASH_COUNTS)
+        if counting is not None:
+            found = found.unionByName(counting)
+        sums = found.groupBy("phrase", "words", "since").agg(F.sum("found").alias("found"))
+        # After its full cycle, a phrase is not counted on, and below the least count it is dropped.
+        goes_on, often = F.col("since") + shards > scan + 1, F.col("found") >= least
+        sums = stage(sums.where(goes_on | often), "phrase-hashes")
         table.unpersist()
+        counting = sums.where(goes_on)
+        complete.append(sums.where(~goes_on).select("phrase"))
         scan += 1
-        if activate(totals.where((F.col("found") >= least) & F.col("words").between(1, longest - 1)), since, scan):
+        if activate(sums.where(often & (F.col("words") < longest)), since, scan):
             latest = scan
-    return totals.drop("since")
+    frequent = context.broadcast(bit_map(reduce(DataFrame.unionByName, complete), FREQUENT_BITS))
+    found = count_rows(rows, lambda row, lang: count_row(row, lang, frequent.value, longest), _COUNTS)
+    sums = found.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
+    return stage(sums.where((F.col("words") == 0) | (F.col("found") >= least)), "phrase-counts")
 
 
 def find_collocations(
