@@ -168,6 +168,15 @@ def test_only_the_last_scan_sends_words(docs, rows, monkeypatch):
     assert len(staged) > 4 and all(kind != "string" for table in staged[:-1] for _, kind in table)
 
 
+def test_tables_of_past_scans_leave_no_files(spark, docs):
+    def large_files():
+        return {f.path for f in os.scandir(spark.sparkContext._temp_dir) if f.is_file() and f.stat().st_size >= collocations.PLACES}
+
+    before = large_files()
+    assert collocations.find_collocations(docs, least=8).count()
+    assert large_files() <= before
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

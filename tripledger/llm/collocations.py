@@ -241,7 +241,8 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARD
         # After its full cycle, a phrase is not counted on, and below the least count it is dropped.
         goes_on, often = F.col("since") + shards > scan + 1, F.col("found") >= least
         sums = stage(sums.where(goes_on | often), "phrase-hashes")
-        table.unpersist()
+        # Each table is a file of PLACES bytes on every machine; none is read again.
+        table.destroy()
         counting = sums.where(goes_on)
         complete.append(sums.where(~goes_on).select("phrase"))
         scan += 1
@@ -250,7 +251,9 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARD
     frequent = context.broadcast(bit_map(reduce(DataFrame.unionByName, complete), FREQUENT_BITS))
     found = count_rows(rows, lambda row, lang: count_row(row, lang, frequent.value, longest), _COUNTS)
     sums = found.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
-    return stage(sums.where((F.col("words") == 0) | (F.col("found") >= least)), "phrase-counts")
+    counts = stage(sums.where((F.col("words") == 0) | (F.col("found") >= least)), "phrase-counts")
+    frequent.destroy()
+    return counts
 
 
 def find_collocations(
