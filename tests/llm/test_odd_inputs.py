@@ -5,13 +5,15 @@ All texts, pages and vectors here are made up for the tests.
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripledger.llm import embedding_dedup, html_extraction, ngram_jaccard, packing, substring_dedup, token_counts
+from tripledger.llm import embedding_dedup, html_extraction, ngram_jaccard, packing, quality, substring_dedup, token_counts
 
 
 def tokenizer(name):
@@ -112,3 +114,14 @@ def test_whole_pipeline_packs_documents_that_it_was_given(spark, small_dir):
     for doc in packed:
         own = sorted((p.start, p.length, p.doc_tokens) for p in pieces if p.doc_id == doc)
         assert sum(length for _, length, _ in own) == own[0][2]
+
+
+def test_measures_hold_few_bytes_for_each_byte_of_text():
+    texts = pa.array(["some words and more, " * 50] * 4000)
+    assert len(np.concatenate(list(quality._measure(texts[:10])))) == 10
+    tracemalloc.start()
+    try:
+        assert len(np.concatenate(list(quality._measure(texts)))) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 16 * texts.nbytes
+    finally:
+        tracemalloc.stop()

@@ -47,7 +47,8 @@ def _measure(column: pa.Array) -> Iterator[np.ndarray]:
         size = np.maximum(letters[words.first[1:]] - letters[words.first[:-1]], 1)
         shares = []
         for members in _CLASSES:
-            seen = np.concatenate([[0], np.cumsum(members[words.data], dtype=np.int64)])[words.offsets]
+            # Places instead of running sums, which would take eight bytes for each byte of text.
+            seen = np.searchsorted(np.flatnonzero(members[words.data]), words.offsets)
             shares.append(np.diff(seen) / size)
         distinct = [len(np.unique(words.hashes[a:b])) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         again = np.concatenate([[False], words.hashes[1:] == words.hashes[:-1]])
