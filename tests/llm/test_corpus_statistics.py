@@ -66,6 +66,19 @@ def test_long_runs_and_a_full_state_table(ranks_path, library):
         assert small.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_each_token_is_merged_once(ranks_path, library, monkeypatch):
+    encoder = byte_bpe.BytePairEncoder(byte_bpe.load_encoder(ranks_path).ranks)
+    merged, merge = Counter(), encoder._merges
+    monkeypatch.setattr(encoder, "_merges", lambda token: merged.update([token]) or merge(token))
+    draw = random.Random(4)
+    tokens = draw.sample([t for t in encoder.tokens if t.isalpha()], 150)
+    for left in tokens:
+        for right in tokens:
+            expected = library.encode_ordinary((left + right).decode()) == [encoder.ranks[left], encoder.ranks[right]]
+            assert encoder.stays(left, right) == expected, (left, right)
+    assert set(merged.values()) == {1}
+
+
 def test_decoding_joins_characters_across_blocks(ranks_path):
     encoder = byte_bpe.load_encoder(ranks_path)
     text = "日本語 🙂 and more é" * 5

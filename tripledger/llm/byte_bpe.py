@@ -17,6 +17,8 @@ import codecs
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +40,12 @@ class State(dict):
     """Where the machine stands: byte read next -> (ids handed out, state after it).
 
     ``last`` is the token handed out before ``tail``, the bytes still
-    undecided (empty where it no longer matters), and ``rest`` are the ids of ``tail``
-    if the piece ends here.  ``opens[i]`` is where the last token of the first
-    ``i`` bytes of ``tail`` begins; None where that is before ``tail``.
+    undecided (empty where it no longer matters).  ``opens[i]`` is where the
+    last token of the first ``i`` bytes of ``tail`` begins; None where that is
+    before ``tail``.
     """
 
-    __slots__ = ("encoder", "last", "opens", "rest", "tail")
+    __slots__ = ("encoder", "last", "opens", "tail")
 
     def __missing__(self, byte: int) -> tuple[tuple[int, ...], State]:
         self[byte] = step = self.encoder.step(self, byte)
@@ -73,7 +75,7 @@ class BytePairEncoder:
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.split = regex.compile(split_pattern)
         self.max_states = max_states
-        self.stays = lru_cache(1 << 17)(self._stays)
+        self.merges: dict[bytes, list[tuple[int, bytes, bytes]]] = {}
         self.pieces = Pieces(self)
         self.states: dict[tuple, State] = {}
         self._restart()
@@ -82,33 +84,57 @@ class BytePairEncoder:
         for state in self.states.values():
             state.clear()  # States point at each other; without this they would stay in memory for long.
         self.states.clear()
-        self.start = self._state(b"", b"", [0])
+        self.start = self._state(b"", b"", (0,))
 
-    def _state(self, last: bytes, tail: bytes, opens: list[int | None]) -> State:
+    def _state(self, last: bytes, tail: bytes, opens: tuple[int | None, ...]) -> State:
         if tail and tail not in self.prefixes:
             last = b""
         state = self.states.get((last, tail))
         if state is None:
             state = self.states[last, tail] = State()
             state.encoder, state.last, state.tail, state.opens = self, last, tail, opens
-            cuts = self._cuts(opens, len(tail))
-            state.rest = tuple(self.ranks[tail[a:b]] for a, b in zip(cuts, cuts[1:]))
         return state
 
-    def _stays(self, left: bytes, right: bytes) -> bool:
-        """Whether merging the bytes of two neighbours gives just these two tokens."""
-        data = left + right
-        parts = [data[i : i + 1] for i in range(len(data))]
-        none = len(self.tokens)
+    def _merges(self, token: bytes) -> list[tuple[int, bytes, bytes]]:
+        """(rank of the next merge, first part, last part) at each step while the bytes of ``token`` merge."""
+        parts, steps, none = [token[i : i + 1] for i in range(len(token))], [], len(self.tokens)
         while len(parts) > 1:
             rank, i = min((self.ranks.get(parts[i] + parts[i + 1], none), i) for i in range(len(parts) - 1))
             if rank == none:
-                break
+                raise ValueError(f"the bytes of {token!r} do not merge into it")
+            steps.append((rank, self.tokens[self.ranks[parts[0]]], self.tokens[self.ranks[parts[-1]]]))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == ([left, right] if left else [right])
+        steps.append((none, token, token))
+        self.merges[token] = steps
+        return steps
+
+    def stays(self, left: bytes, right: bytes) -> bool:
+        """Whether merging the bytes of two neighbours gives just these two tokens.
+
+        Each side merges as it does alone, the lower rank first, unless the
+        parts that meet in the middle merge before.
+        """
+        if not left:
+            return True
+        ranks, none = self.ranks, len(self.tokens)
+        if left + right in ranks:
+            return False
+        lefts = iter(self.merges.get(left) or self._merges(left))
+        rights = iter(self.merges.get(right) or self._merges(right))
+        (a, _, end), (b, start, _) = next(lefts), next(rights)
+        while True:
+            across = ranks.get(end + start, none)
+            if across < a and across <= b:
+                return False
+            if a <= b:
+                if a == none:
+                    return True
+                a, _, end = next(lefts)
+            else:
+                b, start, _ = next(rights)
 
     @staticmethod
-    def _cuts(opens: list[int | None], end: int) -> list[int]:
+    def _cuts(opens: tuple[int | None, ...], end: int) -> list[int]:
         """Token boundaries of the first ``end`` undecided bytes, 0 and ``end`` included."""
         cuts = [end]
         while cuts[-1]:
@@ -127,22 +153,25 @@ class BytePairEncoder:
                 break
         else:
             raise ValueError(f"the vocabulary has no encoding for {tail!r}")
-        opens = [*opens, start]
+        opens = (*opens, start)
         if tail in self.prefixes:
             return (), self._state(last, tail, opens)
         # A token can begin only where the bytes since are the start of one, so these paths are left.
-        left = [i for i, o in enumerate(opens) if o is not None and (i == end or tail[i:] in self.prefixes)]
-        paths = [self._cuts(opens, i) for i in left]
-        sure = max(set.intersection(*map(set, paths)))
+        left = {i for i, o in enumerate(opens) if o is not None and (i == end or tail[i:] in self.prefixes)}
+        while len(left) > 1:  # Follow the longest path back until all meet.
+            longest = max(left)
+            left.remove(longest)
+            left.add(opens[longest])
+        sure = left.pop()
         out = ()
         if sure:
-            cuts = [cut for cut in paths[-1] if cut <= sure]
+            cuts = self._cuts(opens, sure)
             out = tuple(self.ranks[tail[a:b]] for a, b in zip(cuts, cuts[1:]))
             last, tail, before = tail[cuts[-2] : sure], tail[sure:], opens
             opens = [0]
             for o in before[sure + 1 :]:
                 opens.append(o - sure if o is not None and o >= sure and opens[o - sure] is not None else None)
-        return out, self._state(last, tail, opens)
+        return out, self._state(last, tail, tuple(opens))
 
     def run(self, piece: bytes) -> tuple[int, ...]:
         """The ids of one piece, read byte by byte."""
@@ -153,15 +182,15 @@ class BytePairEncoder:
             out, state = state[byte]
             if out:
                 ids += out
-        return (*ids, *state.rest)
+        cuts = self._cuts(state.opens, len(state.tail))
+        return (*ids, *[self.ranks[state.tail[a:b]] for a, b in zip(cuts, cuts[1:])])
 
     def encode(self, text: str) -> array:
         """The ids of one text, without special tokens."""
         ids = array("I")
         if len(self.pieces) > self.max_states:
             self.pieces.clear()
-        for piece in self.split.finditer(text):
-            ids.extend(self.pieces[piece[0]])
+        ids.extend(chain.from_iterable(map(self.pieces.__getitem__, map(itemgetter(0), self.split.finditer(text)))))
         return ids
 
     def decode(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
