@@ -9,14 +9,17 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from tripledger.llm import byte_bpe, collocations, embedding_dedup, html_extraction, importance_resampling, language_id
+from tripledger.llm.word_hashes import read_words
 
 ODD_TEXTS = [None, "", " \n\t ", "One", "Two,  words\n", "日本語 ▁ \x00 🙂 é", "x " * 300, "<|endoftext|> it's ODD \x0b\n end ", "a" * 5000]
 
@@ -181,6 +184,18 @@ def test_only_the_last_scan_sends_words(docs, rows, monkeypatch):
     assert len(staged) > 4 and all(kind != "string" for table in staged[:-1] for _, kind in table)
 
 
+def test_words_of_many_texts_take_little_memory():
+    column = pa.array([f"a few short words of text {n} " * 40 for n in range(6000)])
+    tracemalloc.start()
+    try:
+        windows = sum(len(words.windows(5)[0]) for _, words in read_words(column))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert windows == 6000 * (7 * 40 - 4)
+    assert peak < 60 << 20
+
+
 def test_tables_of_past_scans_leave_no_files(spark, docs):
     def large_files():
         return {f.path for f in os.scandir(spark.sparkContext._temp_dir) if f.is_file() and f.stat().st_size >= collocations.PLACES}

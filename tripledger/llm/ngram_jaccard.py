@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tripledger.llm.components import connected_components
 from tripledger.llm.staging import stage
-from tripledger.llm.word_hashes import mix, read_words
+from tripledger.llm.word_hashes import mix, parts_of_batches, read_words
 
 #: Places of the table that tells how rare a token is, and parts in which it is summed.
 PLACES = 1 << 22
@@ -282,7 +282,7 @@ def _texts_by_place(texts: DataFrame, words: int) -> np.ndarray:
 
 def _signatures(batches, words: int, similarity: tuple[int, int], holders) -> Iterator[pa.RecordBatch]:
     table = holders.value
-    for batch in batches:
+    for batch in parts_of_batches(batches):
         sizes, low, high, prefixes = [], [], [], []
         for found in _distinct_shingles(batch.column(1), words):
             rarest = np.argsort(table[_place(found)], kind="stable")
@@ -306,7 +306,7 @@ def _signatures(batches, words: int, similarity: tuple[int, int], holders) -> It
 
 
 def _sets(batches, words: int, needed) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts_of_batches(batches):
         place = batch.column(2).to_numpy()
         keep = (needed.value[place // 32] >> (place % 32).astype(np.uint32)) & 1 == 1
         batch = batch.filter(pa.array(keep))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.staging import stage
+from tripledger.llm.word_hashes import parts_of_batches
 from tripledger.llm.word_tokens import encode_column, load_word_tokenizer
 
 #: Tokens that one task packs at a time.
@@ -60,7 +61,7 @@ def pack_documents(
     def encode(batches):
         tokenizer = load_word_tokenizer(tokenizer_path)
         kind = "<u2" if max(tokenizer.size, end_id + 1) <= 1 << 16 else "<u4"
-        for batch in batches:
+        for batch in parts_of_batches(batches):
             ids = [np.append(x, end_id).astype(kind) for x in encode_column(batch.column(2), tokenizer)]
             blobs = pa.array([x.tobytes() for x in ids], pa.binary())
             sizes = pa.array([len(x) for x in ids], pa.int64())

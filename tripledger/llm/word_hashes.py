@@ -20,7 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE = 1 << 19
-CHUNK_BYTES = 8 << 20
+#: Bytes of text whose words are held at a time; they take about twenty times as much memory.
+CHUNK_BYTES = 1 << 20
+#: Rows of a batch whose results are held at a time.
+PART_ROWS = 1024
 LONG_WORD = 256
 
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -117,6 +120,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def parts_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at most ``PART_ROWS``, so that only few results are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+
+
 def read_words(
     column: pa.Array, lower_ascii: bool = False, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[int, Words]]:
