@@ -184,6 +184,14 @@ def test_only_the_last_scan_sends_words(docs, rows, monkeypatch):
     assert len(staged) > 4 and all(kind != "string" for table in staged[:-1] for _, kind in table)
 
 
+def test_each_word_starts_one_counted_phrase():
+    row = collocations.read_row(["one two three four. one two three four five\nsix"])
+    batches = collocations.count_row(row, "en", np.full(1 << 10, 255, np.uint8), 4)
+    found = {(r["phrase"], r["found"]) for batch in batches for r in batch.to_pylist()}
+    longest = {("one two three four", 2), ("two three four five", 1), ("two three four", 1), ("three four five", 1)}
+    assert found == longest | {("three four", 1), ("four five", 1), ("four", 1), ("five", 1), ("six", 1), (None, 10)}
+
+
 def test_words_of_many_texts_take_little_memory():
     column = pa.array([f"a few short words of text {n} " * 40 for n in range(6000)])
     tracemalloc.start()
@@ -196,6 +204,20 @@ def test_words_of_many_texts_take_little_memory():
     assert peak < 60 << 20
 
 
+def test_bit_map_is_read_in_few_jobs(spark):
+    context, coalesce = spark.sparkContext, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    context.setJobGroup("bit-map", "")
+    try:
+        table = collocations.bit_map(spark.createDataFrame([(n,) for n in (0, 9, -1, 99_999)], "phrase long"), 1 << 17)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(coalesce, before)
+    assert np.flatnonzero(np.unpackbits(table, bitorder="little")).tolist() == [0, 9, 99_999, (1 << 17) - 1]
+    assert len(context.statusTracker().getJobIdsForGroup("bit-map")) < 5
+
+
 def test_tables_of_past_scans_leave_no_files(spark, docs):
     def large_files():
         return {f.path for f in os.scandir(spark.sparkContext._temp_dir) if f.is_file() and f.stat().st_size >= collocations.PLACES}

@@ -118,7 +118,11 @@ def count_hashes(row: WordRow, lang: str, since: np.ndarray, scan: int, shards:
 
 
 def count_row(row: WordRow, lang: str, frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases whose hashes are in the bit map ``frequent``, and of all words."""
+    """Counts of the phrases whose hashes are in the bit map ``frequent``, and of all words.
+
+    Of the phrases that start at the same word only the longest is counted:
+    the others are its first words.
+    """
     codes, size = row.codes, len(row.names)
     names = pa.array(row.names, pa.binary()).cast(pa.string())
 
@@ -127,9 +131,12 @@ def count_row(row: WordRow, lang: str, frequent: np.ndarray, longest: int) -> It
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "found"])
 
     yield batch(pa.array([None], pa.string()), 0, np.array([np.count_nonzero(codes)]))
+    reach = np.zeros(len(codes), np.uint8)
     for length, hashes, inside in phrase_hashes(row, lang, longest):
         bit = place(hashes, 8 * len(frequent))
-        at = np.flatnonzero(inside & (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
+        reach[: len(bit)][inside & (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1)] = length
+    for length in range(1, longest + 1):
+        at = np.flatnonzero(reach == length)
         if not len(at):
             continue
         keys, kinds = pd.factorize(codes[at])
@@ -205,7 +212,8 @@ def bit_map(phrases: DataFrame, places: int) -> np.ndarray:
         F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits")
     )
     table = np.zeros((-(-places // 32768), 4096), np.uint8)
-    for row in parts.toLocalIterator():
+    # In one job: an iterator would start one for each partition.
+    for row in parts.collect():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return table.reshape(-1)
 
@@ -251,6 +259,10 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARD
     frequent = context.broadcast(bit_map(reduce(DataFrame.unionByName, complete), FREQUENT_BITS))
     found = count_rows(rows, lambda row, lang: count_row(row, lang, frequent.value, longest), _COUNTS)
     sums = found.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
+    # A phrase is found wherever it is the first words of one that was counted.
+    starts = sums.select("lang", "phrase", "found", F.explode(F.expr("sequence(least(words, 1), words)")).alias("words"))
+    starts = starts.withColumn("phrase", F.expr("substring_index(phrase, ' ', words)"))
+    sums = starts.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"))
     counts = stage(sums.where((F.col("words") == 0) | (F.col("found") >= least)), "phrase-counts")
     frequent.destroy()
     return counts
