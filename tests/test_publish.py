@@ -121,6 +121,16 @@ def test_ingest_replaces_redelivered_files(spark, scratch):
     assert sorted(r.trip_id for r in landing.read_trip_table(spark, table).collect()) == [1, 2, 4]
 
 
+def test_a_large_delivery_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_ROWS", 100)
+    rows = [(n, "b" if n % 50 == 0 else "a", 1) for n in range(1000)]
+    landing.ingest_landing_files(spark, _landing(spark, rows).coalesce(1), scratch + "/t")
+    stored = landing.read_trip_table(spark, scratch + "/t")
+    assert sorted((r.trip_id, r.source_file) for r in stored.collect()) == [(n, name) for n, name, _ in rows]
+    written = spark.read.parquet(scratch + "/t").groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in written) < 300
+
+
 def test_export_replaces_whole_folders_and_refuses_overlap(spark, small_dir, scratch):
     trips = jobs.trips_table(spark, small_dir)
     zones = jobs.zones_table(spark, small_dir)

@@ -15,6 +15,7 @@ its parts add nothing to them.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from tripledger.operators.deliveries import latest_deliveries
 from tripledger.operators.lookup import bounded_broadcast
 from tripledger.sources.tables import TRIP_SCHEMA, conform_landed_trips, read_layouts
 
+#: About how many rows a task writes, and the most tasks: up to this number Spark deals rows without sorting them first.
+TASK_ROWS = 250_000
+MOST_TASKS = 200
+
 # Characters Spark escapes as %XX in partition folder names.
 _PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
 
@@ -189,12 +194,11 @@ def ingest_landing_files(
             )
             complete = held.where(F.col(PART_COLUMN) == "").select("source_file", "loaded_at").distinct()
             before = held.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
+            # Broadcast like the other lists of deliveries: sorted for a join, all rows of a file would meet in one task.
+            complete = bounded_broadcast(complete)
             rows = rows.join(complete, ["source_file", "loaded_at"], "left_anti").unionByName(before.select(*columns))
-        # No repartition by file: that would send every row of a large file
-        # to one task.  Landed rows arrive grouped by file, so each task
-        # writes few folders.
         (
-            rows.write.mode("overwrite")
+            _in_small_tasks(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
             .parquet(table_path)
@@ -214,6 +218,18 @@ def ingest_landing_files(
         deliveries.unpersist()
 
 
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in tasks of about ``TASK_ROWS`` rows, each with few source files.
+
+    A task sorts its rows by file before it writes them.  A large file is
+    spread over several tasks.
+    """
+    tasks = min(MOST_TASKS, ceil(rows.count() / TASK_ROWS))
+    if tasks <= 1:
+        return rows
+    return rows.repartitionByRange(tasks, "source_file", F.xxhash64("trip_id", "tpep_pickup_datetime", "total_amount"))
+
+
 def _empty_replaced_files(
     spark: SparkSession, newer: DataFrame, landed: DataFrame, table_path: str
 ) -> None:
