@@ -242,3 +242,23 @@ def test_deliveries_in_several_files_and_batches(spark, scratch):
         current = current_rows(everything)
         assert _rows(landing.read_trip_table(spark, f"{scratch}/table"), [0]) == _rows(current, [0])
         assert _rows(merge.read_daily(spark, f"{scratch}/state"), [0]) == _rows(reports.max_tip_per_day(current), [0])
+
+
+def test_further_parts_leave_stored_rows_where_they_are(spark, scratch):
+    """A delivery's next part is added to its folder; a part that comes again replaces its own rows only."""
+    table, day = f"{scratch}/table", dt.datetime(2025, 1, 5, 12)
+
+    def load(ids, part, delivery=1):
+        rows = _delivery(spark, [(n, day, 1.0, 9.0, 1, 3, 6.0) for n in ids], "trips_2025-01_000.parquet", delivery)
+        landing.ingest_landing_files(spark, rows.withColumn(landing.PART_COLUMN, F.lit(part)), table)
+        stored = sorted(r.trip_id for r in landing.read_trip_table(spark, table).collect())
+        return stored, set(glob.glob(f"{table}/source_file=*/*.parquet"))
+
+    trips, first = load([1, 2, 2], "a")
+    assert trips == [1, 2, 2]
+    trips, both = load([3], "b")
+    assert trips == [1, 2, 2, 3] and first < both
+    # As after a stop in the middle of writing: only some rows of the part are there when it is loaded again.
+    assert load([3, 4], "b")[0] == [1, 2, 2, 3, 4]
+    assert load([7], "c", delivery=2)[0] == [7]
+    assert load([1, 2, 2], "a")[0] == [7]

stream_ingest_landing: add further parts instead of rewriting the stored delivery

Symptom: when a delivery arrives as several files, each batch read all rows stored for it so far and wrote them again, so the work grew with the square of the number of parts.
Evidence: on ten times the trips of sf0.1 the query read 56.2 million rows to keep a table of 2.5 million; a join over stored rows alone gave back 1.85 million of them.
Fix: one pass over the landed rows and one over the stored folders list the files that rows came from. Folders that keep all their rows get the new ones appended; only re-delivered files and parts that come again are overwritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1797 -> 1318 s, shuffle 4.20 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 6.09 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 7326 -> 4756 s, shuffle 25.25 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 64.78 -> 41.42 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 218 -> 109 MB; with hot keys, at 1 GB of input CPU 1884 -> 1604 s, shuffle 4.17 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 6.08 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -7,7 +7,8 @@ delivery is identified by (``source_file``, ``loaded_at``); only the latest
 delivery of a file is kept, and a delivery older than the one already stored is
 skipped.  A delivery may arrive as several landed files, at different times:
 each stored row remembers the landed file it came from, so another part adds
-its rows, and loading the same part again replaces them with the same rows.
+its rows to the folder, and loading the same part again replaces them with the
+same rows.
 Rows loaded without a part are the whole delivery: they replace its parts, and
 its parts add nothing to them.
 """
@@ -97,6 +98,7 @@ def read_landing_generations(
 
 # Stored beside the trips columns: the landed file that a row came from, where it is known.
 PART_COLUMN = "_landed_part"
+STORED_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField(PART_COLUMN, T.StringType())])
 
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -114,8 +116,28 @@ def manifest_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/_deliveries"
 
 
+def landed_parts(rows: DataFrame) -> DataFrame:
+    """The deliveries of ``rows`` and the landed files they came from: one row for each such file."""
+    return rows.select("source_file", "loaded_at", PART_COLUMN).distinct()
+
+
+def stored_parts(spark: SparkSession, table_path: str, files: DataFrame) -> DataFrame | None:
+    """The landed files that the stored rows of ``files`` came from; None if no table yet.
+
+    Rows loaded as a whole delivery have an empty name there.
+    """
+    schema = T.StructType([*DELIVERY_SCHEMA, T.StructField(PART_COLUMN, T.StringType())])
+    try:
+        table = spark.read.schema(schema).parquet(table_path)
+        table.schema  # resolves the path
+    except AnalysisException:
+        return None
+    table = table.withColumn(PART_COLUMN, F.coalesce(PART_COLUMN, F.lit("")))
+    return landed_parts(table.join(files, "source_file", "left_semi"))
+
+
 def stored_deliveries(
-    spark: SparkSession, table_path: str, files: DataFrame | None = None
+    spark: SparkSession, table_path: str, files: DataFrame | None = None, parts: DataFrame | None = None
 ) -> DataFrame | None:
     """(source_file, loaded_at) of the delivery each stored file holds; None if no table yet.
 
@@ -124,10 +146,14 @@ def stored_deliveries(
     the manifest may have left newer.  With
     ``files`` (a table with a ``source_file`` column, broadcast when its size
     allows) only those files' folders are read: the semi-join on the
-    partition column lets Spark prune every other folder.
+    partition column lets Spark prune every other folder.  ``parts`` may pass
+    the rows' ``stored_parts``, so that the rows are not read again.
     """
     found = []
     for path in (manifest_path(table_path), table_path):
+        if path == table_path and parts is not None:
+            found.append(parts.select("source_file", "loaded_at"))
+            continue
         try:
             table = spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("source_file", "loaded_at")
             table.schema  # resolves the path
@@ -155,15 +181,20 @@ def ingest_landing_files(
     delivery, including deliveries of files that arrived with no rows; such
     a delivery empties its file's folder.  Returns the deliveries written.
     """
-    deliveries = latest_deliveries(
-        landed.select("source_file", "loaded_at")
-        if delivered is None
-        else delivered.select("source_file", "loaded_at").unionByName(
-            landed.select("source_file", "loaded_at")
-        )
-    )
-    deliveries = deliveries.persist()
-    stored = stored_deliveries(spark, table_path, bounded_broadcast(deliveries))
+    whole = PART_COLUMN not in landed.columns
+    if whole:
+        landed = landed.withColumn(PART_COLUMN, F.lit(""))
+    # The landed rows are read once for this short list, and then only to be written.
+    parts = landed_parts(landed).persist()
+    deliveries = parts.select("source_file", "loaded_at")
+    if delivered is not None:
+        deliveries = delivered.select("source_file", "loaded_at").unionByName(deliveries)
+    deliveries = latest_deliveries(deliveries).persist()
+    files = bounded_broadcast(deliveries)
+    held = None if whole else stored_parts(spark, table_path, files)
+    if held is not None:
+        held = held.persist()
+    stored = stored_deliveries(spark, table_path, files, held)
     if stored is not None:
         newer = deliveries.alias("n").join(
             stored.alias("s"),
@@ -173,38 +204,24 @@ def ingest_landing_files(
         )
     else:
         newer = deliveries
+    if held is not None:
+        newer = newer.join(_stored_state(held, deliveries, parts), "source_file", "left")
     # Materialised (and its lineage cut) before the table it was computed
     # from is rewritten, so it never re-reads a stale file listing.
     newer = newer.checkpoint()
     try:
-        whole = PART_COLUMN not in landed.columns
-        if whole:
-            landed = landed.withColumn(PART_COLUMN, F.lit(""))
-        columns = [*TRIP_SCHEMA.fieldNames(), PART_COLUMN]
-        written = bounded_broadcast(newer)
-        rows = landed.join(written, ["source_file", "loaded_at"], "left_semi").select(*columns)
-        if stored is not None and not whole:
-            # Rows that other parts of the same deliveries brought before.
-            parts = landed.select("source_file", "loaded_at", PART_COLUMN).distinct()
-            schema = T.StructType([*TRIP_SCHEMA.fields, T.StructField(PART_COLUMN, T.StringType())])
-            held = (
-                spark.read.schema(schema).parquet(table_path)
-                .withColumn(PART_COLUMN, F.coalesce(PART_COLUMN, F.lit("")))
-                .join(written, ["source_file", "loaded_at"], "left_semi")
-            )
-            complete = held.where(F.col(PART_COLUMN) == "").select("source_file", "loaded_at").distinct()
-            before = held.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
-            # Broadcast like the other lists of deliveries: sorted for a join, all rows of a file would meet in one task.
-            complete = bounded_broadcast(complete)
-            rows = rows.join(complete, ["source_file", "loaded_at"], "left_anti").unionByName(before.select(*columns))
-        (
-            _in_small_tasks(rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(table_path)
-        )
+        if held is None:
+            _write_rows(_rows_of(landed, newer), table_path, "overwrite")
+        else:
+            # A delivery that is stored whole gets nothing from its parts.
+            changed = newer.where(~F.coalesce("complete", F.lit(False)))
+            replaced = F.coalesce("replaced", F.lit(False))
+            if not changed.where(replaced).isEmpty():
+                _write_rows(_with_other_parts(spark, landed, changed.where(replaced), parts, table_path), table_path, "overwrite")
+            # The other folders keep all that they hold, so their new rows are added without reading it.
+            _write_rows(_rows_of(landed, changed.where(~replaced)), table_path, "append")
         if delivered is not None:
-            _empty_replaced_files(spark, newer, landed, table_path)
+            _empty_replaced_files(spark, newer, parts, table_path)
         # Recorded last: a run stopped before this point is redone in full.
         (
             newer.select("source_file", "loaded_at")
@@ -215,7 +232,52 @@ def ingest_landing_files(
         )
         return newer.select("source_file", "loaded_at")
     finally:
-        deliveries.unpersist()
+        for listed in (parts, deliveries, held):
+            if listed is not None:
+                listed.unpersist()
+
+
+def _stored_state(held: DataFrame, deliveries: DataFrame, parts: DataFrame) -> DataFrame:
+    """What a load finds in each stored file: whether the delivery is there as a whole
+    (``complete``), and whether rows have to go (``replaced``), because they belong to
+    another delivery or to a landed file that is loaded again."""
+    landed = deliveries.select("source_file", F.col("loaded_at").alias("landed_at"))
+    again = parts.withColumn("again", F.lit(True))
+    same = F.col("loaded_at").eqNullSafe(F.col("landed_at"))
+    return (
+        held.join(landed, "source_file")
+        .join(again, ["source_file", "loaded_at", PART_COLUMN], "left")
+        .groupBy("source_file")
+        .agg(
+            F.bool_or(same & (F.col(PART_COLUMN) == "")).alias("complete"),
+            F.bool_or(~same | F.coalesce("again", F.lit(False))).alias("replaced"),
+        )
+    )
+
+
+def _rows_of(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``rows`` of ``deliveries``, with the stored columns."""
+    written = bounded_broadcast(deliveries.select("source_file", "loaded_at"))
+    return rows.join(written, ["source_file", "loaded_at"], "left_semi").select(*STORED_SCHEMA.fieldNames())
+
+
+def _with_other_parts(
+    spark: SparkSession, landed: DataFrame, deliveries: DataFrame, parts: DataFrame, table_path: str
+) -> DataFrame:
+    """Landed rows of ``deliveries``, and the stored rows that other landed files brought before."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
+    before = stored.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
+    return _rows_of(landed, deliveries).unionByName(_rows_of(before, deliveries))
+
+
+def _write_rows(rows: DataFrame, table_path: str, mode: str) -> None:
+    """Add ``rows`` to the folders of their files, or replace what these folders hold."""
+    (
+        _in_small_tasks(rows).write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
+        .parquet(table_path)
+    )
 
 
 def _in_small_tasks(rows: DataFrame) -> DataFrame:
@@ -231,11 +293,11 @@ def _in_small_tasks(rows: DataFrame) -> DataFrame:
 
 
 def _empty_replaced_files(
-    spark: SparkSession, newer: DataFrame, landed: DataFrame, table_path: str
+    spark: SparkSession, newer: DataFrame, parts: DataFrame, table_path: str
 ) -> None:
     """Overwrite the folder of each file whose newest delivery holds no rows with an
     empty part.  Such deliveries are rare, and the list is one row per file."""
-    empty = newer.join(landed.select("source_file").distinct(), "source_file", "left_anti")
+    empty = newer.join(parts.select("source_file"), "source_file", "left_anti")
     names = [r.source_file for r in empty.select("source_file").distinct().toLocalIterator()]
     nothing = spark.createDataFrame([], TRIP_SCHEMA).drop("source_file")
     for name in names:
