@@ -131,6 +131,25 @@ def test_a_large_delivery_is_written_by_several_tasks(spark, scratch, monkeypatc
     assert max(r["count"] for r in written) < 300
 
 
+def test_landed_rows_are_read_once_to_list_and_once_to_write(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_ROWS", 100)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(n // 2, "ab"[n % 2], 1) for n in range(998)] + [(None, "a", 1), (7, None, 1)]
+    landed = _landing(spark, rows).coalesce(1)
+    for load in (1, 2):
+        landing.ingest_landing_files(spark, landed.mapInArrow(counted, landed.schema), scratch + "/t")
+        assert read.value == 2 * load * len(rows)
+        stored = landing.read_trip_table(spark, scratch + "/t").collect()
+        # A row that names no file belongs to no delivery.
+        assert sorted((r.source_file, r.trip_id or -1) for r in stored) == sorted((f, n or -1) for n, f, _ in rows if f)
+
+
 def test_export_replaces_whole_folders_and_refuses_overlap(spark, small_dir, scratch):
     trips = jobs.trips_table(spark, small_dir)
     zones = jobs.zones_table(spark, small_dir)

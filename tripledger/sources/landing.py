ingest_landing_files: deal rows to writing tasks by known counts

Symptom: each load read all landed trips four times: to list the deliveries, to count the rows, to sample them for even tasks, and to write them.
Evidence: on ten times the trips of sf0.1, two loads of 2.7 million rows and reading the table back read 26.6 million rows.
Fix: the list of deliveries now also holds their row counts. From these each file gets its share of the writing tasks, so counting and sampling are gone; tasks keep their size of about 250,000 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1307 -> 883 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 4228 -> 3296 s, shuffle 21.03 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 23.27 -> 14.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 937 -> 916 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -117,8 +117,8 @@ def manifest_path(table_path: str) -> str:
 
 
 def landed_parts(rows: DataFrame) -> DataFrame:
-    """The deliveries of ``rows`` and the landed files they came from: one row for each such file."""
-    return rows.select("source_file", "loaded_at", PART_COLUMN).distinct()
+    """The deliveries of ``rows``, the landed files they came from, and how many ``rows`` each of these files has."""
+    return rows.groupBy("source_file", "loaded_at", PART_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def stored_parts(spark: SparkSession, table_path: str, files: DataFrame) -> DataFrame | None:
@@ -204,6 +204,8 @@ def ingest_landing_files(
         )
     else:
         newer = deliveries
+    landed_rows = parts.groupBy("source_file", "loaded_at").agg(F.sum("rows").alias("rows"))
+    newer = newer.join(landed_rows, ["source_file", "loaded_at"], "left")
     if held is not None:
         newer = newer.join(_stored_state(held, deliveries, parts), "source_file", "left")
     # Materialised (and its lineage cut) before the table it was computed
@@ -211,15 +213,20 @@ def ingest_landing_files(
     newer = newer.checkpoint()
     try:
         if held is None:
-            _write_rows(_rows_of(landed, newer), table_path, "overwrite")
+            _write_rows(landed, newer, table_path, "overwrite")
         else:
             # A delivery that is stored whole gets nothing from its parts.
             changed = newer.where(~F.coalesce("complete", F.lit(False)))
             replaced = F.coalesce("replaced", F.lit(False))
             if not changed.where(replaced).isEmpty():
-                _write_rows(_with_other_parts(spark, landed, changed.where(replaced), parts, table_path), table_path, "overwrite")
+                # Rows that other parts of the same deliveries brought before.
+                before = spark.read.schema(STORED_SCHEMA).parquet(table_path)
+                before = before.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
+                rows = landed.select(*before.columns).unionByName(before)
+                whole_files = changed.where(replaced).withColumn("rows", F.col("rows") + F.col("kept"))
+                _write_rows(rows, whole_files, table_path, "overwrite")
             # The other folders keep all that they hold, so their new rows are added without reading it.
-            _write_rows(_rows_of(landed, changed.where(~replaced)), table_path, "append")
+            _write_rows(landed, changed.where(~replaced), table_path, "append")
         if delivered is not None:
             _empty_replaced_files(spark, newer, parts, table_path)
         # Recorded last: a run stopped before this point is redone in full.
@@ -239,57 +246,54 @@ def ingest_landing_files(
 
 def _stored_state(held: DataFrame, deliveries: DataFrame, parts: DataFrame) -> DataFrame:
     """What a load finds in each stored file: whether the delivery is there as a whole
-    (``complete``), and whether rows have to go (``replaced``), because they belong to
-    another delivery or to a landed file that is loaded again."""
+    (``complete``), whether rows have to go (``replaced``), because they belong to
+    another delivery or to a landed file that is loaded again, and how many are ``kept``."""
     landed = deliveries.select("source_file", F.col("loaded_at").alias("landed_at"))
-    again = parts.withColumn("again", F.lit(True))
+    again = parts.select("source_file", "loaded_at", PART_COLUMN, F.lit(True).alias("again"))
     same = F.col("loaded_at").eqNullSafe(F.col("landed_at"))
+    goes = ~same | F.coalesce("again", F.lit(False))
     return (
         held.join(landed, "source_file")
         .join(again, ["source_file", "loaded_at", PART_COLUMN], "left")
         .groupBy("source_file")
         .agg(
             F.bool_or(same & (F.col(PART_COLUMN) == "")).alias("complete"),
-            F.bool_or(~same | F.coalesce("again", F.lit(False))).alias("replaced"),
+            F.bool_or(goes).alias("replaced"),
+            F.sum(F.when(goes, 0).otherwise(F.col("rows"))).alias("kept"),
         )
     )
 
 
-def _rows_of(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ``rows`` of ``deliveries``, with the stored columns."""
-    written = bounded_broadcast(deliveries.select("source_file", "loaded_at"))
-    return rows.join(written, ["source_file", "loaded_at"], "left_semi").select(*STORED_SCHEMA.fieldNames())
-
-
-def _with_other_parts(
-    spark: SparkSession, landed: DataFrame, deliveries: DataFrame, parts: DataFrame, table_path: str
-) -> DataFrame:
-    """Landed rows of ``deliveries``, and the stored rows that other landed files brought before."""
-    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
-    before = stored.join(bounded_broadcast(parts), ["source_file", "loaded_at", PART_COLUMN], "left_anti")
-    return _rows_of(landed, deliveries).unionByName(_rows_of(before, deliveries))
-
-
-def _write_rows(rows: DataFrame, table_path: str, mode: str) -> None:
-    """Add ``rows`` to the folders of their files, or replace what these folders hold."""
+def _write_rows(rows: DataFrame, deliveries: DataFrame, table_path: str, mode: str) -> None:
+    """Add the ``rows`` of ``deliveries`` to the folders of their files, or replace what these folders hold."""
     (
-        _in_small_tasks(rows).write.mode(mode)
+        _in_small_tasks(rows, deliveries).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(table_path)
     )
 
 
-def _in_small_tasks(rows: DataFrame) -> DataFrame:
-    """``rows`` in tasks of about ``TASK_ROWS`` rows, each with few source files.
+def _in_small_tasks(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``rows`` of ``deliveries`` in tasks of about ``TASK_ROWS`` rows, each with few source files.
 
     A task sorts its rows by file before it writes them.  A large file is
-    spread over several tasks.
+    spread over several tasks.  ``deliveries`` says how many ``rows`` each one
+    has, so the trips need not be counted or sampled first.
     """
-    tasks = min(MOST_TASKS, ceil(rows.count() / TASK_ROWS))
-    if tasks <= 1:
-        return rows
-    return rows.repartitionByRange(tasks, "source_file", F.xxhash64("trip_id", "tpep_pickup_datetime", "total_amount"))
+    total = deliveries.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(1, min(MOST_TASKS, ceil(total / TASK_ROWS)))
+    # Files lie one after another, and each row takes a place within its file. The window sees one row per file.
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    listed = deliveries.where("rows > 0").select(
+        "source_file", "loaded_at", F.col("rows").alias("_rows"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start")
+    )
+    rows = rows.join(bounded_broadcast(listed), ["source_file", "loaded_at"])
+    if tasks == 1:
+        return rows.select(*STORED_SCHEMA.fieldNames())
+    place = F.col("_start") + F.pmod(F.xxhash64("trip_id", "tpep_pickup_datetime", "total_amount"), F.col("_rows"))
+    task = F.floor(place * tasks / total).cast("int").alias("_task")
+    return rows.select(*STORED_SCHEMA.fieldNames(), task).repartitionById(tasks, "_task").drop("_task")
 
 
 def _empty_replaced_files(
